@@ -3,7 +3,7 @@
 A plain ``row_number()`` over an unpartitioned window moves the whole table into a single
 partition.  Instead the rows are range-partitioned on the sort key (plus a row hash that splits a
 run of equal keys across partitions, since their relative order is free), sorted within each
-partition and checkpointed so that positions are fixed.  Per-partition counts (one row per
+partition and written once to the shared folder so that positions are fixed.  Per-partition counts (one row per
 partition, a bounded table) give each partition its offset, which is broadcast back.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from .prefix import materialize
 
 
 def dense_key(
@@ -23,22 +23,21 @@ def dense_key(
 ) -> DataFrame:
     """Add ``key`` numbering all rows 1..N by ``order``; rows equal in ``order`` get consecutive keys.
 
-    ``order`` holds sort expressions such as ``F.col("x").asc_nulls_first()``.  The result is
-    checkpointed (reliably, in the shared checkpoint folder), so keys are stable for every later
-    use of the returned DataFrame.
+    ``order`` holds sort expressions such as ``F.col("x").asc_nulls_first()``.  The numbered rows
+    are written to the shared folder before keys are assigned, so keys are stable for every
+    later use of the returned DataFrame.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    staged = (
+    staged = materialize(
         df.withColumn("_tie", tie)
         .repartitionByRange(partitions, *order, F.col("_tie"))
         .sortWithinPartitions(*order, F.col("_tie"))
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_seq", F.monotonically_increasing_id()),
+        key,
     )
     counts = staged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")

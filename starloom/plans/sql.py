@@ -1,0 +1,4 @@
+"""DuckDB statements over the bronze tables that state what the silver, gold and report queries
+return.  Tests run each statement in DuckDB and compare its rows with the Spark job's."""
+
+STATEMENTS: dict[str, str] = {}

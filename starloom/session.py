@@ -42,11 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     session without either gets a fresh temporary folder; on a cluster the setting is required,
     because a machine-local folder is not visible to other executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rsplit("/", 1)[0] if current.count("/") > 1 else current
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
