@@ -1,10 +1,11 @@
 """Dense surrogate keys 1..N in a global order, without funnelling rows through one task.
 
 A plain ``row_number()`` over an unpartitioned window moves the whole table into a single
-partition.  Instead the rows are range-partitioned on the sort key (plus a row hash that splits a
-run of equal keys across partitions, since their relative order is free), sorted within each
-partition and written once to the shared folder so that positions are fixed.  Per-partition counts (one row per
-partition, a bounded table) give each partition its offset, which is broadcast back.
+partition.  Instead the rows are range-partitioned on the sort key followed by every remaining
+column (so a run of rows sharing a hot sort key still spreads over several partitions, and the
+order is total up to identical rows), sorted within each partition and written once to the shared
+folder so that positions are fixed.  Per-partition counts (one row per partition, a bounded
+table) give each partition its offset, which is broadcast back.
 """
 
 from __future__ import annotations
@@ -23,18 +24,19 @@ def dense_key(
 ) -> DataFrame:
     """Add ``key`` numbering all rows 1..N by ``order``; rows equal in ``order`` get consecutive keys.
 
-    ``order`` holds sort expressions such as ``F.col("x").asc_nulls_first()``.  The numbered rows
+    ``order`` holds sort expressions such as ``F.col("x").asc_nulls_first()``.  Rows equal in
+    ``order`` are numbered by their remaining columns in column order (ascending, NULL first),
+    so the keys depend only on the rows, not on how they are partitioned.  The numbered rows
     are written to the shared folder before keys are assigned, so keys are stable for every
     later use of the returned DataFrame.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    full = [*order, *[F.col(c).asc_nulls_first() for c in df.columns]]
     staged = materialize(
-        df.withColumn("_tie", tie)
-        .repartitionByRange(partitions, *order, F.col("_tie"))
-        .sortWithinPartitions(*order, F.col("_tie"))
+        df.repartitionByRange(partitions, *full)
+        .sortWithinPartitions(*full)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id()),
         key,
@@ -49,4 +51,4 @@ def dense_key(
     numbered = staged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
         key, (F.col("_offset") + F.col("_seq") - F.col("_first") + F.lit(1)).cast("long")
-    ).drop("_tie", "_part", "_seq", "_first", "_offset")
+    ).drop("_part", "_seq", "_first", "_offset")

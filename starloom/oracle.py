@@ -1,10 +1,25 @@
-"""DuckDB statements stating what a query returns, over views named like the input tables."""
+"""DuckDB statements stating what a query returns, over views named like the input tables.
+
+Each statement sits beside the code of its query; this module only gathers them by query name.
+"""
 
 from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    """Query name -> DuckDB SQL, gathered from the plan modules that define them."""
-    from .plans import sql
+    """Query name -> DuckDB SQL over views named like the bronze tables and the landing area."""
+    from .plans import gold, silver
 
-    return dict(sql.STATEMENTS)
+    return {
+        "silver_customers": silver.SILVER_CUSTOMERS_SQL,
+        "silver_products": silver.SILVER_PRODUCTS_SQL,
+        "silver_sales": silver.SILVER_SALES_SQL,
+        "silver_demographics": silver.SILVER_DEMOGRAPHICS_SQL,
+        "silver_locations": silver.SILVER_LOCATIONS_SQL,
+        "silver_categories": silver.SILVER_CATEGORIES_SQL,
+        "dim_customers": gold.DIM_CUSTOMERS_SQL,
+        "dim_products": gold.DIM_PRODUCTS_SQL,
+        "fact_sales": gold.FACT_SALES_SQL,
+        "sales_flat": gold.SALES_FLAT_SQL,
+        "sales_summary": gold.SALES_SUMMARY_SQL,
+    }

@@ -18,7 +18,7 @@ from ..functions.dates import month_start
 from ..functions.text import fold
 from ..operators.joins import broadcast_if_small
 from ..operators.keys import dense_key
-from .silver import Silver
+from .silver import SILVER_CTES, Silver
 
 DIM_CUSTOMERS_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -170,3 +170,75 @@ class Star:
     @property
     def sales_flat(self) -> DataFrame:
         return sales_flat(self.fact_sales, self.dim_customers, self.dim_products)
+
+
+# DuckDB statements over the bronze tables stating what the gold tables hold.  Surrogate keys
+# follow the same total order as :func:`dense_key`: the declared order, then every column.
+GOLD_CTES = SILVER_CTES + """,
+customer_rows AS (
+    SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+           c.cst_lastname AS last_name, c.cst_marital_status AS marital_status,
+           l.cntry AS country,
+           CASE WHEN c.cst_gndr IS NOT NULL AND upper(rtrim(c.cst_gndr, ' ')) <> 'N/A'
+                THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
+           d.bdate AS birthdate, c.cst_create_date AS create_date
+    FROM silver_customers c
+    LEFT JOIN silver_demographics d ON upper(rtrim(d.cid, ' ')) = upper(rtrim(c.cst_key, ' '))
+    LEFT JOIN silver_locations l ON upper(rtrim(l.cid, ' ')) = upper(rtrim(c.cst_key, ' '))
+),
+dim_customers AS (
+    SELECT CAST(row_number() OVER (
+               ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST,
+                        last_name NULLS FIRST, marital_status NULLS FIRST, country NULLS FIRST,
+                        gender NULLS FIRST, birthdate NULLS FIRST, create_date NULLS FIRST)
+               AS BIGINT) AS customer_key,
+           customer_id, customer_number, first_name, last_name, marital_status, country, gender,
+           birthdate, create_date
+    FROM customer_rows
+),
+product_rows AS (
+    SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+           p.cat_id AS category_id, k.cat AS category, k.subcat AS subcategory, k.maintenance,
+           p.prd_cost AS production_cost, p.prd_line AS production_line, p.prd_start_dt AS start_date
+    FROM silver_products p
+    LEFT JOIN silver_categories k ON upper(rtrim(k.id, ' ')) = upper(rtrim(p.cat_id, ' '))
+    WHERE p.prd_end_dt IS NULL
+),
+dim_products AS (
+    SELECT CAST(row_number() OVER (
+               ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
+                        product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
+                        subcategory NULLS FIRST, maintenance NULLS FIRST,
+                        production_cost NULLS FIRST, production_line NULLS FIRST)
+               AS BIGINT) AS product_key,
+           product_id, product_number, product_name, category_id, category, subcategory,
+           maintenance, production_cost, production_line, start_date
+    FROM product_rows
+),
+fact_sales AS (
+    SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
+           s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+           s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
+    FROM silver_sales s
+    LEFT JOIN dim_products p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
+    LEFT JOIN dim_customers c ON c.customer_id = s.sls_cust_id
+),
+sales_flat AS (
+    SELECT f.order_number, f.order_date, f.shipping_date, f.due_date, f.sales_amount, f.quantity,
+           f.price, c.customer_id, c.customer_number, c.country, c.gender, c.marital_status,
+           c.birthdate, p.product_number, p.product_name, p.category, p.subcategory,
+           p.production_line
+    FROM fact_sales f
+    LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+    LEFT JOIN dim_products p ON p.product_key = f.product_key
+)"""
+
+DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM dim_products"
+FACT_SALES_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM fact_sales"
+SALES_FLAT_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM sales_flat"
+SALES_SUMMARY_SQL = f"""WITH {GOLD_CTES}
+SELECT date_trunc('month', order_date)::DATE AS order_month, country, category,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(DISTINCT order_number) AS orders, count(*) AS lines
+FROM sales_flat GROUP BY ALL"""

@@ -174,3 +174,98 @@ SILVER_JOBS = {
     "erp_loc_a101": "silver_locations",
     "erp_px_cat_g1v2": "silver_categories",
 }
+
+
+# DuckDB statements over the bronze tables stating what each silver job returns; tests compare
+# the Spark jobs with them.  fold(x) is upper(rtrim(x, ' ')) and norm(x) is upper(trim(x, ' ')).
+SILVER_CUSTOMERS_SQL = """
+SELECT cst_id, cst_key,
+       trim(cst_firstname, ' ') AS cst_firstname,
+       trim(cst_lastname, ' ') AS cst_lastname,
+       CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
+            ELSE 'N/A' END AS cst_marital_status,
+       CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
+            ELSE 'N/A' END AS cst_gndr,
+       cst_create_date,
+       TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
+FROM (SELECT *, max(cst_create_date) OVER (PARTITION BY cst_id) AS newest
+      FROM crm_cust_info WHERE cst_id IS NOT NULL) AS c
+WHERE cst_create_date = newest OR newest IS NULL
+"""
+
+SILVER_PRODUCTS_SQL = """
+SELECT prd_id,
+       replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
+       substring(prd_key, 7) AS prd_key,
+       prd_nm,
+       coalesce(prd_cost, 0) AS prd_cost,
+       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
+            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
+       CAST(prd_start_dt AS DATE) AS prd_start_dt,
+       CAST(lead(prd_start_dt) OVER (
+           PARTITION BY upper(rtrim(prd_key, ' '))
+           ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, prd_key NULLS FIRST,
+                    prd_nm NULLS FIRST, prd_cost NULLS FIRST, prd_line NULLS FIRST,
+                    prd_end_dt NULLS FIRST) AS DATE) - 1 AS prd_end_dt,
+       TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
+FROM crm_prod_info
+"""
+
+
+def _int_date_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL OR {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
+        f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END"
+    )
+
+
+SILVER_SALES_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_cust_id,
+       {_int_date_sql('sls_order_dt')} AS sls_order_dt,
+       {_int_date_sql('sls_ship_dt')} AS sls_ship_dt,
+       {_int_date_sql('sls_due_dt')} AS sls_due_dt,
+       CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+                 OR (sls_quantity * abs(sls_price) IS NOT NULL
+                     AND sls_sales <> sls_quantity * abs(sls_price))
+            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
+       sls_quantity,
+       CASE WHEN sls_price > 0 THEN sls_price
+            ELSE CAST(abs(sls_sales) // nullif(sls_quantity, 0) AS INTEGER) END AS sls_price
+FROM crm_sales_details
+"""
+
+SILVER_DEMOGRAPHICS_SQL = """
+SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) END AS cid,
+       CASE WHEN bdate BETWEEN DATE '1925-01-01' AND DATE '2025-01-01' THEN bdate END AS bdate,
+       CASE WHEN upper(trim(gen, ' ')) = 'F' THEN 'Male'
+            WHEN upper(trim(gen, ' ')) = 'M' THEN 'Female'
+            WHEN upper(rtrim(gen, ' ')) IN ('NULL', '') THEN 'n/a'
+            ELSE gen END AS gen,
+       TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
+FROM erp_cust_az12
+"""
+
+SILVER_LOCATIONS_SQL = """
+SELECT replace(cid, '-', '') AS cid,
+       CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
+            WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
+            WHEN upper(rtrim(cntry, ' ')) IN ('NULL', '') THEN 'n/a'
+            ELSE cntry END AS cntry,
+       TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
+FROM erp_loc_a101
+"""
+
+SILVER_CATEGORIES_SQL = """
+SELECT id, cat, subcat, maintenance, TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
+FROM erp_px_cat_g1v2
+"""
+
+# The six silver tables as common table expressions, for statements over later layers.
+SILVER_CTES = (
+    f"silver_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
+    f"silver_products AS ({SILVER_PRODUCTS_SQL}),\n"
+    f"silver_sales AS ({SILVER_SALES_SQL}),\n"
+    f"silver_demographics AS ({SILVER_DEMOGRAPHICS_SQL}),\n"
+    f"silver_locations AS ({SILVER_LOCATIONS_SQL}),\n"
+    f"silver_categories AS ({SILVER_CATEGORIES_SQL})"
+)
