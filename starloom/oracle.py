@@ -8,18 +8,11 @@ from __future__ import annotations
 
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named like the bronze tables and the landing area."""
-    from .plans import gold, silver
+    from .plans import customers, gold, history, marts, products, quality, silver
 
-    return {
-        "silver_customers": silver.SILVER_CUSTOMERS_SQL,
-        "silver_products": silver.SILVER_PRODUCTS_SQL,
-        "silver_sales": silver.SILVER_SALES_SQL,
-        "silver_demographics": silver.SILVER_DEMOGRAPHICS_SQL,
-        "silver_locations": silver.SILVER_LOCATIONS_SQL,
-        "silver_categories": silver.SILVER_CATEGORIES_SQL,
-        "dim_customers": gold.DIM_CUSTOMERS_SQL,
-        "dim_products": gold.DIM_PRODUCTS_SQL,
-        "fact_sales": gold.FACT_SALES_SQL,
-        "sales_flat": gold.SALES_FLAT_SQL,
-        "sales_summary": gold.SALES_SUMMARY_SQL,
-    }
+    found = {}
+    for module in (silver, gold, marts, customers, products, quality, history):
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):
+                found[name[: -len("_SQL")].lower()] = value
+    return found

@@ -26,3 +26,20 @@ def customer_history(bronze_customers: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+# DuckDB statement over the bronze customer table stating what the history returns.
+CUSTOMER_HISTORY_SQL = """
+WITH r AS (
+    SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL
+),
+d AS (SELECT DISTINCT cst_id, cst_create_date FROM r),
+n AS (
+    SELECT cst_id, cst_create_date,
+           lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) - 1 AS valid_to
+    FROM d
+)
+SELECT r.cst_id, r.cst_key, r.cst_firstname, r.cst_lastname, r.cst_marital_status, r.cst_gndr,
+       r.cst_create_date, r.cst_create_date AS valid_from, n.valid_to, n.valid_to IS NULL AS is_current
+FROM r JOIN n ON n.cst_id = r.cst_id AND n.cst_create_date = r.cst_create_date
+"""

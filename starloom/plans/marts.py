@@ -8,13 +8,16 @@ categories); rankings over unbounded sets use window group limits or prefix scan
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, whole_years_between
 from ..operators.ranking import top_k_with_ties
 from ..operators.stats import exact_median
-import datetime as dt
+from .gold import GOLD_CTES
+from .silver import SILVER_CTES
 
 AS_OF_DATE = dt.date(2025, 1, 1)
 
@@ -231,3 +234,135 @@ def sales_by_weekday(sales: DataFrame) -> DataFrame:
         F.count_distinct("sls_ord_num").alias("orders"),
         F.coalesce(_sum_long("sls_sales"), F.lit(0).cast("long")).alias("sales_amount"),
     )
+
+
+# DuckDB statements over the bronze tables stating what each mart returns.
+
+SALES_BY_MONTH_SQL = f"""WITH {GOLD_CTES}
+SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS lines,
+       count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM fact_sales GROUP BY 1"""
+
+SALES_BY_COUNTRY_SQL = f"""WITH {GOLD_CTES}
+SELECT country, count(*) AS lines, count(DISTINCT order_number) AS orders,
+       count(DISTINCT customer_id) AS customers, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+       CAST(sum(sales_amount) AS DOUBLE) / sum(sum(sales_amount)) OVER () AS share
+FROM sales_flat GROUP BY country"""
+
+SALES_BY_CATEGORY_SQL = f"""WITH {GOLD_CTES}
+SELECT category, subcategory, count(*) AS lines, count(DISTINCT order_number) AS orders,
+       count(DISTINCT product_number) AS products, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+       CAST(sum(quantity) AS BIGINT) AS quantity
+FROM sales_flat GROUP BY category, subcategory"""
+
+SALES_BY_PRODUCT_LINE_SQL = f"""WITH {GOLD_CTES}
+SELECT production_line, count(*) AS lines, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+       CAST(sum(quantity) AS BIGINT) AS quantity, CAST(avg(price) AS DOUBLE) AS avg_price
+FROM sales_flat GROUP BY production_line"""
+
+SALES_BY_GENDER_MARITAL_SQL = f"""WITH {GOLD_CTES}
+SELECT gender, marital_status, count(DISTINCT customer_id) AS customers, count(*) AS lines,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount
+FROM sales_flat GROUP BY gender, marital_status"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {GOLD_CTES},
+per AS (
+    SELECT product_key, CAST(sum(sales_amount) AS BIGINT) AS revenue, count(*) AS lines
+    FROM fact_sales WHERE product_key IS NOT NULL
+    GROUP BY product_key HAVING sum(sales_amount) IS NOT NULL
+),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM per)
+SELECT r.product_key, p.product_number, p.product_name, r.revenue, r.lines, r.rank
+FROM ranked r LEFT JOIN dim_products p ON p.product_key = r.product_key
+WHERE r.rank <= 10"""
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""WITH {GOLD_CTES},
+per AS (
+    SELECT country, customer_id, CAST(sum(sales_amount) AS BIGINT) AS revenue,
+           count(DISTINCT order_number) AS orders
+    FROM sales_flat WHERE customer_id IS NOT NULL
+    GROUP BY country, customer_id HAVING sum(sales_amount) IS NOT NULL
+),
+ranked AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY country ORDER BY revenue DESC) AS INTEGER) AS rank
+    FROM per
+)
+SELECT country, customer_id, revenue, orders, rank FROM ranked WHERE rank <= 3"""
+
+RUNNING_SALES_BY_YEAR_SQL = f"""WITH {GOLD_CTES},
+m AS (
+    SELECT date_trunc('month', order_date)::DATE AS order_month,
+           coalesce(CAST(sum(sales_amount) AS BIGINT), 0) AS sales_amount
+    FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT CAST(year(m.order_month) AS INTEGER) AS year, m.order_month, m.sales_amount,
+       CAST(sum(m.sales_amount) OVER (PARTITION BY year(m.order_month) ORDER BY m.order_month
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+           AS year_to_date,
+       p.sales_amount AS previous_month
+FROM m LEFT JOIN m p
+  ON p.order_month = CAST(m.order_month - INTERVAL 1 MONTH AS DATE)
+ AND year(p.order_month) = year(m.order_month)"""
+
+SALES_YOY_BY_CATEGORY_SQL = f"""WITH {GOLD_CTES},
+y AS (
+    SELECT category, CAST(year(order_date) AS INTEGER) AS year,
+           coalesce(CAST(sum(sales_amount) AS BIGINT), 0) AS sales_amount
+    FROM sales_flat WHERE order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.category, a.year, a.sales_amount, b.sales_amount AS prior_year_sales,
+       CASE WHEN b.sales_amount IS NOT NULL AND b.sales_amount <> 0
+            THEN CAST(a.sales_amount - b.sales_amount AS DOUBLE) / b.sales_amount END AS growth
+FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.year = a.year - 1"""
+
+SHIPPING_LEAD_TIME_SQL = f"""WITH {GOLD_CTES},
+d AS (
+    SELECT production_line, datediff('day', order_date, shipping_date) AS d
+    FROM sales_flat WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL
+)
+SELECT production_line, count(*) AS lines, CAST(avg(d) AS DOUBLE) AS avg_days,
+       CAST(min(d) AS INTEGER) AS min_days, CAST(max(d) AS INTEGER) AS max_days,
+       CAST(median(d) AS DOUBLE) AS median_days
+FROM d GROUP BY production_line"""
+
+_AGE_BAND_SQL = """CASE WHEN {b} IS NULL THEN 'unknown'
+     WHEN 2025 - year({b}) - CASE WHEN month({b}) > 1 OR day({b}) > 1 THEN 1 ELSE 0 END < 25 THEN '<25'
+     WHEN 2025 - year({b}) - CASE WHEN month({b}) > 1 OR day({b}) > 1 THEN 1 ELSE 0 END < 35 THEN '25-34'
+     WHEN 2025 - year({b}) - CASE WHEN month({b}) > 1 OR day({b}) > 1 THEN 1 ELSE 0 END < 45 THEN '35-44'
+     WHEN 2025 - year({b}) - CASE WHEN month({b}) > 1 OR day({b}) > 1 THEN 1 ELSE 0 END < 55 THEN '45-54'
+     WHEN 2025 - year({b}) - CASE WHEN month({b}) > 1 OR day({b}) > 1 THEN 1 ELSE 0 END < 65 THEN '55-64'
+     ELSE '65+' END"""
+
+CUSTOMER_AGE_BANDS_SQL = f"""WITH {GOLD_CTES},
+people AS (
+    SELECT {_AGE_BAND_SQL.format(b="birthdate")} AS band, count(DISTINCT customer_id) AS customers
+    FROM dim_customers GROUP BY 1
+),
+sales AS (
+    SELECT {_AGE_BAND_SQL.format(b="birthdate")} AS band, count(*) AS lines,
+           coalesce(CAST(sum(sales_amount) AS BIGINT), 0) AS sales_amount
+    FROM sales_flat GROUP BY 1
+)
+SELECT coalesce(p.band, s.band) AS band, coalesce(p.customers, 0) AS customers,
+       coalesce(s.lines, 0) AS lines, coalesce(s.sales_amount, 0) AS sales_amount
+FROM people p FULL OUTER JOIN sales s ON p.band = s.band"""
+
+SALES_ROLLUP_COUNTRY_YEAR_SQL = f"""WITH {GOLD_CTES}
+SELECT CASE WHEN grouping(country) = 0 AND grouping(year) = 0 THEN 'country_year'
+            WHEN grouping(country) = 0 THEN 'country' ELSE 'total' END AS level,
+       country, year, count(*) AS lines, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
+FROM (SELECT country, CAST(year(order_date) AS INTEGER) AS year, sales_amount FROM sales_flat) AS f
+GROUP BY ROLLUP (country, year)"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = f"""WITH {SILVER_CTES},
+s AS (SELECT sls_ord_num, count(*) AS n FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY 1)
+SELECT n AS lines_per_order, count(*) AS orders,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM s GROUP BY n"""
+
+SALES_BY_WEEKDAY_SQL = f"""WITH {SILVER_CTES}
+SELECT CAST(isodow(sls_order_dt) AS INTEGER) AS weekday, count(*) AS lines,
+       count(DISTINCT sls_ord_num) AS orders,
+       coalesce(CAST(sum(sls_sales) AS BIGINT), 0) AS sales_amount
+FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"""

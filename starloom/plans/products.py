@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import fold
 from ..operators.stats import exact_median
+from .gold import GOLD_CTES
+from .silver import SILVER_CTES
 
 
 def product_version_counts(products: DataFrame) -> DataFrame:
@@ -119,3 +121,66 @@ def products_never_sold(products: DataFrame, sales: DataFrame) -> DataFrame:
     return unsold.groupBy("product_number").agg(
         F.min("category_id").alias("category_id"), F.max("start_date").alias("start_date")
     )
+
+
+# DuckDB statements over the bronze tables stating what each product report returns.
+PRODUCT_VERSION_COUNTS_SQL = f"""WITH {SILVER_CTES}
+SELECT upper(rtrim(prd_key, ' ')) AS product_number_folded, count(*) AS versions,
+       count(DISTINCT prd_id) AS distinct_ids, count(DISTINCT cat_id) AS categories,
+       min(prd_start_dt) AS first_start, max(prd_start_dt) AS last_start,
+       count(*) FILTER (WHERE prd_end_dt IS NULL) AS current_rows
+FROM silver_products GROUP BY 1"""
+
+PRODUCTS_WITH_SEVERAL_CURRENT_VERSIONS_SQL = f"""WITH {SILVER_CTES}
+SELECT upper(rtrim(prd_key, ' ')) AS product_number_folded, count(*) AS current_rows,
+       count(DISTINCT cat_id) AS category_ids
+FROM silver_products WHERE prd_end_dt IS NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+PRODUCT_VERSIONS_ENDING_BEFORE_START_SQL = f"""WITH {SILVER_CTES}
+SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products
+WHERE prd_start_dt IS NOT NULL AND prd_end_dt IS NOT NULL AND prd_end_dt < prd_start_dt"""
+
+PRODUCT_COST_HISTORY_SQL = f"""WITH {SILVER_CTES},
+v AS (SELECT DISTINCT * FROM silver_products)
+SELECT prd_id, prd_key, prd_start_dt, prd_cost, lag(prd_cost) OVER w AS previous_cost,
+       prd_cost - lag(prd_cost) OVER w AS cost_change,
+       CAST(row_number() OVER w AS INTEGER) AS version_no
+FROM v
+WINDOW w AS (PARTITION BY upper(rtrim(prd_key, ' '))
+             ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, cat_id NULLS FIRST,
+                      prd_key NULLS FIRST, prd_nm NULLS FIRST, prd_cost NULLS FIRST,
+                      prd_line NULLS FIRST, prd_end_dt NULLS FIRST, dwh_create_date NULLS FIRST)"""
+
+PRODUCT_PAIRS_SAME_ORDER_SQL = f"""WITH {SILVER_CTES},
+i AS (
+    SELECT DISTINCT sls_ord_num, upper(rtrim(sls_prd_key, ' ')) AS p FROM silver_sales
+    WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL
+)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders
+FROM i a JOIN i b ON a.sls_ord_num = b.sls_ord_num AND a.p < b.p GROUP BY 1, 2"""
+
+PRICE_OUTLIERS_BY_PRODUCT_SQL = f"""WITH {SILVER_CTES},
+p AS (
+    SELECT upper(rtrim(sls_prd_key, ' ')) AS product, sls_price FROM silver_sales
+    WHERE sls_prd_key IS NOT NULL AND sls_price IS NOT NULL
+),
+m AS (SELECT product, count(*) AS lines, CAST(median(sls_price) AS DOUBLE) AS median_price
+      FROM p GROUP BY product)
+SELECT m.product, m.lines, m.median_price,
+       count(*) FILTER (WHERE p.sls_price > 2 * m.median_price OR p.sls_price < 0.5 * m.median_price)
+           AS outliers
+FROM m JOIN p ON p.product = m.product GROUP BY m.product, m.lines, m.median_price"""
+
+FACT_SALES_AS_OF_VERSION_SQL = f"""WITH {SILVER_CTES}
+SELECT s.*, p.prd_id, p.cat_id, p.prd_cost, p.prd_line
+FROM silver_sales s LEFT JOIN silver_products p
+  ON upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
+ AND p.prd_start_dt <= s.sls_order_dt
+ AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)"""
+
+PRODUCTS_NEVER_SOLD_SQL = f"""WITH {GOLD_CTES}
+SELECT product_number, min(category_id) AS category_id, max(start_date) AS start_date
+FROM dim_products d
+WHERE NOT EXISTS (SELECT 1 FROM silver_sales s
+                  WHERE upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(d.product_number, ' ')))
+GROUP BY product_number"""

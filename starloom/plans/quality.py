@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..functions import cleansing as C
 from ..functions.dates import int_date_fault
 from ..functions.text import fold, norm
+from ..sources.tables import BRONZE_SCHEMAS
+from .gold import GOLD_CTES
+from .silver import SILVER_CTES
 
 ORPHAN_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt"]
 
@@ -255,3 +258,182 @@ def gold_integrity_checks(customers: DataFrame, products: DataFrame, fact: DataF
         )
     )
     return checks.withColumn("passed", F.col("value") == 0)
+
+
+# DuckDB statements over the bronze tables stating what each quality report returns.
+ORPHAN_SALES_PRODUCTS_SQL = f"""WITH {GOLD_CTES}
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM dim_products p
+                  WHERE upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))"""
+
+ORPHAN_SALES_CUSTOMERS_SQL = f"""WITH {SILVER_CTES}
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_id = s.sls_cust_id)"""
+
+CUSTOMERS_WITHOUT_SALES_SQL = f"""WITH {GOLD_CTES}
+SELECT customer_id, min(customer_number) AS customer_number, max(create_date) AS create_date
+FROM dim_customers d
+WHERE NOT EXISTS (SELECT 1 FROM silver_sales s WHERE s.sls_cust_id = d.customer_id)
+GROUP BY customer_id"""
+
+DUPLICATE_CUSTOMER_IDS_SQL = f"""WITH {SILVER_CTES}
+SELECT cst_id, count(*) AS records,
+       count(DISTINCT (cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+                       cst_create_date)) AS distinct_records
+FROM silver_customers GROUP BY cst_id HAVING count(*) >= 2"""
+
+DUPLICATE_ERP_IDS_SQL = f"""WITH {SILVER_CTES}
+SELECT source, cid_folded, count(*) AS rows
+FROM (SELECT 'erp_cust_az12' AS source, upper(rtrim(cid, ' ')) AS cid_folded FROM silver_demographics
+      UNION ALL
+      SELECT 'erp_loc_a101' AS source, upper(rtrim(cid, ' ')) AS cid_folded FROM silver_locations) AS ids
+WHERE cid_folded IS NOT NULL GROUP BY source, cid_folded HAVING count(*) >= 2"""
+
+ERP_MATCH_RATES_SQL = f"""WITH {SILVER_CTES},
+k AS (SELECT DISTINCT cst_key FROM silver_customers WHERE cst_key IS NOT NULL),
+d AS (SELECT upper(rtrim(cid, ' ')) AS k, count(*) AS n FROM silver_demographics
+      WHERE cid IS NOT NULL GROUP BY 1),
+l AS (SELECT upper(rtrim(cid, ' ')) AS k, count(*) AS n FROM silver_locations
+      WHERE cid IS NOT NULL GROUP BY 1)
+SELECT 'erp_cust_az12' AS source, count(*) AS customers, count(d.n) AS matched,
+       count(*) FILTER (WHERE d.n >= 2) AS multi_matched,
+       CAST(count(d.n) AS DOUBLE) / count(*) AS match_rate
+FROM k LEFT JOIN d ON d.k = upper(rtrim(k.cst_key, ' '))
+UNION ALL
+SELECT 'erp_loc_a101' AS source, count(*) AS customers, count(l.n) AS matched,
+       count(*) FILTER (WHERE l.n >= 2) AS multi_matched,
+       CAST(count(l.n) AS DOUBLE) / count(*) AS match_rate
+FROM k LEFT JOIN l ON l.k = upper(rtrim(k.cst_key, ' '))"""
+
+GENDER_SOURCE_CONFLICTS_SQL = f"""WITH {SILVER_CTES}
+SELECT DISTINCT c.cst_id, c.cst_key, c.cst_gndr AS crm_gender, d.gen AS erp_gender
+FROM silver_customers c
+JOIN silver_demographics d ON upper(rtrim(d.cid, ' ')) = upper(rtrim(c.cst_key, ' '))
+WHERE c.cst_gndr IN ('Male', 'Female') AND upper(rtrim(d.gen, ' ')) IN ('MALE', 'FEMALE')
+  AND upper(rtrim(c.cst_gndr, ' ')) <> upper(rtrim(d.gen, ' '))"""
+
+INCONSISTENT_SALES_AFTER_REPAIR_SQL = f"""WITH {SILVER_CTES}
+SELECT * FROM (
+    SELECT *, CASE WHEN sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL THEN 'missing'
+                   WHEN sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 THEN 'non_positive'
+                   WHEN sls_sales <> sls_quantity * sls_price THEN 'mismatch' END AS problem
+    FROM silver_sales) AS s
+WHERE problem IS NOT NULL"""
+
+INVALID_SALES_DATES_SQL = """
+WITH c AS (
+    SELECT 'sls_order_dt' AS column_name, sls_order_dt AS v FROM crm_sales_details
+    UNION ALL SELECT 'sls_ship_dt', sls_ship_dt FROM crm_sales_details
+    UNION ALL SELECT 'sls_due_dt', sls_due_dt FROM crm_sales_details
+),
+f AS (
+    SELECT column_name, v,
+           CASE WHEN v IS NULL THEN 'null' WHEN v = 0 THEN 'zero'
+                WHEN length(CAST(v AS VARCHAR)) <> 8 THEN 'length'
+                WHEN try_strptime(CAST(v AS VARCHAR), '%Y%m%d') IS NULL THEN 'not_a_date' END AS fault
+    FROM c
+)
+SELECT column_name, fault, count(*) AS values_count, count(DISTINCT v) AS distinct_values
+FROM f WHERE fault IS NOT NULL GROUP BY column_name, fault
+"""
+
+UNMAPPED_CODE_VALUES_SQL = """
+SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name,
+       cst_marital_status AS raw_value, 'N/A' AS cleaned_value, count(*) AS rows
+FROM crm_cust_info WHERE coalesce(upper(trim(cst_marital_status, ' ')) NOT IN ('M', 'S'), true)
+GROUP BY cst_marital_status
+UNION ALL
+SELECT 'crm_cust_info', 'cst_gndr', cst_gndr, 'N/A', count(*)
+FROM crm_cust_info WHERE coalesce(upper(trim(cst_gndr, ' ')) NOT IN ('M', 'F'), true)
+GROUP BY cst_gndr
+UNION ALL
+SELECT 'crm_prod_info', 'prd_line', prd_line, 'n/a', count(*)
+FROM crm_prod_info WHERE coalesce(upper(trim(prd_line, ' ')) NOT IN ('M', 'R', 'S', 'T'), true)
+GROUP BY prd_line
+UNION ALL
+SELECT 'erp_cust_az12', 'gen', gen,
+       CASE WHEN upper(rtrim(gen, ' ')) IN ('NULL', '') THEN 'n/a' ELSE gen END, count(*)
+FROM erp_cust_az12 WHERE gen IS NOT NULL AND upper(trim(gen, ' ')) NOT IN ('F', 'M')
+GROUP BY gen
+UNION ALL
+SELECT 'erp_loc_a101', 'cntry', cntry,
+       CASE WHEN upper(rtrim(cntry, ' ')) IN ('NULL', '') THEN 'n/a' ELSE cntry END, count(*)
+FROM erp_loc_a101 WHERE cntry IS NOT NULL AND upper(trim(cntry, ' ')) NOT IN ('DE', 'US', 'USA')
+GROUP BY cntry
+"""
+
+
+def _profile_sql(table: str, column: str, is_text: bool) -> str:
+    if is_text:
+        lengths = (f"CAST(min(length({column})) AS INTEGER), CAST(max(length({column})) AS INTEGER), "
+                   f"count(*) FILTER (WHERE {column} LIKE ' %' OR {column} LIKE '% ')")
+    else:
+        lengths = "CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), CAST(NULL AS BIGINT)"
+    return (f"SELECT '{table}', '{column}', count(*), count(*) - count({column}), "
+            f"count(DISTINCT {column}), {lengths} FROM {table}")
+
+
+RAW_COLUMN_PROFILE_SQL = (
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(
+        _profile_sql(t, f.name, f.dataType.simpleString() == "string")
+        for t, schema in BRONZE_SCHEMAS.items() for f in schema.fields
+    )
+    + "\n) AS p(table_name, column_name, rows, nulls, distinct_values, min_length, max_length, padded)"
+)
+
+SHIP_DATE_ANOMALIES_SQL = f"""WITH {GOLD_CTES}
+SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date,
+       CASE WHEN order_date IS NOT NULL AND shipping_date < order_date THEN 'before_order'
+            ELSE 'after_due' END AS anomaly,
+       CAST(CASE WHEN order_date IS NOT NULL AND shipping_date < order_date
+                 THEN datediff('day', order_date, shipping_date)
+                 ELSE datediff('day', due_date, shipping_date) END AS INTEGER) AS days_off
+FROM fact_sales
+WHERE shipping_date IS NOT NULL
+  AND ((order_date IS NOT NULL AND shipping_date < order_date)
+       OR (due_date IS NOT NULL AND shipping_date > due_date))"""
+
+LATE_ENTERED_ORDERS_SQL = f"""WITH {SILVER_CTES},
+o AS (
+    SELECT sls_ord_num, min(sls_order_dt) AS order_date FROM silver_sales
+    WHERE sls_ord_num IS NOT NULL AND sls_order_dt IS NOT NULL GROUP BY 1
+),
+p AS (
+    SELECT *, max(order_date) OVER (ORDER BY sls_ord_num
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM o
+)
+SELECT sls_ord_num, order_date, prior_max,
+       CAST(datediff('day', order_date, prior_max) AS INTEGER) AS days_behind
+FROM p WHERE prior_max IS NOT NULL AND order_date < prior_max - 180"""
+
+GOLD_INTEGRITY_CHECKS_SQL = f"""WITH {GOLD_CTES},
+nc AS (SELECT count(*) AS n FROM dim_customers),
+np AS (SELECT count(*) AS n FROM dim_products),
+ck AS (SELECT customer_key AS k, count(*) AS c FROM dim_customers GROUP BY 1),
+pk AS (SELECT product_key AS k, count(*) AS c FROM dim_products GROUP BY 1),
+checks AS (
+    SELECT 'customer_keys_dense' AS check_name,
+           (SELECT coalesce(sum(c) FILTER (WHERE k IS NULL OR k < 1 OR k > n OR c > 1), 0)
+            FROM ck, nc) AS value
+    UNION ALL
+    SELECT 'product_keys_dense',
+           (SELECT coalesce(sum(c) FILTER (WHERE k IS NULL OR k < 1 OR k > n OR c > 1), 0)
+            FROM pk, np)
+    UNION ALL
+    SELECT 'fact_rows_extra', (SELECT count(*) FROM fact_sales) - (SELECT count(*) FROM silver_sales)
+    UNION ALL
+    SELECT 'fact_missing_product_key', (SELECT count(*) FROM fact_sales WHERE product_key IS NULL)
+    UNION ALL
+    SELECT 'fact_missing_customer_key', (SELECT count(*) FROM fact_sales WHERE customer_key IS NULL)
+    UNION ALL
+    SELECT 'duplicate_customer_ids',
+           (SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL
+                                  GROUP BY 1 HAVING count(*) > 1) AS x)
+    UNION ALL
+    SELECT 'duplicate_product_numbers',
+           (SELECT count(*) FROM (SELECT upper(rtrim(product_number, ' ')) AS k FROM dim_products
+                                  WHERE product_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1) AS x)
+)
+SELECT check_name, CAST(value AS BIGINT) AS value, CAST(value AS BIGINT) = 0 AS passed FROM checks"""
