@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "raw_column_profile": reports.raw_column_profile,
     "ship_date_anomalies": reports.ship_date_anomalies,
     "late_entered_orders": reports.late_entered_orders,
+    "duplicate_deliveries": reports.duplicate_deliveries,
     "gold_integrity_checks": loads.gold_integrity_checks,
     # sketches and sampling
     "approx_distinct_customers_by_month": reports.approx_distinct_customers_by_month,

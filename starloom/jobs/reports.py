@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import customers as CU
+from ..plans import deliveries as DL
 from ..plans import history as H
 from ..plans import marts as M
 from ..plans import modeling as ML
@@ -244,3 +245,9 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return SK.sample_rows(_star(spark, root).fact_sales)
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.tables import read_table
+
+    return DL.duplicate_deliveries(read_table(spark, root, "landing_lines"))

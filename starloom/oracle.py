@@ -8,10 +8,12 @@ from __future__ import annotations
 
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named like the bronze tables and the landing area."""
-    from .plans import customers, gold, history, marts, products, quality, silver
+    from .plans import customers, deliveries, gold, history, marts, products, quality, silver
+    from .sources import landing
 
     found = {}
-    for module in (silver, gold, marts, customers, products, quality, history):
+    modules = (silver, gold, marts, customers, products, quality, history, deliveries, landing)
+    for module in modules:
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):
                 found[name[: -len("_SQL")].lower()] = value

@@ -94,7 +94,7 @@ FILES_BY_NAME: dict[str, FileSpec] = {s.file_name: s for s in FILES.values()}
 
 def drop_trailing_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
@@ -121,26 +121,50 @@ def data_lines(landing: DataFrame) -> DataFrame:
     return landing.where(F.col("line_number") > 1).dropDuplicates(["delivery_id", "line_number"])
 
 
-def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
-    """Parse one file's data lines: typed fields plus ``_reason`` (NULL for a valid line).
+def split_fields(line: Column) -> Column:
+    """The fields of a line: one trailing carriage return dropped, split on every comma."""
+    return F.split(drop_trailing_cr(line), ",", -1)
 
-    ``lines`` must already hold distinct data lines (see :func:`data_lines`).
+
+def parse_fields(fields: Column, spec: FileSpec) -> tuple[list[Column], Column]:
+    """Typed values (aliased by column name) and the reject reason (NULL when valid) of a line.
+
+    ``fields`` is the array from :func:`split_fields`.  The reason is ``field_count`` when the
+    line does not have the file's number of fields, else ``bad_value`` when a field breaks its
+    type's rule.
     """
-    body = drop_trailing_cr(F.col("line"))
-    mine = lines.where(F.col("file_name") == F.lit(spec.file_name)).withColumn(
-        "_fields", F.split(body, ",", -1)
-    )
     values, oks = [], []
     for i, (name, kind) in enumerate(spec.fields):
-        raw = F.get(F.col("_fields"), i)
-        value, ok = _typed(raw, kind)
+        value, ok = _typed(F.get(fields, i), kind)
         values.append(value.alias(name))
         oks.append(F.coalesce(ok, F.lit(False)))
-    count_ok = F.size("_fields") == F.lit(len(spec.fields))
+    count_ok = F.size(fields) == F.lit(len(spec.fields))
     all_ok = oks[0]
     for ok in oks[1:]:
         all_ok = all_ok & ok
     reason = F.when(~count_ok, F.lit("field_count")).when(~all_ok, F.lit("bad_value"))
+    return values, reason
+
+
+def reject_reason(line: Column, file_name: Column) -> Column:
+    """Reject reason of a data line of any of the six known files (NULL when it parses)."""
+    fields = split_fields(line)
+    out = F.lit(None).cast("string")
+    for spec in FILES.values():
+        _, reason = parse_fields(fields, spec)
+        out = F.when(file_name == F.lit(spec.file_name), reason).otherwise(out)
+    return out
+
+
+def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
+    """Parse one file's data lines: typed fields plus ``_reason`` (NULL for a valid line).
+
+    ``lines`` must already hold distinct data lines (see :func:`data_lines`).
+    """
+    mine = lines.where(F.col("file_name") == F.lit(spec.file_name)).withColumn(
+        "_fields", split_fields(F.col("line"))
+    )
+    values, reason = parse_fields(F.col("_fields"), spec)
     return mine.select(
         "delivery_id", "file_name", "line_number", "line", "arrived_at", *values,
         reason.alias("_reason"),
@@ -174,8 +198,77 @@ def reject_lines(landing: DataFrame) -> DataFrame:
 
 def header_ok(line: Column, file_name: Column) -> Column:
     """True when a header line equals its file's header, ignoring a leading BOM and trailing CR."""
-    text = F.regexp_replace(drop_trailing_cr(line), "^﻿", "")
+    text = F.regexp_replace(drop_trailing_cr(line), "^\ufeff", "")
     expected = F.lit(None).cast("string")
     for spec in FILES.values():
         expected = F.when(file_name == F.lit(spec.file_name), F.lit(spec.header)).otherwise(expected)
     return F.coalesce(text == expected, F.lit(False))
+
+
+def _field_ok_sql(f: str, kind: str) -> str:
+    if kind == "text":
+        return f"length({f}) <= {TEXT_MAX}"
+    if kind in ("int32", "int64"):
+        sql_type = "INTEGER" if kind == "int32" else "BIGINT"
+        return f"({f} = '' OR (regexp_full_match({f}, '-?[0-9]+') AND try_cast({f} AS {sql_type}) IS NOT NULL))"
+    if kind == "date":
+        return (f"({f} = '' OR (regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"AND try_cast({f} AS DATE) IS NOT NULL))")
+    return (f"({f} = '' OR (regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+            f"( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') AND try_cast({f} AS TIMESTAMP) IS NOT NULL))")
+
+
+_SQL_TYPES = {"text": "VARCHAR", "int32": "INTEGER", "int64": "BIGINT", "date": "DATE",
+              "timestamp": "TIMESTAMP"}
+
+# Distinct data lines with their fields, as DuckDB sees them.
+_DATA_LINES_SQL = """
+SELECT delivery_id, file_name, line_number, line, arrived_at,
+       string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                    ',') AS f
+FROM landing_lines WHERE line_number > 1
+QUALIFY row_number() OVER (PARTITION BY delivery_id, line_number ORDER BY arrived_at) = 1
+"""
+
+
+def _parsed_sql(spec: FileSpec) -> str:
+    """DuckDB rows of one file's distinct data lines: typed fields and the reject reason."""
+    fields = [f"f[{i + 1}]" for i in range(len(spec.fields))]
+    values = ", ".join(
+        f"{name} := CASE WHEN {f} = '' THEN NULL ELSE try_cast({f} AS {_SQL_TYPES[kind]}) END"
+        for f, (name, kind) in zip(fields, spec.fields)
+    )
+    oks = " AND ".join(_field_ok_sql(f, kind) for f, (_, kind) in zip(fields, spec.fields))
+    return f"""
+SELECT delivery_id, file_name, line_number, line, arrived_at,
+       CASE WHEN len(f) <> {len(spec.fields)} THEN 'field_count'
+            WHEN NOT ({oks}) THEN 'bad_value' END AS reason,
+       CASE WHEN len(f) = {len(spec.fields)} AND ({oks}) THEN struct_pack({values}) END AS v
+FROM ({_DATA_LINES_SQL}) AS d WHERE file_name = '{spec.file_name}'
+"""
+
+
+def _load_sql(spec: FileSpec) -> str:
+    cols = ", ".join(f"v.{name} AS {name}" for name in spec.columns)
+    return (f"SELECT delivery_id, line_number, {cols} FROM ({_parsed_sql(spec)}) AS p "
+            f"WHERE reason IS NULL")
+
+
+# DuckDB statements over the landing table stating what each bronze load returns.
+LOAD_BRONZE_SALES_CSV_SQL = _load_sql(FILES["crm_sales_details"])
+LOAD_BRONZE_CUSTOMERS_CSV_SQL = _load_sql(FILES["crm_cust_info"])
+LOAD_BRONZE_PRODUCTS_CSV_SQL = _load_sql(FILES["crm_prod_info"])
+LOAD_BRONZE_DEMOGRAPHICS_CSV_SQL = _load_sql(FILES["erp_cust_az12"])
+LOAD_BRONZE_LOCATIONS_CSV_SQL = _load_sql(FILES["erp_loc_a101"])
+LOAD_BRONZE_CATEGORIES_CSV_SQL = _load_sql(FILES["erp_px_cat_g1v2"])
+INCREMENTAL_SALES_LOAD_SQL = LOAD_BRONZE_SALES_CSV_SQL
+
+BRONZE_REJECT_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT delivery_id, file_name, line_number, line, reason FROM ({_parsed_sql(spec)}) AS p "
+    f"WHERE reason IS NOT NULL"
+    for spec in FILES.values()
+)
+
+LOAD_BRONZE_SQL = "SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded, count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT file_name, reason FROM ({_parsed_sql(spec)}) AS p" for spec in FILES.values()
+) + "\n) AS all_lines GROUP BY file_name"

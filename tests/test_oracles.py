@@ -9,7 +9,7 @@ from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 from starloom.oracle import statements
 
-STATEMENTS = statements()
+STATEMENTS = {name: sql for name, sql in statements().items() if name in JOBS}
 
 
 @pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
