@@ -10,9 +10,11 @@ def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named like the bronze tables and the landing area."""
     from .plans import customers, deliveries, gold, history, marts, products, quality, silver
     from .sources import landing
+    from .streaming import aggregates, ingest
 
     found = {}
-    modules = (silver, gold, marts, customers, products, quality, history, deliveries, landing)
+    modules = (silver, gold, marts, customers, products, quality, history, deliveries, landing,
+               ingest, aggregates)
     for module in modules:
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):

@@ -231,8 +231,9 @@ QUALIFY row_number() OVER (PARTITION BY delivery_id, line_number ORDER BY arrive
 """
 
 
-def _parsed_sql(spec: FileSpec) -> str:
-    """DuckDB rows of one file's distinct data lines: typed fields and the reject reason."""
+def parsed_lines_sql(spec: FileSpec) -> str:
+    """DuckDB rows of one file's distinct data lines: the reject reason and, when valid, a
+    struct ``v`` of typed fields."""
     fields = [f"f[{i + 1}]" for i in range(len(spec.fields))]
     values = ", ".join(
         f"{name} := CASE WHEN {f} = '' THEN NULL ELSE try_cast({f} AS {_SQL_TYPES[kind]}) END"
@@ -250,7 +251,7 @@ FROM ({_DATA_LINES_SQL}) AS d WHERE file_name = '{spec.file_name}'
 
 def _load_sql(spec: FileSpec) -> str:
     cols = ", ".join(f"v.{name} AS {name}" for name in spec.columns)
-    return (f"SELECT delivery_id, line_number, {cols} FROM ({_parsed_sql(spec)}) AS p "
+    return (f"SELECT delivery_id, line_number, {cols} FROM ({parsed_lines_sql(spec)}) AS p "
             f"WHERE reason IS NULL")
 
 
@@ -264,11 +265,11 @@ LOAD_BRONZE_CATEGORIES_CSV_SQL = _load_sql(FILES["erp_px_cat_g1v2"])
 INCREMENTAL_SALES_LOAD_SQL = LOAD_BRONZE_SALES_CSV_SQL
 
 BRONZE_REJECT_LINES_SQL = "\nUNION ALL\n".join(
-    f"SELECT delivery_id, file_name, line_number, line, reason FROM ({_parsed_sql(spec)}) AS p "
+    f"SELECT delivery_id, file_name, line_number, line, reason FROM ({parsed_lines_sql(spec)}) AS p "
     f"WHERE reason IS NOT NULL"
     for spec in FILES.values()
 )
 
 LOAD_BRONZE_SQL = "SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded, count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM (\n" + "\nUNION ALL\n".join(
-    f"SELECT file_name, reason FROM ({_parsed_sql(spec)}) AS p" for spec in FILES.values()
+    f"SELECT file_name, reason FROM ({parsed_lines_sql(spec)}) AS p" for spec in FILES.values()
 ) + "\n) AS all_lines GROUP BY file_name"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.silver import silver_sales
+from ..plans.silver import SILVER_SALES_SQL, silver_sales
 from ..sources import landing as L
 from .ingest import SALES, _trigger, parsed_sales
 from .sources import distinct_lines
@@ -176,3 +176,38 @@ def start_weekly_sales(
     )
     return _trigger(writer, available_now, processing_time).start()
 
+
+
+# DuckDB statements over the landing table stating what the running aggregates hold once every
+# line has been processed.
+_HEADERS_SQL = " ".join(f"WHEN '{spec.file_name}' THEN '{spec.header}'" for spec in L.FILES.values())
+
+STREAM_DAILY_SALES_SQL = f"""WITH crm_sales_details AS (
+    SELECT {", ".join(SALES.columns)} FROM ({L.LOAD_BRONZE_SALES_CSV_SQL}) AS loaded
+),
+silver_sales AS ({SILVER_SALES_SQL})
+SELECT sls_order_dt AS order_date, count(*) AS lines, count(DISTINCT sls_ord_num) AS orders,
+       CAST(sum(sls_quantity) AS BIGINT) AS quantity, CAST(sum(sls_sales) AS BIGINT) AS sales_amount
+FROM silver_sales GROUP BY sls_order_dt"""
+
+STREAM_DELIVERY_MONITOR_SQL = f"""WITH d AS (
+    SELECT * FROM landing_lines
+    QUALIFY row_number() OVER (PARTITION BY delivery_id, line_number ORDER BY arrived_at) = 1
+),
+rej AS (SELECT delivery_id, count(*) AS n FROM ({L.BRONZE_REJECT_LINES_SQL}) AS r GROUP BY 1),
+arrivals AS (
+    SELECT delivery_id, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+    FROM landing_lines GROUP BY 1
+),
+per AS (
+    SELECT delivery_id, max(file_name) AS file_name, count(*) AS lines,
+           coalesce(bool_or(line_number = 1 AND
+               regexp_replace(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1)
+                                   ELSE line END, '^' || chr(65279), '')
+               = CASE file_name {_HEADERS_SQL} END), false) AS header_ok
+    FROM d GROUP BY delivery_id
+)
+SELECT per.delivery_id, per.file_name, per.lines, coalesce(rej.n, 0) AS rejected,
+       arrivals.first_arrival, arrivals.last_arrival, per.header_ok
+FROM per JOIN arrivals ON arrivals.delivery_id = per.delivery_id
+LEFT JOIN rej ON rej.delivery_id = per.delivery_id"""

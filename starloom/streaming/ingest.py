@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources import landing as L
+from ..plans.silver import SILVER_CUSTOMERS_SQL
 from .sources import sales_data_lines
 
 SALES = L.FILES["crm_sales_details"]
+SILVER_CUSTOMERS_CTE = f"silver_customers AS ({SILVER_CUSTOMERS_SQL})"
 
 
 def parsed_sales(stream: DataFrame) -> DataFrame:
@@ -102,3 +104,17 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     if processing_time:
         return writer.trigger(processingTime=processing_time)
     return writer
+
+
+# DuckDB statements over the landing table stating what the ingest and alert streams hold once
+# every line has been processed.
+STREAM_SALES_INGEST_SQL = L.LOAD_BRONZE_SALES_CSV_SQL
+
+STREAM_ORPHAN_CUSTOMER_ALERTS_SQL = f"""WITH {SILVER_CUSTOMERS_CTE},
+v AS (
+    SELECT delivery_id, line_number, v.sls_ord_num AS sls_ord_num, v.sls_cust_id AS sls_cust_id,
+           arrived_at
+    FROM ({L.parsed_lines_sql(SALES)}) AS p WHERE reason IS NULL
+)
+SELECT delivery_id, line_number, sls_ord_num, sls_cust_id, arrived_at FROM v
+WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_id = v.sls_cust_id)"""
