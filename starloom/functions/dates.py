@@ -11,25 +11,56 @@ def int_date_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    year = F.floor(c / 10000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    return year, month, day
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Number of days of a (year, month), Gregorian leap years included."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def _eight_digits(c: Column) -> Column:
+    # A non-zero integer whose decimal text (sign included) has eight characters and which is a
+    # date candidate: negative eight-character values can never be dates.
+    return c.between(10_000_000, 99_999_999)
+
+
+def _real_date(c: Column) -> Column:
+    year, month, day = _parts(c)
+    return month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+
+
 def int_date_fault(c: Column) -> Column:
     """Why an integer date cleans to NULL: 'null', 'zero', 'length', 'not_a_date', or NULL if valid.
 
     A value is usable when it is non-zero, its decimal text (sign included) has eight characters
     and those characters name a real ``yyyyMMdd`` date.
     """
-    text = int_date_text(c)
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(c == 0, F.lit("zero"))
-        .when(F.length(text) != 8, F.lit("length"))
-        .when(F.try_to_date(text, "yyyyMMdd").isNull(), F.lit("not_a_date"))
+        .when(F.length(int_date_text(c)) != 8, F.lit("length"))
+        .when(~(_eight_digits(c) & _real_date(c)), F.lit("not_a_date"))
     )
 
 
 def parse_int_date(c: Column) -> Column:
-    """Integer ``yyyyMMdd`` to date; NULL for NULL, 0, text not eight characters, or no real date."""
-    text = int_date_text(c)
-    return F.when((c != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    """Integer ``yyyyMMdd`` to date; NULL for NULL, 0, text not eight characters, or no real date.
+
+    Works on the digits arithmetically instead of formatting and parsing text, which keeps the
+    three sales dates cheap; the date is only built once its parts are known to be valid.
+    """
+    year, month, day = _parts(c)
+    return F.when(_eight_digits(c) & _real_date(c), F.make_date(year, month, day))
 
 
 def month_start(c: Column) -> Column:

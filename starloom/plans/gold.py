@@ -94,10 +94,22 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dense_key(rows, order, "product_key").select(*DIM_PRODUCTS_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales lines with product and customer natural keys swapped for surrogate keys."""
-    p = products.select(fold(F.col("product_number")).alias("_pnum"), "product_key")
-    c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+def enriched_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales lines joined to the dimension rows of their natural keys, surrogate keys and
+    attributes together.
+
+    The fact and the flat table are both projections of this one plan, so the flat table does
+    not join the fact back to the dimensions on surrogate keys: each sales line crosses the
+    network once per dimension.  Unused attributes are pruned by the optimizer.
+    """
+    p = products.select(
+        fold(F.col("product_number")).alias("_pnum"), "product_key", "product_number",
+        "product_name", "category", "subcategory", "production_line",
+    )
+    c = customers.select(
+        F.col("customer_id").alias("_cid"), "customer_key", "customer_id", "customer_number",
+        "country", "gender", "marital_status", "birthdate",
+    )
     joined = sales.join(p, fold(F.col("sls_prd_key")) == F.col("_pnum"), "left").join(
         c, F.col("sls_cust_id") == F.col("_cid"), "left"
     )
@@ -111,9 +123,16 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        "customer_id", "customer_number", "country", "gender", "marital_status", "birthdate",
+        "product_number", "product_name", "category", "subcategory", "production_line",
     )
 
 
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales lines with product and customer natural keys swapped for surrogate keys."""
+    return enriched_fact(sales, products, customers).select(*FACT_COLUMNS)
+
+
 SALES_FLAT_COLUMNS = [
     "order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price",
     "customer_id", "customer_number", "country", "gender", "marital_status", "birthdate",
@@ -122,7 +141,10 @@ SALES_FLAT_COLUMNS = [
 
 
 def sales_flat(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every fact row with its customer and product attributes (surrogate keys are unique)."""
+    """Every fact row with its customer and product attributes (surrogate keys are unique).
+
+    For saved gold tables; within one build :attr:`Star.sales_flat` projects the enriched fact.
+    """
     c = customers.select(
         F.col("customer_key").alias("_ck"), "customer_id", "customer_number", "country", "gender",
         "marital_status", "birthdate",
@@ -169,7 +191,8 @@ class Star:
 
     @property
     def sales_flat(self) -> DataFrame:
-        return sales_flat(self.fact_sales, self.dim_customers, self.dim_products)
+        enriched = enriched_fact(self.silver.crm_sales_details, self.dim_products, self.dim_customers)
+        return enriched.select(*SALES_FLAT_COLUMNS)
 
 
 # DuckDB statements over the bronze tables stating what the gold tables hold.  Surrogate keys

@@ -34,7 +34,8 @@ def stage_lines(wh: Warehouse, landing: DataFrame, run_id: str) -> DataFrame:
     """Distinct data lines of the known files, written once for all six file loads of a run."""
     lines = L.data_lines(landing.where(F.col("file_name").isin(*L.FILES_BY_NAME)))
     path = f"{wh.root}/_staging/run={run_id}/lines"
-    lines.write.mode("overwrite").parquet(path)
+    # Partitioned by file, so each of the six parses reads only its own file's lines.
+    lines.write.mode("overwrite").partitionBy("file_name").parquet(path)
     return wh.spark.read.parquet(path)
 
 

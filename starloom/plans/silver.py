@@ -27,20 +27,14 @@ def _stamp(as_of: dt.datetime):
 def latest_per_key(df: DataFrame, key: str, order: str, ties: str = "keep") -> DataFrame:
     """Keep each ``key``'s rows with the greatest non-NULL ``order``; all rows if every one is NULL.
 
-    Ties all survive (``ties="keep"``).  The newest value per key comes from a partial
-    aggregation, so a key holding a large share of the rows does not funnel into one window task;
-    the join back is left to adaptive execution, which splits a skewed key.
-    ``ties="first"`` keeps one arbitrary row per key among the newest.
+    Ties all survive (``ties="keep"``): ``rank() == 1`` over the key ordered newest first with
+    NULLs last.  Spark plans this filter as a window group limit on both sides of the shuffle, so
+    each task forwards only its newest rows per key and a key with many records costs no more
+    than its ties.  ``ties="first"`` keeps one row per key among the newest.
     """
-    newest = df.groupBy(key).agg(F.max(order).alias("_newest"))
-    kept = (
-        df.join(newest, key)
-        .where((F.col(order) == F.col("_newest")) | F.col("_newest").isNull())
-        .drop("_newest")
-    )
-    if ties == "first":
-        kept = kept.dropDuplicates([key])
-    return kept
+    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last())
+    rank = F.rank() if ties == "keep" else F.row_number()
+    return df.withColumn("_rank", rank.over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def silver_customers(bronze: DataFrame, as_of: dt.datetime, ties: str = "keep") -> DataFrame:
