@@ -67,7 +67,9 @@ def load_bronze_categories_csv(spark: SparkSession, root: str) -> DataFrame:
 def bronze_reject_lines(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse_for(spark, root)
     wh.create_layers()
-    wh.save(L.reject_lines(_landing(spark, root)), "bronze", LD.REJECTS_TABLE, new_run_id())
+    run_id = new_run_id()
+    lines = LD.stage_lines(wh, _landing(spark, root), run_id)
+    wh.save(L.rejects_of(lines), "bronze", LD.REJECTS_TABLE, run_id)
     return wh.read("bronze", LD.REJECTS_TABLE)
 
 

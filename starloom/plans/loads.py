@@ -6,7 +6,7 @@
 * ``incremental_sales_load``: append each unseen sales delivery exactly once.
 
 Every step runs through :meth:`Warehouse.run_step`, so each writes a complete new version,
-publishes it only on success and leaves an audit row either way.
+publishes it only on success and leaves a log row either way.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from ..sources import landing as L
 from ..sources.tables import BRONZE_TABLES, Bronze
 from ..sources.warehouse import Warehouse
 from . import gold as G
-from .silver import Silver
+from .gold import GOLD_CTES
+from .silver import SILVER_CTES, Silver
 
 log = logging.getLogger(__name__)
 
@@ -41,38 +42,44 @@ def stage_lines(wh: Warehouse, landing: DataFrame, run_id: str) -> DataFrame:
 
 def load_bronze_file(wh: Warehouse, lines: DataFrame, table: str, run_id: str,
                      as_of: dt.datetime | None = None) -> tuple[int, int]:
-    """Parse one file's staged lines; publish its bronze table and its rejects.
+    """Parse one file's staged lines; publish its bronze table and its own reject table.
 
     Returns (rows loaded, rows rejected).
     """
     spec = L.FILES[table]
     parsed = L.parse_lines(lines, spec)
-    loaded = wh.run_step(run_id, "bronze", table, as_of,
-                         lambda: wh.save(L.valid_rows(parsed, spec), "bronze", table, run_id))
-    rejected = wh.save(L.reject_rows(parsed), "bronze", f"{table}_rejects", run_id)
+    loaded = wh.run_step(run_id, "bronze", table, as_of, L.valid_rows(parsed, spec))
+    rejected = wh.run_step(run_id, "bronze", f"{table}_rejects", as_of, L.reject_rows(parsed))
     return loaded, rejected
 
 
 def load_bronze(wh: Warehouse, landing: DataFrame, run_id: str,
                 as_of: dt.datetime | None = None) -> DataFrame:
-    """Load all six delivered files; one row per file present with line, load and reject counts."""
+    """Load all six delivered files; one row per file present with line, load and reject counts.
+
+    The distinct data lines are staged once, partitioned by file; each bronze table is parsed
+    from its own partition, and the rejects of all six files are written in one job.
+    """
     wh.create_layers()
     lines = stage_lines(wh, landing, run_id)
-    counts = {}
-    for table in BRONZE_TABLES:
-        counts[L.FILES[table].file_name] = load_bronze_file(wh, lines, table, run_id, as_of)
-    rejects = None
+    loaded = {}
     for table in BRONZE_TABLES:
-        part = wh.read("bronze", f"{table}_rejects")
-        rejects = part if rejects is None else rejects.unionByName(part)
-    wh.save(rejects, "bronze", REJECTS_TABLE, run_id)
-    present = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
-    loaded = wh.spark.createDataFrame(
-        [(name, loaded, rejected) for name, (loaded, rejected) in counts.items()],
-        "file_name string, rows_loaded bigint, rows_rejected bigint",
+        spec = L.FILES[table]
+        parsed = L.parse_lines(lines, spec)
+        loaded[spec.file_name] = wh.run_step(run_id, "bronze", table, as_of, L.valid_rows(parsed, spec))
+    wh.run_step(run_id, "bronze", REJECTS_TABLE, as_of, L.rejects_of(lines))
+    rejects = wh.read("bronze", REJECTS_TABLE).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_rejected")
     )
-    return present.join(loaded, "file_name").select(
-        "file_name", "data_lines", "rows_loaded", "rows_rejected"
+    present = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
+    counts = wh.spark.createDataFrame(list(loaded.items()), "file_name string, rows_loaded bigint")
+    return (
+        present.join(counts, "file_name")
+        .join(rejects, "file_name", "left")
+        .select(
+            "file_name", "data_lines", "rows_loaded",
+            F.coalesce("rows_rejected", F.lit(0).cast("long")).alias("rows_rejected"),
+        )
     )
 
 
@@ -88,14 +95,8 @@ def load_silver(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id: str)
     for name, df in _silver_frames(bronze, as_of).items():
         if name == "crm_sales_details":
             df = _observe_invalid_dates(bronze.crm_sales_details, df, run_id)
-
-        def work(df=df, name=name):
-            path, rows = wh.write_version(df, "silver", name, run_id)
-            wh.publish("silver", name, path, run_id, rows)
-            paths[name] = path
-            return rows
-
-        wh.run_step(run_id, "silver", name, as_of, work)
+        wh.run_step(run_id, "silver", name, as_of, df)
+        paths[name] = wh.version_path("silver", name, run_id)
     return paths
 
 
@@ -115,32 +116,27 @@ def silver_counts(wh: Warehouse, run_id: str) -> DataFrame:
 
 
 def refresh_warehouse(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id: str) -> DataFrame:
-    """Silver, then gold dimensions and fact from exactly that silver set; one row per table."""
+    """Silver, then gold dimensions and fact from exactly that silver set; one row per table.
+
+    Gold is built from the versions this run wrote (not whatever is current), so it always
+    matches one consistent silver set; a rerun with the same run id rewrites the same versions.
+    """
     paths = load_silver(wh, bronze, as_of, run_id)
     spark = wh.spark
     silver = Silver(**{name: spark.read.parquet(path) for name, path in paths.items()})
     customers = G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
     products = G.dim_products(silver.crm_prod_info, silver.erp_px_cat_g1v2)
-    gold_paths = {}
-
-    def save_gold(name: str, df: DataFrame) -> int:
-        path, rows = wh.write_version(df, "gold", name, run_id)
-        wh.publish("gold", name, path, run_id, rows)
-        gold_paths[name] = path
-        return rows
-
-    wh.run_step(run_id, "gold", "dim_customers", as_of, lambda: save_gold("dim_customers", customers))
-    wh.run_step(run_id, "gold", "dim_products", as_of, lambda: save_gold("dim_products", products))
-    saved_c = spark.read.parquet(gold_paths["dim_customers"])
-    saved_p = spark.read.parquet(gold_paths["dim_products"])
+    wh.run_step(run_id, "gold", "dim_customers", as_of, customers)
+    wh.run_step(run_id, "gold", "dim_products", as_of, products)
+    saved_c = spark.read.parquet(wh.version_path("gold", "dim_customers", run_id))
+    saved_p = spark.read.parquet(wh.version_path("gold", "dim_products", run_id))
     fact = G.fact_sales(silver.crm_sales_details, saved_p, saved_c)
-    wh.run_step(run_id, "gold", "fact_sales", as_of, lambda: save_gold("fact_sales", fact))
+    wh.run_step(run_id, "gold", "fact_sales", as_of, fact)
     for name in ("dim_customers", "dim_products", "fact_sales"):
-        spark.read.parquet(gold_paths[name]).createOrReplaceTempView(name)
-    audit = wh.audit().where(F.col("run_id") == run_id).select(
+        spark.read.parquet(wh.version_path("gold", name, run_id)).createOrReplaceTempView(name)
+    return wh.audit().where(F.col("run_id") == run_id).select(
         "layer", "table_name", F.col("rows_written").alias("rows")
     )
-    return audit
 
 
 INCREMENTAL_TABLE = "crm_sales_details_incremental"
@@ -199,3 +195,23 @@ def read_incremental(wh: Warehouse) -> DataFrame:
     spec = L.FILES["crm_sales_details"]
     df = wh.spark.read.parquet(f"{wh.root}/bronze/{INCREMENTAL_TABLE}")
     return df.select(F.col("delivery_id").cast(T.LongType()), "line_number", *spec.columns)
+
+
+_SILVER_TABLES_SQL = [
+    ("crm_cust_info", "silver_customers"), ("crm_prod_info", "silver_products"),
+    ("crm_sales_details", "silver_sales"), ("erp_cust_az12", "silver_demographics"),
+    ("erp_loc_a101", "silver_locations"), ("erp_px_cat_g1v2", "silver_categories"),
+]
+
+# DuckDB statements over the bronze tables stating the row counts the loads report.
+LOAD_SILVER_SQL = f"WITH {SILVER_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows_written FROM {cte}"
+    for table, cte in _SILVER_TABLES_SQL
+)
+
+REFRESH_WAREHOUSE_SQL = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'silver' AS layer, '{table}' AS table_name, count(*) AS rows FROM {cte}"
+     for table, cte in _SILVER_TABLES_SQL]
+    + [f"SELECT 'gold', '{name}', count(*) FROM {name}"
+       for name in ("dim_customers", "dim_products", "fact_sales")]
+)

@@ -186,14 +186,18 @@ def load_file(landing: DataFrame, spec: FileSpec) -> DataFrame:
     return valid_rows(parse_lines(data_lines(landing), spec), spec)
 
 
+def rejects_of(lines: DataFrame) -> DataFrame:
+    """Rejected lines among distinct data lines of the six known files, in one pass."""
+    known = lines.where(F.col("file_name").isin(*FILES_BY_NAME))
+    reason = reject_reason(F.col("line"), F.col("file_name"))
+    return known.select(
+        "delivery_id", "file_name", "line_number", "line", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
+
+
 def reject_lines(landing: DataFrame) -> DataFrame:
     """Every data line of the six known files that fails its file's rules, with the reason."""
-    lines = data_lines(landing.where(F.col("file_name").isin(*FILES_BY_NAME)))
-    out = None
-    for spec in FILES.values():
-        rejects = reject_rows(parse_lines(lines, spec))
-        out = rejects if out is None else out.unionByName(rejects)
-    return out
+    return rejects_of(data_lines(landing.where(F.col("file_name").isin(*FILES_BY_NAME))))
 
 
 def header_ok(line: Column, file_name: Column) -> Column:

@@ -1,16 +1,15 @@
-"""Durable warehouse tables: versioned publishing, an append-only publish log and the load audit.
+"""Durable warehouse tables: versioned publishing through an append-only load log.
 
 Layout under the warehouse root (any Hadoop-compatible folder shared by the cluster)::
 
     <root>/<layer>/<table>/run=<run_id>/   one immutable version of a table per run
-    <root>/_published/                     append-only log: which version is current
-    <root>/_audit/                         append-only load audit
+    <root>/_log/                           append-only load log: one row per step
     <root>/_quality/                       append-only results of validation gates
 
-A table is replaced by writing a complete new version and then appending one log row that points
-at it.  Readers resolve the newest logged version, so they see the old or the new table, never a
-partial one, and a failed write leaves the previous version current.  Rerunning a step with the
-same run id rewrites only its own unpublished folder.
+A table is replaced by writing a complete new version and then appending one log row that
+records the step's outcome and, on success, the version's path.  Readers resolve the newest
+successful row, so they see the old or the new table, never a partial one, and a failed write
+leaves the previous version current.  The same log is the load audit.
 """
 
 from __future__ import annotations
@@ -25,16 +24,7 @@ from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
 
-PUBLISH_SCHEMA = T.StructType([
-    T.StructField("layer", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("published_at", T.TimestampNTZType()),
-])
-
-AUDIT_SCHEMA = T.StructType([
+LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("layer", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -44,6 +34,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("as_of", T.TimestampNTZType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    T.StructField("path", T.StringType()),
 ])
 
 
@@ -59,6 +50,7 @@ class StepResult:
     status: str
     seconds: float
     error: str | None
+    path: str | None = None
 
 
 class Warehouse:
@@ -86,34 +78,45 @@ class Warehouse:
     def write_version(self, df: DataFrame, layer: str, table: str, run_id: str) -> tuple[str, int]:
         """Write a complete version of a table and count its rows while writing."""
         path = self.version_path(layer, table, run_id)
-        obs = Observation(f"rows_{layer}_{table}_{run_id}".replace("-", "_").replace(".", "_"))
+        name = f"rows_{layer}_{table}_{run_id}".replace("-", "_").replace(".", "_")
+        obs = Observation(name)
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return path, int(obs.get["rows"])
 
-    def publish(self, layer: str, table: str, path: str, run_id: str, rows: int) -> None:
-        """Make ``path`` the current version of ``layer.table`` and register it in the catalog."""
-        entry = self.spark.createDataFrame(
-            [(layer, table, path, run_id, rows, _now())], PUBLISH_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
-        self._register(layer, table, path)
+    def run_step(self, run_id: str, layer: str, table: str, as_of: dt.datetime | None,
+                 df: DataFrame) -> int:
+        """Write ``df`` as the new version of ``layer.table`` and publish it; returns rows written.
 
-    def save(self, df: DataFrame, layer: str, table: str, run_id: str) -> int:
-        """Write and publish one table; returns the rows written."""
-        path, rows = self.write_version(df, layer, table, run_id)
-        self.publish(layer, table, path, run_id, rows)
+        One log row records the outcome, so publishing and auditing cost a single small append.
+        A failure is recorded before it is raised again, and the previous version stays current.
+        """
+        start = time.monotonic()
+        try:
+            path, rows = self.write_version(df, layer, table, run_id)
+        except Exception as exc:
+            self.record(run_id, StepResult(layer, table, None, "failed", time.monotonic() - start,
+                                           f"{type(exc).__name__}: {exc}"[:4000]), as_of)
+            raise
+        self.record(run_id, StepResult(layer, table, rows, "succeeded", time.monotonic() - start,
+                                       None, path), as_of)
+        self._register(layer, table, path, df.schema)
         return rows
 
-    def _register(self, layer: str, table: str, path: str) -> None:
+    def save(self, df: DataFrame, layer: str, table: str, run_id: str,
+             as_of: dt.datetime | None = None) -> int:
+        """Write and publish one table; returns the rows written."""
+        return self.run_step(run_id, layer, table, as_of, df)
+
+    def _register(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet")
+        self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet", schema=schema)
 
     def published(self) -> DataFrame:
-        """The current version of every published table."""
-        log = self.spark.read.schema(PUBLISH_SCHEMA).parquet(f"{self.root}/_published")
+        """The current version of every published table: its newest successful step."""
+        log = self.audit().where((F.col("status") == "succeeded") & F.col("path").isNotNull())
         newest = Window.partitionBy("layer", "table_name").orderBy(
-            F.col("published_at").desc(), F.col("run_id").desc()
+            F.col("recorded_at").desc(), F.col("run_id").desc()
         )
         return log.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
 
@@ -132,38 +135,16 @@ class Warehouse:
             raise LookupError(f"{layer}.{table} has not been published under {self.root}")
         return self.spark.read.parquet(path)
 
-    def has_log(self) -> bool:
-        try:
-            self.spark.read.schema(PUBLISH_SCHEMA).parquet(f"{self.root}/_published").limit(1).collect()
-            return True
-        except Exception:
-            return False
-
     # audit ------------------------------------------------------------------------------------
     def record(self, run_id: str, step: StepResult, as_of: dt.datetime | None) -> None:
         row = (run_id, step.layer, step.table_name, step.rows_written, step.status, step.seconds,
-               step.error, as_of, _now())
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_audit"
+               step.error, as_of, _now(), step.path)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_log"
         )
 
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/_audit")
-
-    def run_step(self, run_id: str, layer: str, table: str, as_of: dt.datetime | None, work) -> int:
-        """Run ``work()`` (which returns rows written), timing it and auditing the outcome.
-
-        A failure is recorded before it is raised again.
-        """
-        start = time.monotonic()
-        try:
-            rows = int(work())
-        except Exception as exc:
-            self.record(run_id, StepResult(layer, table, None, "failed", time.monotonic() - start,
-                                           f"{type(exc).__name__}: {exc}"[:4000]), as_of)
-            raise
-        self.record(run_id, StepResult(layer, table, rows, "succeeded", time.monotonic() - start, None), as_of)
-        return rows
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
 
     # quality ----------------------------------------------------------------------------------
     def append_quality(self, checks: DataFrame, gate: str, run_id: str, as_of: dt.datetime) -> None:
