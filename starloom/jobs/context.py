@@ -31,7 +31,7 @@ def silver(spark: SparkSession, root: str, as_of: str | dt.datetime | None = Non
 def star(spark: SparkSession, root: str, as_of: str | dt.datetime | None = None) -> Star:
     """The gold star for ``root``; built once per session, folder and as-of time."""
     when = parse_as_of(as_of)
-    key = (id(spark._jsparkSession), root.rstrip("/"), when)
+    key = (id(spark), root.rstrip("/"), when)
     with _LOCK:
         built = _STARS.get(key)
         if built is None:
@@ -44,5 +44,5 @@ def forget(spark: SparkSession | None = None) -> None:
     """Drop remembered stars (all, or those of one session)."""
     with _LOCK:
         for key in list(_STARS):
-            if spark is None or key[0] == id(spark._jsparkSession):
+            if spark is None or key[0] == id(spark):
                 del _STARS[key]

@@ -8,7 +8,7 @@ decides from runtime statistics, and splits the skewed customer partitions of th
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,21 +173,32 @@ def sales_summary(flat: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class Star:
-    """The gold star schema built from one consistent silver set."""
+    """The gold star schema built from one consistent silver set.
 
-    silver: Silver
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
+    Each dimension is numbered on first use and then reused, so a report that needs only one
+    dimension does not pay for the other.
+    """
+
+    def __init__(self, silver: Silver):
+        self.silver = silver
 
     @classmethod
     def build(cls, silver: Silver) -> "Star":
-        customers = dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
-        products = dim_products(silver.crm_prod_info, silver.erp_px_cat_g1v2)
-        fact = fact_sales(silver.crm_sales_details, products, customers)
-        return cls(silver, customers, products, fact)
+        return cls(silver)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        s = self.silver
+        return dim_customers(s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return dim_products(self.silver.crm_prod_info, self.silver.erp_px_cat_g1v2)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return fact_sales(self.silver.crm_sales_details, self.dim_products, self.dim_customers)
 
     @property
     def sales_flat(self) -> DataFrame:
