@@ -7,19 +7,31 @@ against the same folder and as-of time share them instead of renumbering.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 
 from pyspark.sql import SparkSession
 
 from ..plans.gold import Star
 from ..plans.silver import Silver
-from ..session import parse_as_of
+from ..session import job_dir, parse_as_of
 from ..sources.tables import Bronze
+from ..sources.warehouse import Warehouse
 
 _LOCK = threading.Lock()
 _STARS: dict[tuple, Star] = {}
 
 
+def warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that jobs over input folder ``root`` publish into.
+
+    It lives under the shared folder at ``starloom/warehouse/<tag>``, the tag derived from the
+    input folder, so repeated runs replace that warehouse's tables instead of piling up copies.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse(spark, job_dir(spark, "warehouse", tag))
+
+
 def bronze(spark: SparkSession, root: str) -> Bronze:
     return Bronze.read(spark, root)
 

@@ -7,14 +7,12 @@ tables instead of accumulating copies.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import loads as LD
 from ..plans import quality as Q
-from ..session import job_dir, new_run_id, parse_as_of
+from ..session import new_run_id, parse_as_of
 from ..sources import landing as L
 from ..sources.tables import Bronze, read_table
 from ..sources.warehouse import Warehouse
@@ -22,8 +20,7 @@ from . import context
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(spark, job_dir(spark, "warehouse", tag))
+    return context.warehouse(spark, root)
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:

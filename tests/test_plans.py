@@ -34,10 +34,17 @@ def test_no_python_evaluation(plans):
     assert not offenders
 
 
-@pytest.mark.parametrize("name", ["silver_sales", "silver_demographics", "silver_locations",
-                                  "silver_categories"])
-def test_row_wise_silver_jobs_do_not_shuffle(plans, name):
-    assert "Exchange" not in plans[name]
+@pytest.mark.parametrize("table", ["crm_sales_details", "erp_cust_az12", "erp_loc_a101",
+                                   "erp_px_cat_g1v2"])
+def test_row_wise_silver_jobs_do_not_shuffle(spark, table):
+    silver = context.silver(spark, str(data_root() / "sf0.001"))
+    assert "Exchange" not in plan_of(silver.table(table))
+
+
+def test_newest_customer_records_limit_before_the_shuffle(spark):
+    silver = context.silver(spark, str(data_root() / "sf0.001"))
+    plan = plan_of(silver.crm_cust_info)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 @pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_sales", "sales_flat"])
@@ -48,7 +55,3 @@ def test_no_single_partition_exchange_over_table_rows(plans, name):
             below = " ".join(lines[i + 1:i + 3])
             assert "HashAggregate(keys=[_part" in below, line
 
-
-def test_newest_customer_records_limit_before_the_shuffle(plans):
-    plan = plans["silver_customers"]
-    assert "WindowGroupLimit" in plan and "Partial" in plan
