@@ -53,6 +53,19 @@ def load_bronze_file(wh: Warehouse, lines: DataFrame, table: str, run_id: str,
     return loaded, rejected
 
 
+def bronze_schemas() -> dict[str, T.StructType]:
+    """Schemas of the bronze tables as loaded: delivery id, line number, then the file's fields."""
+    return {table: L.FILES[table].schema() for table in BRONZE_TABLES}
+
+
+def silver_schemas(spark, as_of: dt.datetime) -> dict[str, T.StructType]:
+    """Schemas of the silver tables, from the cleaning plans over empty bronze tables."""
+    from ..sources.tables import BRONZE_SCHEMAS
+
+    empty = Bronze(**{t: spark.createDataFrame([], BRONZE_SCHEMAS[t]) for t in BRONZE_TABLES})
+    return {name: df.schema for name, df in _silver_frames(empty, as_of).items()}
+
+
 def load_bronze(wh: Warehouse, landing: DataFrame, run_id: str,
                 as_of: dt.datetime | None = None) -> DataFrame:
     """Load all six delivered files; one row per file present with line, load and reject counts.
@@ -61,6 +74,7 @@ def load_bronze(wh: Warehouse, landing: DataFrame, run_id: str,
     from its own partition, and the rejects of all six files are written in one job.
     """
     wh.create_layers()
+    wh.define_tables("bronze", bronze_schemas())
     lines = stage_lines(wh, landing, run_id)
     loaded = {}
     for table in BRONZE_TABLES:
@@ -91,6 +105,7 @@ def _silver_frames(bronze: Bronze, as_of: dt.datetime) -> dict[str, DataFrame]:
 def load_silver(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id: str) -> dict[str, str]:
     """Clean and publish the six silver tables; returns the path written for each table."""
     wh.create_layers()
+    wh.define_tables("silver", silver_schemas(wh.spark, as_of))
     paths = {}
     for name, df in _silver_frames(bronze, as_of).items():
         if name == "crm_sales_details":

@@ -71,6 +71,28 @@ class Warehouse:
                 self.spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
+    def define_tables(self, layer: str, schemas: dict[str, T.StructType], run_id: str = "initial") -> list[str]:
+        """Create each table of ``layer`` that has never been published, empty, with its schema.
+
+        Existing tables are left alone, so this is safe to call at the start of every load.
+        Returns the names created.
+        """
+        present = {r.table_name for r in self.published().where(F.col("layer") == layer)
+                   .select("table_name").collect()} if self._has_log() else set()
+        created = []
+        for table, schema in schemas.items():
+            if table not in present:
+                self.run_step(run_id, layer, table, None, self.spark.createDataFrame([], schema))
+                created.append(table)
+        return created
+
+    def _has_log(self) -> bool:
+        try:
+            self.audit().limit(1).collect()
+            return True
+        except Exception:
+            return False
+
     # publishing -----------------------------------------------------------------------------
     def version_path(self, layer: str, table: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{table}/run={run_id}"
