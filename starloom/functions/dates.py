@@ -53,14 +53,24 @@ def int_date_fault(c: Column) -> Column:
     )
 
 
-def parse_int_date(c: Column) -> Column:
+def parse_int_date(c: Column, on_invalid: str = "null") -> Column:
     """Integer ``yyyyMMdd`` to date; NULL for NULL, 0, text not eight characters, or no real date.
 
+    ``on_invalid="error"`` instead fails the query on an eight-character value that names no
+    real day (such as 20230230), for loads that must stop rather than lose a date.
+
     Works on the digits arithmetically instead of formatting and parsing text, which keeps the
     three sales dates cheap; the date is only built once its parts are known to be valid.
     """
     year, month, day = _parts(c)
-    return F.when(_eight_digits(c) & _real_date(c), F.make_date(year, month, day))
+    parsed = F.when(_eight_digits(c) & _real_date(c), F.make_date(year, month, day))
+    if on_invalid == "null":
+        return parsed
+    if on_invalid != "error":
+        raise ValueError(f"on_invalid must be 'null' or 'error', not {on_invalid!r}")
+    bad = F.length(int_date_text(c)) == 8
+    message = F.concat(F.lit("not a yyyyMMdd date: "), int_date_text(c))
+    return F.when(parsed.isNull() & bad, F.raise_error(message).cast("date")).otherwise(parsed)
 
 
 def month_start(c: Column) -> Column:

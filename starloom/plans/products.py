@@ -63,21 +63,52 @@ def product_cost_history(products: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_same_order(sales: DataFrame) -> DataFrame:
+# Orders with more distinct products than this have their pairs generated by several tasks.
+LARGE_ORDER_PRODUCTS = 256
+# How many tasks share the pairs of one large order.
+LARGE_ORDER_SPLITS = 32
+
+
+def product_pairs_same_order(
+    sales: DataFrame,
+    large_order: int = LARGE_ORDER_PRODUCTS,
+    splits: int = LARGE_ORDER_SPLITS,
+) -> DataFrame:
     """Orders containing each pair of distinct products (products compared after fold).
 
-    The result is itself the set of co-occurring pairs, so its size is the number of such pairs.
-    The pairs are formed by an equi-join of distinct (order, product) rows on the order number;
-    adaptive execution splits an order that is far larger than the rest.
+    Pairs are formed by joining each order's distinct products with themselves; every pair of
+    an order is part of the answer, so the work is bounded by the pairs themselves.  An order
+    with more than ``large_order`` products would put all of its pairs in one task, so its rows
+    are spread over ``splits`` salted join keys (one side split by product hash, the other
+    replicated per salt); the counts are exact either way.  Per-pair counts are aggregated
+    partially before their shuffle.
     """
     items = (
         sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
         .select("sls_ord_num", fold(F.col("sls_prd_key")).alias("p"))
         .distinct()
     )
-    a = items.select(F.col("sls_ord_num").alias("o"), F.col("p").alias("product_a"))
-    b = items.select(F.col("sls_ord_num").alias("o2"), F.col("p").alias("product_b"))
-    pairs = a.join(b, (F.col("o") == F.col("o2")) & (F.col("product_a") < F.col("product_b")))
+    sizes = items.groupBy("sls_ord_num").agg(F.count(F.lit(1)).alias("_d"))
+    tagged = items.join(sizes, "sls_ord_num")
+    big = F.col("_d") > large_order
+    left = tagged.select(
+        F.col("sls_ord_num").alias("o"),
+        F.col("p").alias("product_a"),
+        F.when(big, F.pmod(F.xxhash64("p"), F.lit(splits))).otherwise(F.lit(0)).alias("_salt"),
+    )
+    right = tagged.select(
+        F.col("sls_ord_num").alias("o2"),
+        F.col("p").alias("product_b"),
+        F.explode(
+            F.when(big, F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_salt2"),
+    )
+    pairs = left.join(
+        right,
+        (F.col("o") == F.col("o2"))
+        & (F.col("_salt") == F.col("_salt2"))
+        & (F.col("product_a") < F.col("product_b")),
+    )
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 

@@ -92,16 +92,20 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
-    """Parse the three integer dates, repair amounts and derive missing prices; no shuffle."""
+def silver_sales(bronze: DataFrame, on_invalid: str = "null") -> DataFrame:
+    """Parse the three integer dates, repair amounts and derive missing prices; no shuffle.
+
+    Eight-character dates that name no real day become NULL, or fail the job with
+    ``on_invalid="error"``.
+    """
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return bronze.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
-        parse_int_date(F.col("sls_order_dt")).alias("sls_order_dt"),
-        parse_int_date(F.col("sls_ship_dt")).alias("sls_ship_dt"),
-        parse_int_date(F.col("sls_due_dt")).alias("sls_due_dt"),
+        parse_int_date(F.col("sls_order_dt"), on_invalid).alias("sls_order_dt"),
+        parse_int_date(F.col("sls_ship_dt"), on_invalid).alias("sls_ship_dt"),
+        parse_int_date(F.col("sls_due_dt"), on_invalid).alias("sls_due_dt"),
         C.repair_sales(sales, qty, price).cast("int").alias("sls_sales"),
         "sls_quantity",
         C.derive_price(sales, qty, price).cast("int").alias("sls_price"),

@@ -83,3 +83,36 @@ def test_top_k_keeps_boundary_ties(spark):
     df = spark.createDataFrame([("x", 10), ("y", 9), ("z", 9), ("w", 8)], "id string, r int")
     got = sorted((r.id, r.rank) for r in top_k_with_ties(df, F.col("r"), 2).collect())
     assert got == [("x", 1), ("y", 2), ("z", 2)]
+
+
+def test_product_pairs_split_large_orders_exactly(spark):
+    from itertools import combinations
+
+    from starloom.plans.products import product_pairs_same_order
+
+    rng = random.Random(11)
+    rows = [("BIG", f"p{i} ") for i in range(60)]  # one large order, padded keys
+    rows += [(f"O{o}", f"P{rng.randint(0, 70)}") for o in range(300) for _ in range(rng.randint(1, 4))]
+    rows += [("O1", None), (None, "p1")]
+    df = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    got = {(r.product_a, r.product_b): r.orders
+           for r in product_pairs_same_order(df, large_order=10, splits=4).collect()}
+    want = Counter()
+    orders = {}
+    for o, p in rows:
+        if o is not None and p is not None:
+            orders.setdefault(o, set()).add(p.rstrip(" ").upper())
+    for products in orders.values():
+        for a, b in combinations(sorted(products), 2):
+            want[(a, b)] += 1
+    assert got == dict(want)
+
+
+def test_invalid_dates_can_fail_the_load(spark):
+    from starloom.functions.dates import parse_int_date
+
+    ok = spark.createDataFrame([(20240229,), (0,), (2023011,), (None,)], "d int")
+    assert ok.select(parse_int_date(F.col("d"), "error")).count() == 4
+    bad = spark.createDataFrame([(20230230,)], "d int")
+    with pytest.raises(Exception, match="not a yyyyMMdd date"):
+        bad.select(parse_int_date(F.col("d"), "error")).collect()
