@@ -11,32 +11,24 @@ def int_date_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def _parts(c: Column) -> tuple[Column, Column, Column]:
-    year = F.floor(c / 10000).cast("int")
-    month = (F.floor(c / 100) % 100).cast("int")
-    day = (c % 100).cast("int")
-    return year, month, day
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    """Number of days of a (year, month), Gregorian leap years included."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def _eight_digits(c: Column) -> Column:
     # A non-zero integer whose decimal text (sign included) has eight characters and which is a
     # date candidate: negative eight-character values can never be dates.
     return c.between(10_000_000, 99_999_999)
 
 
-def _real_date(c: Column) -> Column:
-    year, month, day = _parts(c)
-    return month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+def _as_date(c: Column) -> Column:
+    """The ``yyyyMMdd`` date of an eight-digit integer, NULL when it names no real day.
+
+    The parts come from integer division and the date from ``try_make_timestamp_ntz``, which
+    returns NULL instead of failing; this keeps the generated code small, which matters because
+    three of these sit in the same fused stage as the fact's joins.
+    """
+    year = F.call_function("div", c, F.lit(10_000))
+    month = F.call_function("div", c, F.lit(100)) % 100
+    day = c % 100
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
 def int_date_fault(c: Column) -> Column:
@@ -49,7 +41,7 @@ def int_date_fault(c: Column) -> Column:
         F.when(c.isNull(), F.lit("null"))
         .when(c == 0, F.lit("zero"))
         .when(F.length(int_date_text(c)) != 8, F.lit("length"))
-        .when(~(_eight_digits(c) & _real_date(c)), F.lit("not_a_date"))
+        .when(~_eight_digits(c) | _as_date(c).isNull(), F.lit("not_a_date"))
     )
 
 
@@ -59,11 +51,9 @@ def parse_int_date(c: Column, on_invalid: str = "null") -> Column:
     ``on_invalid="error"`` instead fails the query on an eight-character value that names no
     real day (such as 20230230), for loads that must stop rather than lose a date.
 
-    Works on the digits arithmetically instead of formatting and parsing text, which keeps the
-    three sales dates cheap; the date is only built once its parts are known to be valid.
+    Works on the digits arithmetically instead of formatting and parsing text.
     """
-    year, month, day = _parts(c)
-    parsed = F.when(_eight_digits(c) & _real_date(c), F.make_date(year, month, day))
+    parsed = F.when(_eight_digits(c), _as_date(c))
     if on_invalid == "null":
         return parsed
     if on_invalid != "error":

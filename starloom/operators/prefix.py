@@ -42,24 +42,24 @@ def prefix_scan(
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = materialize(
-        df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()),
+        df.repartitionByRange(partitions, *order).withColumn("_scan_part", F.spark_partition_id()),
         "prefix",
     )
     agg = F.sum if how == "sum" else F.max
     upto = Window.currentRow if inclusive else -1
     within = agg(value).over(
-        Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+        Window.partitionBy("_scan_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     )
-    totals = staged.groupBy("_part").agg(agg(value).alias("_total"))
+    totals = staged.groupBy("_scan_part").agg(agg(value).alias("_scan_total"))
     offsets = totals.select(
-        "_part",
-        agg("_total")
-        .over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"),
+        "_scan_part",
+        agg("_scan_total")
+        .over(Window.orderBy("_scan_part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_scan_before"),
     )
-    scanned = staged.withColumn("_within", within).join(F.broadcast(offsets), "_part", "left")
+    scanned = staged.withColumn("_scan_within", within).join(F.broadcast(offsets), "_scan_part", "left")
     if how == "sum":
-        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
+        combined = F.coalesce(F.col("_scan_before"), F.lit(0)) + F.coalesce(F.col("_scan_within"), F.lit(0))
     else:
-        combined = F.greatest(F.col("_before"), F.col("_within"))
-    return scanned.withColumn(out, combined).drop("_part", "_within", "_before")
+        combined = F.greatest(F.col("_scan_before"), F.col("_scan_within"))
+    return scanned.withColumn(out, combined).drop("_scan_part", "_scan_within", "_scan_before")

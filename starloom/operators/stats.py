@@ -2,35 +2,46 @@
 
 Rows are first reduced to one count per distinct value in each group, which Spark aggregates
 partially before the shuffle, so a hot group costs no more than its number of distinct values.
-A running count over those values then locates the middle positions.
+The position of every (group, value) within its group then comes from a running count over the
+global (group, value) order (:func:`prefix_scan`), minus the rows of all earlier groups, so no
+group, however many distinct values it has, is sorted by a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .prefix import materialize, prefix_scan
+
 
 def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:
     """One row per group: the middle of the sorted non-NULL ``value``s (mean of the two middles)."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
-        F.count(F.lit(1)).alias("_cnt")
+    # Written once, so the scans and totals below read this small table instead of recomputing
+    # the input's plan.
+    counts = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt")),
+        "median-counts",
     )
-    w = Window.partitionBy(*groups).orderBy(value)
-    total = Window.partitionBy(*groups)
-    ranked = counts.select(
-        *groups,
-        value,
-        (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_upto"),
-        F.col("_cnt"),
-        F.sum("_cnt").over(total).alias("_n"),
+    group_order = [F.col(g).asc_nulls_first() for g in groups]
+    before = prefix_scan(counts, [*group_order, F.col(value).asc()], "_cnt", "_before")
+    totals = counts.groupBy(*groups).agg(F.sum("_cnt").alias("_n"))
+    starts = prefix_scan(totals, group_order, "_n", "_start") if groups else totals.withColumn(
+        "_start", F.lit(0).cast("long")
     )
+    renamed = starts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_n", "_start")
+    same = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups]
+    cond = reduce(lambda a, b: a & b, same) if same else F.lit(True)
+    placed = before.join(renamed, cond)
+    upto = F.col("_before") - F.col("_start") + F.col("_cnt")
+    start = upto - F.col("_cnt") + 1
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
-    start = F.col("_upto") - F.col("_cnt") + 1
-    covers_lo = (start <= lo) & (lo <= F.col("_upto"))
-    covers_hi = (start <= hi) & (hi <= F.col("_upto"))
+    covers_lo = (start <= lo) & (lo <= upto)
+    covers_hi = (start <= hi) & (hi <= upto)
     v = F.col(value).cast("double")
-    return ranked.groupBy(*groups).agg(
+    return placed.groupBy(*groups).agg(
         ((F.max(F.when(covers_lo, v)) + F.max(F.when(covers_hi, v))) / 2).alias(out)
     )
