@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, whole_years_between
 from ..operators.ranking import top_k_with_ties
-from ..operators.stats import exact_median
+from ..operators.stats import summarize
 from .gold import GOLD_CTES
 from .silver import SILVER_CTES
 
@@ -148,20 +148,17 @@ def sales_yoy_by_category(flat: DataFrame) -> DataFrame:
 
 
 def shipping_lead_time(flat: DataFrame) -> DataFrame:
+    """Days from order to shipment per production line: count, mean, extremes and exact median."""
     shipped = flat.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).select(
         "production_line", F.datediff("shipping_date", "order_date").alias("d")
     )
-    stats = shipped.groupBy("production_line").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.avg("d").cast("double").alias("avg_days"),
-        F.min("d").alias("min_days"),
-        F.max("d").alias("max_days"),
-    )
-    med = exact_median(shipped, ["production_line"], "d", "median_days").withColumnRenamed(
-        "production_line", "_pl"
-    )
-    return stats.join(med, stats["production_line"].eqNullSafe(med["_pl"]), "left").select(
-        "production_line", "lines", "avg_days", "min_days", "max_days", "median_days"
+    return summarize(shipped, ["production_line"], "d").select(
+        "production_line",
+        F.col("n").alias("lines"),
+        F.col("mean").alias("avg_days"),
+        F.col("min").alias("min_days"),
+        F.col("max").alias("max_days"),
+        F.col("median").alias("median_days"),
     )
 
 

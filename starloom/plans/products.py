@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold
-from ..operators.stats import exact_median
+from ..operators.stats import median_of_counts, value_counts
 from .gold import GOLD_CTES
 from .silver import SILVER_CTES
 
@@ -113,18 +113,23 @@ def product_pairs_same_order(
 
 
 def price_outliers_by_product(sales: DataFrame) -> DataFrame:
+    """Per product: lines, exact median price and lines priced over twice or under half of it.
+
+    Prices are reduced to (product, price, lines) once; the median and the outlier count both
+    read that table.
+    """
     priced = sales.where(F.col("sls_prd_key").isNotNull() & F.col("sls_price").isNotNull()).select(
         fold(F.col("sls_prd_key")).alias("product"), "sls_price"
     )
-    per_price = priced.groupBy("product", "sls_price").agg(F.count(F.lit(1)).alias("_n"))
-    med = exact_median(priced, ["product"], "sls_price", "median_price")
+    counts = value_counts(priced, ["product"], "sls_price")
+    med = median_of_counts(counts, ["product"], "sls_price", "median_price")
     far = (F.col("sls_price") > 2 * F.col("median_price")) | (F.col("sls_price") < 0.5 * F.col("median_price"))
     return (
-        per_price.join(med, "product")
+        counts.join(med, "product")
         .groupBy("product", "median_price")
         .agg(
-            F.sum("_n").cast("long").alias("lines"),
-            F.coalesce(F.sum(F.when(far, F.col("_n"))), F.lit(0)).cast("long").alias("outliers"),
+            F.sum("_cnt").cast("long").alias("lines"),
+            F.coalesce(F.sum(F.when(far, F.col("_cnt"))), F.lit(0)).cast("long").alias("outliers"),
         )
         .select("product", "lines", "median_price", "outliers")
     )
