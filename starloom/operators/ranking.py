@@ -20,27 +20,3 @@ def top_k_with_ties(
     """
     window = Window.partitionBy(*(partition or [])).orderBy(by.desc())
     return df.withColumn(rank_col, F.rank().over(window)).where(F.col(rank_col) <= k)
-
-
-def scores_by_value(
-    df: DataFrame, value: str, buckets: int, ascending: bool, out: str
-) -> DataFrame:
-    """Attach ``out`` = 1 + floor(buckets * b / n) with b the rows strictly below (or above) ``value``.
-
-    Rows are first reduced to (value, count) pairs, so the global running count runs over the
-    distinct values only; the small score table is then joined back on the value.
-    """
-    n = F.sum("_cnt").over(Window.partitionBy())
-    order = F.col(value).asc() if ascending else F.col(value).desc()
-    below = F.sum("_cnt").over(
-        Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    table = (
-        df.groupBy(value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .select(
-            value,
-            (F.lit(1) + F.floor(F.lit(buckets) * F.coalesce(below, F.lit(0)) / n)).cast("int").alias(out),
-        )
-    )
-    return df.join(table, value, "left")

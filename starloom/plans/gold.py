@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.cleansing import prefer_source
 from ..functions.dates import month_start
 from ..functions.text import fold
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_small, lookup
 from ..operators.keys import dense_key
 from .silver import SILVER_CTES, Silver
 
@@ -36,12 +36,10 @@ FACT_COLUMNS = [
 
 def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Attach ERP birth date, gender fallback and country to each cleaned CRM customer row."""
-    c = customers.alias("c")
     d = demographics.select(F.col("cid").alias("d_cid"), "bdate", F.col("gen").alias("d_gen"))
     loc = locations.select(F.col("cid").alias("l_cid"), "cntry")
-    joined = c.join(d, fold(F.col("c.cst_key")) == fold(F.col("d_cid")), "left").join(
-        loc, fold(F.col("c.cst_key")) == fold(F.col("l_cid")), "left"
-    )
+    with_demo = lookup(customers, d, F.col("cst_key"), F.col("d_cid"))
+    joined = lookup(with_demo, loc, F.col("cst_key"), F.col("l_cid"))
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -68,7 +66,7 @@ def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     k = broadcast_if_small(
         categories.select(F.col("id").alias("k_id"), "cat", "subcat", "maintenance")
     )
-    joined = current.join(k, fold(F.col("cat_id")) == fold(F.col("k_id")), "left")
+    joined = lookup(current, k, F.col("cat_id"), F.col("k_id"))
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

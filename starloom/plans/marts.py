@@ -204,15 +204,6 @@ def sales_rollup_country_year(flat: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "country", "year", "lines", "sales_amount")
 
 
-def sales_summary_by(flat: DataFrame, by: list[str]) -> DataFrame:
-    """The aggregated gold table at any grain over the flat table's columns."""
-    return flat.groupBy(*by).agg(
-        _sum_long("sales_amount").alias("sales_amount"),
-        _sum_long("quantity").alias("quantity"),
-        F.count_distinct("order_number").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-
 
 def order_size_distribution(sales: DataFrame) -> DataFrame:
     sizes = (

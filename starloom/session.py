@@ -53,10 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable, shared folder to write to."""
-    shared_dir(spark)
-
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder for one job's durable output."""

@@ -195,10 +195,6 @@ def rejects_of(lines: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def reject_lines(landing: DataFrame) -> DataFrame:
-    """Every data line of the six known files that fails its file's rules, with the reason."""
-    return rejects_of(data_lines(landing.where(F.col("file_name").isin(*FILES_BY_NAME))))
-
 
 def header_ok(line: Column, file_name: Column) -> Column:
     """True when a header line equals its file's header, ignoring a leading BOM and trailing CR."""
