@@ -92,11 +92,12 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def silver_sales(bronze: DataFrame, on_invalid: str = "null") -> DataFrame:
+def silver_sales(bronze: DataFrame, on_invalid: str = "null", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the three integer dates, repair amounts and derive missing prices; no shuffle.
 
     Eight-character dates that name no real day become NULL, or fail the job with
-    ``on_invalid="error"``.
+    ``on_invalid="error"``.  Columns named in ``keep`` (such as a line's key) pass through after
+    the nine sales columns.
     """
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return bronze.select(
@@ -109,6 +110,7 @@ def silver_sales(bronze: DataFrame, on_invalid: str = "null") -> DataFrame:
         C.repair_sales(sales, qty, price).cast("int").alias("sls_sales"),
         "sls_quantity",
         C.derive_price(sales, qty, price).cast("int").alias("sls_price"),
+        *keep,
     )
 
 

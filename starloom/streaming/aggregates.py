@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.silver import SILVER_SALES_SQL, silver_sales
 from ..sources import landing as L
 from .ingest import SALES, _trigger, parsed_sales
-from .sources import distinct_lines
+from .sources import distinct_lines, sales_lines
 
 DAILY_COLUMNS = ["order_date", "lines", "orders", "quantity", "sales_amount"]
 
@@ -134,15 +134,22 @@ def weekly_sales_watermarked(stream: DataFrame, delay: str = "28 days") -> DataF
     The event time is the order date.  A week's row is emitted once the watermark (the greatest
     order date seen minus ``delay``) passes the week's end, and never changes afterwards; lines
     whose order date is already behind the watermark when they arrive are dropped, as are lines
-    without a usable order date.  Copies of a line are dropped within the watermark.
+    without a usable order date.  Copies of a line are dropped within the same watermark, so
+    all state, de-duplication included, is bounded by ``delay``.
     """
-    rows = cleaned_sales(stream).where(F.col("order_date").isNotNull())
-    timed = rows.withColumn("_event", F.col("order_date").cast("timestamp"))
+    valid = L.parse_lines(sales_lines(stream), SALES).where(F.col("_reason").isNull())
+    cleaned = silver_sales(valid, keep=("delivery_id", "line_number")).where(
+        F.col("sls_order_dt").isNotNull()
+    )
+    rows = (
+        cleaned.withColumn("_event", F.col("sls_order_dt").cast("timestamp"))
+        .withWatermark("_event", delay)
+        .dropDuplicatesWithinWatermark(["delivery_id", "line_number"])
+    )
     # 1970-01-01 was a Thursday, so weeks aligned to Monday start four days later.
     week = F.window("_event", "7 days", startTime="4 days")
     return (
-        timed.withWatermark("_event", delay)
-        .groupBy(week.alias("_week"))
+        rows.groupBy(week.alias("_week"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("sls_quantity").cast("long").alias("quantity"),
