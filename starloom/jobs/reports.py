@@ -220,12 +220,6 @@ def late_entered_orders(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_entered_orders(context.silver(spark, root).crm_sales_details)
 
 
-def gold_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    return Q.gold_integrity_checks(
-        star.dim_customers, star.dim_products, star.fact_sales, star.silver.crm_sales_details
-    )
-
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return H.customer_history(context.bronze(spark, root).crm_cust_info)
