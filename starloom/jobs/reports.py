@@ -220,7 +220,6 @@ def late_entered_orders(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_entered_orders(context.silver(spark, root).crm_sales_details)
 
 
-
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return H.customer_history(context.bronze(spark, root).crm_cust_info)
 
@@ -245,3 +244,10 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import read_table
 
     return DL.duplicate_deliveries(read_table(spark, root, "landing_lines"))
+
+
+def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.landing import data_lines
+    from ..sources.tables import read_table
+
+    return DL.rejects_by_reason(data_lines(read_table(spark, root, "landing_lines")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.landing import data_lines
+from ..sources.landing import FILES, data_lines, parsed_lines_sql, rejects_of
 
 
 def delivery_contents(landing: DataFrame) -> DataFrame:
@@ -59,6 +59,24 @@ def duplicate_deliveries(landing: DataFrame) -> DataFrame:
     return confirmed.select("delivery_id", "file_name", "original_id", "data_lines")
 
 
+def rejects_by_reason(lines: DataFrame) -> DataFrame:
+    """Per delivered file and reason: rejected data lines, deliveries affected and the share of
+    the file's data lines rejected.
+
+    ``lines`` are distinct data lines (see :func:`data_lines`); one pass classifies every line,
+    and the per-file totals are a partial aggregation.
+    """
+    rejects = rejects_of(lines).groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("delivery_id").alias("deliveries"),
+    )
+    totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_all"))
+    return rejects.join(totals, "file_name").select(
+        "file_name", "reason", "lines", "deliveries",
+        (F.col("lines") / F.col("_all")).alias("share"),
+    )
+
+
 DUPLICATE_DELIVERIES_SQL = """
 WITH c AS (
     SELECT DISTINCT delivery_id, line_number, line FROM landing_lines WHERE line_number > 1
@@ -77,3 +95,16 @@ pairs AS (
 SELECT delivery_id, file_name, min(other) AS original_id, n AS data_lines
 FROM pairs GROUP BY delivery_id, file_name, n
 """
+
+REJECTS_BY_REASON_SQL = """
+WITH p AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT delivery_id, file_name, reason FROM ({parsed_lines_sql(spec)}) AS x"
+    for spec in FILES.values()
+) + """
+)
+SELECT r.file_name, r.reason, r.lines, r.deliveries, CAST(r.lines AS DOUBLE) / t.n AS share
+FROM (SELECT file_name, reason, count(*) AS lines, count(DISTINCT delivery_id) AS deliveries
+      FROM p WHERE reason IS NOT NULL GROUP BY 1, 2) AS r
+JOIN (SELECT file_name, count(*) AS n FROM p GROUP BY 1) AS t ON t.file_name = r.file_name
+"""
