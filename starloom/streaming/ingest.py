@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources import landing as L
+from ..operators.prefix import materialize
 from ..plans.silver import SILVER_CUSTOMERS_SQL
 from .sources import sales_data_lines
 
@@ -69,11 +70,13 @@ def read_rejects(spark, rejects_path: str) -> DataFrame:
 def orphan_customer_alerts(stream: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Valid streamed sales lines whose customer id is NULL or names no cleaned customer.
 
-    ``customer_ids`` is a static DataFrame with a ``cst_id`` column; each micro-batch is
-    anti-joined against it, and Spark broadcasts it only when its statistics show it is small.
+    ``customer_ids`` is a static DataFrame with a ``cst_id`` column.  Its distinct ids are
+    written once to the shared folder when the query is defined, so micro-batches anti-join a
+    saved table instead of re-running the plan that produced the ids; Spark broadcasts it only
+    when its statistics show it is small.
     """
     valid = parsed_sales(stream).where(F.col("_reason").isNull())
-    known = customer_ids.select(F.col("cst_id").alias("_cid")).distinct()
+    known = materialize(customer_ids.select(F.col("cst_id").alias("_cid")).distinct(), "known-customers")
     return valid.join(known, F.col("sls_cust_id") == F.col("_cid"), "left_anti").select(
         "delivery_id", "line_number", "sls_ord_num", "sls_cust_id", "arrived_at"
     )
