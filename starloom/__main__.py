@@ -7,6 +7,7 @@ import sys
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="starloom")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the runnable jobs")
@@ -20,7 +21,10 @@ def main(argv: list[str] | None = None) -> int:
     from .jobs.catalog import JOBS
 
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(map(len, JOBS))
+        for name in sorted(JOBS):
+            summary = (JOBS[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:<{width}}  {summary}")
         return 0
     if args.name not in JOBS:
         parser.error(f"unknown job {args.name!r}; see 'list'")

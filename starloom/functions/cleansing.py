@@ -40,14 +40,21 @@ def trim_name(c: Column) -> Column:
 
 
 def decode_marital_status(c: Column) -> Column:
+    """CRM marital status: 'M' -> 'Married', 'S' -> 'Single' (trimmed, any case); anything else, NULL
+    included, -> 'N/A'.
+    """
     return decode(c, MARITAL_STATUS, default="N/A")
 
 
 def decode_crm_gender(c: Column) -> Column:
+    """CRM gender: 'M' -> 'Male', 'F' -> 'Female' (trimmed, any case); anything else, even 'Male', ->
+    'N/A'.
+    """
     return decode(c, CRM_GENDER, default="N/A")
 
 
 def decode_product_line(c: Column) -> Column:
+    """Product line code to its name ('M', 'R', 'S', 'T'); anything else -> 'n/a'."""
     return decode(c, PRODUCT_LINE, default="n/a")
 
 
@@ -72,14 +79,19 @@ def product_number(prd_key: Column) -> Column:
 
 
 def default_cost(c: Column) -> Column:
+    """Missing cost becomes 0; negative costs pass unchanged."""
     return F.coalesce(c, F.lit(0))
 
 
 def strip_key_prefix(c: Column, prefix: str = "NAS", unmatched: str = "null") -> Column:
+    """ERP customer id without its 'NAS' prefix (any case); ids without it become NULL unless
+    ``unmatched='keep'``.
+    """
     return strip_prefix(c, prefix, unmatched)
 
 
 def strip_key_separators(c: Column) -> Column:
+    """Customer number with every hyphen removed (case and spaces kept)."""
     return F.replace(c, F.lit("-"), F.lit(""))
 
 

@@ -33,10 +33,12 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 
 def bronze(spark: SparkSession, root: str) -> Bronze:
+    """The six bronze extracts under ``root``."""
     return Bronze.read(spark, root)
 
 
 def silver(spark: SparkSession, root: str, as_of: str | dt.datetime | None = None) -> Silver:
+    """The six silver tables cleaned from ``root`` with one as-of time."""
     return Silver.build(bronze(spark, root), parse_as_of(as_of))
 
 

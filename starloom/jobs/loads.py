@@ -20,6 +20,7 @@ from . import context
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that jobs over input folder ``root`` publish into."""
     return context.warehouse(spark, root)
 
 
@@ -38,30 +39,37 @@ def _load_one(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def load_bronze_customers_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the delivered CRM customer files into the bronze customer table (rejects set aside)."""
     return _load_one(spark, root, "crm_cust_info")
 
 
 def load_bronze_products_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the delivered CRM product files into the bronze product table (rejects set aside)."""
     return _load_one(spark, root, "crm_prod_info")
 
 
 def load_bronze_sales_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the delivered sales files into the bronze sales table (rejects set aside)."""
     return _load_one(spark, root, "crm_sales_details")
 
 
 def load_bronze_demographics_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the delivered ERP demographics files into their bronze table (rejects set aside)."""
     return _load_one(spark, root, "erp_cust_az12")
 
 
 def load_bronze_locations_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the delivered ERP location files into their bronze table (rejects set aside)."""
     return _load_one(spark, root, "erp_loc_a101")
 
 
 def load_bronze_categories_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the delivered ERP category files into their bronze table (rejects set aside)."""
     return _load_one(spark, root, "erp_px_cat_g1v2")
 
 
 def bronze_reject_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine every delivered data line that breaks its file's rules, with the reason."""
     wh = warehouse_for(spark, root)
     wh.create_layers()
     run_id = new_run_id()
@@ -71,10 +79,13 @@ def bronze_reject_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Load all six delivered files into bronze; per file, data lines, rows loaded and rows rejected.
+    """
     return LD.load_bronze(warehouse_for(spark, root), _landing(spark, root), new_run_id())
 
 
 def load_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and save all six silver tables in one run; rows written per table."""
     wh = warehouse_for(spark, root)
     run_id = new_run_id()
     LD.load_silver(wh, Bronze.read(spark, root), parse_as_of(None), run_id)
@@ -82,6 +93,7 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Run the bronze and silver loads once and return that run's audit rows."""
     wh = warehouse_for(spark, root)
     run_id = new_run_id()
     as_of = parse_as_of(None)
@@ -93,11 +105,14 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh silver and the saved gold star from the bronze extracts; rows per published table."""
     wh = warehouse_for(spark, root)
     return LD.refresh_warehouse(wh, Bronze.read(spark, root), parse_as_of(None), new_run_id())
 
 
 def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append sales deliveries not loaded before, each exactly once, and return the bronze sales table.
+    """
     wh = warehouse_for(spark, root)
     LD.incremental_sales_load(wh, _landing(spark, root), new_run_id())
     return LD.read_incremental(wh)

@@ -126,6 +126,7 @@ def _observe_invalid_dates(bronze_sales: DataFrame, silver_sales: DataFrame, run
 
 
 def silver_counts(wh: Warehouse, run_id: str) -> DataFrame:
+    """Rows written per silver table in one run, from the load log."""
     audit = wh.audit().where((F.col("run_id") == run_id) & (F.col("layer") == "silver"))
     return audit.select("table_name", "rows_written")
 
@@ -207,6 +208,7 @@ def _loaded_deliveries(spark, table_path: str, marker_path: str) -> DataFrame |
 
 
 def read_incremental(wh: Warehouse) -> DataFrame:
+    """The bronze sales rows appended by :func:`incremental_sales_load`, in table column order."""
     spec = L.FILES["crm_sales_details"]
     df = wh.spark.read.parquet(f"{wh.root}/bronze/{INCREMENTAL_TABLE}")
     return df.select(F.col("delivery_id").cast(T.LongType()), "line_number", *spec.columns)

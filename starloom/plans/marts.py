@@ -27,6 +27,10 @@ def _sum_long(c: str) -> F.Column:
 
 
 def sales_by_month(fact: DataFrame) -> DataFrame:
+    """Fact rows per order month (NULL dates form one NULL month): lines, distinct orders and customer
+    keys, and summed amount and quantity (NULL when no value). Fan-out rows count as the fact holds
+    them.
+    """
     return (
         fact.groupBy(month_start(F.col("order_date")).alias("order_month"))
         .agg(
@@ -52,6 +56,9 @@ def sales_by_country(flat: DataFrame) -> DataFrame:
 
 
 def sales_by_category(flat: DataFrame) -> DataFrame:
+    """Flat rows per exact (category, subcategory), NULL a value of its own: lines, distinct orders and
+    product numbers, summed amount and quantity.
+    """
     return flat.groupBy("category", "subcategory").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_number").alias("orders"),
@@ -62,6 +69,9 @@ def sales_by_category(flat: DataFrame) -> DataFrame:
 
 
 def sales_by_product_line(flat: DataFrame) -> DataFrame:
+    """Flat rows per production line (NULL for unmatched products): lines, summed amount and quantity,
+    and the mean of non-NULL prices.
+    """
     return flat.groupBy("production_line").agg(
         F.count(F.lit(1)).alias("lines"),
         _sum_long("sales_amount").alias("sales_amount"),
@@ -71,6 +81,9 @@ def sales_by_product_line(flat: DataFrame) -> DataFrame:
 
 
 def sales_by_gender_marital(flat: DataFrame) -> DataFrame:
+    """Flat rows per exact (gender, marital status): distinct customer ids, lines and summed amount;
+    NULL (unmatched customers) is a value of its own.
+    """
     return flat.groupBy("gender", "marital_status").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("lines"),
@@ -95,6 +108,9 @@ def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 10) -
 
 
 def top_customers_by_country(flat: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` highest-spending customers of each exact country value (NULL included), ties kept:
+    revenue, distinct orders and competition rank within the country.
+    """
     per = (
         flat.where(F.col("customer_id").isNotNull())
         .groupBy("country", "customer_id")
@@ -132,6 +148,9 @@ def running_sales_by_year(fact: DataFrame) -> DataFrame:
 
 
 def sales_yoy_by_category(flat: DataFrame) -> DataFrame:
+    """Yearly sales per exact category with the previous calendar year's figure (NULL when that year
+    has no row) and growth (NULL when the prior figure is NULL or 0).
+    """
     yearly = (
         flat.where(F.col("order_date").isNotNull())
         .groupBy("category", F.year("order_date").alias("year"))
@@ -166,6 +185,9 @@ AGE_BANDS = [(25, "<25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-
 
 
 def age_band(birthdate, on: dt.date = AS_OF_DATE):
+    """Age band on ``on`` of a birth date: 'unknown' for NULL, else '<25', '25-34', '35-44', '45-54',
+    '55-64' or '65+'.
+    """
     age = whole_years_between(birthdate, F.lit(on))
     expr = F.when(birthdate.isNull(), F.lit("unknown"))
     for upper, label in AGE_BANDS:
@@ -174,6 +196,9 @@ def age_band(birthdate, on: dt.date = AS_OF_DATE):
 
 
 def customer_age_bands(customers: DataFrame, flat: DataFrame, on: dt.date = AS_OF_DATE) -> DataFrame:
+    """Customers of the dimension and flat-table sales per age band on ``on``; a customer with rows in
+    several bands counts in each, and unmatched fact rows fall in 'unknown'.
+    """
     people = customers.groupBy(age_band(F.col("birthdate"), on).alias("band")).agg(
         F.count_distinct("customer_id").alias("customers")
     )
@@ -191,6 +216,9 @@ def customer_age_bands(customers: DataFrame, flat: DataFrame, on: dt.date = AS_O
 
 
 def sales_rollup_country_year(flat: DataFrame) -> DataFrame:
+    """Lines and summed amount by (country, order year), per country and in total; ``level`` names the
+    grouping so NULL data values never mix with subtotals.
+    """
     rolled = flat.rollup("country", F.year("order_date").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"),
         _sum_long("sales_amount").alias("sales_amount"),
@@ -206,6 +234,9 @@ def sales_rollup_country_year(flat: DataFrame) -> DataFrame:
 
 
 def order_size_distribution(sales: DataFrame) -> DataFrame:
+    """How many orders (exact order numbers) have each number of sales lines, repeated lines included,
+    with each count's share of all orders.
+    """
     sizes = (
         sales.where(F.col("sls_ord_num").isNotNull())
         .groupBy("sls_ord_num")
@@ -216,6 +247,9 @@ def order_size_distribution(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_weekday(sales: DataFrame) -> DataFrame:
+    """Dated sales lines per ISO weekday of the order (1 = Monday): lines, distinct orders and summed
+    amount (0 when none).
+    """
     dated = sales.where(F.col("sls_order_dt").isNotNull())
     return dated.groupBy((F.weekday("sls_order_dt") + 1).alias("weekday")).agg(
         F.count(F.lit(1)).alias("lines"),

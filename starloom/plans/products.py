@@ -12,6 +12,9 @@ from .silver import SILVER_CTES
 
 
 def product_version_counts(products: DataFrame) -> DataFrame:
+    """Per folded product number: versions (rows), distinct version ids, categories, first and last
+    start dates and versions still current.
+    """
     return products.groupBy(fold(F.col("prd_key")).alias("product_number_folded")).agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct("prd_id").alias("distinct_ids"),
@@ -23,6 +26,9 @@ def product_version_counts(products: DataFrame) -> DataFrame:
 
 
 def products_with_several_current_versions(products: DataFrame) -> DataFrame:
+    """Folded product numbers with two or more current versions (each multiplies its sales in the
+    fact), and how many category ids those versions carry.
+    """
     return (
         products.where(F.col("prd_end_dt").isNull())
         .groupBy(fold(F.col("prd_key")).alias("product_number_folded"))
@@ -35,6 +41,9 @@ def products_with_several_current_versions(products: DataFrame) -> DataFrame:
 
 
 def product_versions_ending_before_start(products: DataFrame) -> DataFrame:
+    """Cleaned product versions whose derived end date precedes their start (equal start dates or
+    repeated rows).
+    """
     return products.where(
         F.col("prd_start_dt").isNotNull()
         & F.col("prd_end_dt").isNotNull()
@@ -152,6 +161,9 @@ def fact_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFrame
 
 
 def products_never_sold(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Product numbers of the product dimension that no sales line names (after folding), with their
+    smallest category id and latest start date.
+    """
     sold = sales.select(fold(F.col("sls_prd_key")).alias("_sold"))
     unsold = products.join(sold, fold(F.col("product_number")) == F.col("_sold"), "left_anti")
     return unsold.groupBy("product_number").agg(

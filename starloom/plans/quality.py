@@ -30,6 +30,9 @@ def orphan_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customers_without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Customer ids of the dimension that no sales line names, with the smallest customer number and
+    latest create date among their rows.
+    """
     buyers = sales.select(F.col("sls_cust_id").alias("_cid"))
     idle = customers.join(buyers, F.col("customer_id") == F.col("_cid"), "left_anti")
     return idle.groupBy("customer_id").agg(
@@ -38,6 +41,9 @@ def customers_without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame
 
 
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
+    """Customer ids keeping two or more cleaned records (ties on the newest date, exact repeats), with
+    their record and distinct-record counts.
+    """
     record = F.struct(
         "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
         "cst_create_date",
@@ -50,6 +56,9 @@ def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
 
 
 def duplicate_erp_ids(demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Folded customer numbers occurring more than once in the cleaned demographics or locations, per
+    source.
+    """
     ids = demographics.select(F.lit("erp_cust_az12").alias("source"), fold(F.col("cid")).alias("cid_folded")).unionByName(
         locations.select(F.lit("erp_loc_a101").alias("source"), fold(F.col("cid")).alias("cid_folded"))
     )
@@ -62,6 +71,9 @@ def duplicate_erp_ids(demographics: DataFrame, locations: DataFrame) -> DataFram
 
 
 def erp_match_rates(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each ERP source, how many distinct cleaned CRM customer numbers find one row there, and how
+    many find several.
+    """
     keys = customers.where(F.col("cst_key").isNotNull()).select("cst_key").distinct()
 
     def rate(source: str, erp: DataFrame) -> DataFrame:
@@ -80,6 +92,9 @@ def erp_match_rates(customers: DataFrame, demographics: DataFrame, locations: Da
 
 
 def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Distinct customers whose CRM gender (Male or Female) disagrees with a known ERP gender of a
+    matching demographics row.
+    """
     d = demographics.select(F.col("cid").alias("_cid"), F.col("gen").alias("erp_gender"))
     pairs = customers.join(d, fold(F.col("cst_key")) == fold(F.col("_cid")))
     known = fold(F.col("erp_gender")).isin("MALE", "FEMALE")
@@ -92,6 +107,9 @@ def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> Da
 
 
 def inconsistent_sales_after_repair(sales: DataFrame) -> DataFrame:
+    """Cleaned sales lines that still have a missing or non-positive amount, quantity or price, or
+    whose amount differs from quantity times price, with the kind of problem.
+    """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     missing = s.isNull() | q.isNull() | p.isNull()
     non_positive = (s <= 0) | (q <= 0) | (p <= 0)
@@ -183,6 +201,9 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def ship_date_anomalies(fact: DataFrame) -> DataFrame:
+    """Fact lines shipped before they were ordered ('before_order', preferred) or after they were due
+    ('after_due'), with the days by which the date is broken.
+    """
     ship, order, due = F.col("shipping_date"), F.col("order_date"), F.col("due_date")
     before = order.isNotNull() & (ship < order)
     after = due.isNotNull() & (ship > due)

@@ -19,6 +19,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_month(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct buying customers per order month from HyperLogLog++ sketches (relative
+    standard deviation ``rsd``), merged across tasks.
+    """
     return (
         sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
         .groupBy(month_start(F.col("sls_order_dt")).alias("order_month"))
@@ -27,6 +30,9 @@ def approx_distinct_customers_by_month(sales: DataFrame, rsd: float = DISTINCT_R
 
 
 def approx_sales_amount_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amounts per order year from mergeable
+    quantile sketches, with the exact line count.
+    """
     q = F.percentile_approx("sls_sales", [0.5, 0.9, 0.99], accuracy)
     return (
         sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_sales").isNotNull())

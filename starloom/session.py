@@ -66,6 +66,7 @@ def new_run_id() -> str:
 
 
 def parse_as_of(as_of: str | dt.datetime | None) -> dt.datetime:
+    """The run's 'now': the given time, or the warehouse default when None."""
     if as_of is None:
         from . import AS_OF_DEFAULT
 

@@ -172,10 +172,13 @@ def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame, spec: FileSpec) -> DataFrame:
+    """Rows of parsed lines that passed every rule: delivery id, line number and the typed fields.
+    """
     return parsed.where(F.col("_reason").isNull()).select("delivery_id", "line_number", *spec.columns)
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of parsed lines that failed a rule: the raw line and the reason."""
     return parsed.where(F.col("_reason").isNotNull()).select(
         "delivery_id", "file_name", "line_number", "line", F.col("_reason").alias("reason")
     )

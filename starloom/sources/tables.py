@@ -68,6 +68,7 @@ LANDING_SCHEMA = T.StructType([
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under an input folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

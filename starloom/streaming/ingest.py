@@ -63,6 +63,7 @@ def read_ingested(spark, table_path: str) -> DataFrame:
 
 
 def read_rejects(spark, rejects_path: str) -> DataFrame:
+    """The invalid lines written by :func:`start_sales_ingest`, with their reasons."""
     schema = "delivery_id bigint, file_name string, line_number bigint, line string, reason string"
     return spark.read.schema(schema).parquet(rejects_path)
 
