@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "late_entered_orders": reports.late_entered_orders,
     "duplicate_deliveries": reports.duplicate_deliveries,
     "rejects_by_reason": reports.rejects_by_reason,
+    "late_arriving_lines": reports.late_arriving_lines,
     "gold_integrity_checks": loads.gold_integrity_checks,
     # sketches and sampling
     "approx_distinct_customers_by_month": reports.approx_distinct_customers_by_month,

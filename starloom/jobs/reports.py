@@ -304,3 +304,10 @@ def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import read_table
 
     return DL.rejects_by_reason(data_lines(read_table(spark, root, "landing_lines")))
+
+
+def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines that arrived over an hour after a later line of their delivery."""
+    from ..sources.tables import read_table
+
+    return DL.late_arriving_lines(read_table(spark, root, "landing_lines"))

@@ -1,4 +1,4 @@
-"""Prefix scans (running sum or running max) over a globally sorted table.
+"""Prefix scans (running sum, maximum or minimum) over a globally sorted table.
 
 A window with ``orderBy`` and no ``partitionBy`` runs in a single task.  Here the rows are
 range-partitioned on the sort key and written once to the shared folder (fixing the partition
@@ -32,11 +32,13 @@ def prefix_scan(
     inclusive: bool = False,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum or max of ``value`` over rows before this one in ``order``.
+    """Add ``out``: the sum, max or min (``how``) of ``value`` over rows before this one in ``order``.
 
     ``order`` must be a total order over the rows (callers scan distinct keys).  With
     ``inclusive`` the row itself is included.  An empty prefix gives 0 for a sum and NULL for a
-    max.
+    max or min.  ``value`` may be a struct, compared field by field: a running minimum of
+    (group, x) over an order that visits groups one after another yields, when its group field
+    equals the row's, the minimum of x over the row's own group only.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -45,7 +47,7 @@ def prefix_scan(
         df.repartitionByRange(partitions, *order).withColumn("_scan_part", F.spark_partition_id()),
         "prefix",
     )
-    agg = F.sum if how == "sum" else F.max
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     upto = Window.currentRow if inclusive else -1
     within = agg(value).over(
         Window.partitionBy("_scan_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
@@ -60,6 +62,8 @@ def prefix_scan(
     scanned = staged.withColumn("_scan_within", within).join(F.broadcast(offsets), "_scan_part", "left")
     if how == "sum":
         combined = F.coalesce(F.col("_scan_before"), F.lit(0)) + F.coalesce(F.col("_scan_within"), F.lit(0))
-    else:
+    elif how == "max":
         combined = F.greatest(F.col("_scan_before"), F.col("_scan_within"))
+    else:
+        combined = F.least(F.col("_scan_before"), F.col("_scan_within"))
     return scanned.withColumn(out, combined).drop("_scan_part", "_scan_within", "_scan_before")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.prefix import prefix_scan
 from ..sources.landing import FILES, data_lines, parsed_lines_sql, rejects_of
 
 
@@ -77,6 +78,52 @@ def rejects_by_reason(lines: DataFrame) -> DataFrame:
     )
 
 
+# A line counts as late when it arrived more than this many hours after a later line of its file.
+LATE_AFTER_HOURS = 1
+
+
+def late_arriving_lines(landing: DataFrame, hours: float = LATE_AFTER_HOURS) -> DataFrame:
+    """Delivered lines that arrived more than ``hours`` after a later line of the same delivery.
+
+    A file's lines are sent in order, so a line that turns up after lines that follow it was held
+    back.  ``next_arrival`` is the earliest arrival among the delivery's later lines (by line
+    number, header included, copies counted once).  It comes from one cluster-wide running
+    minimum over the lines in descending (delivery, line) order of the pair (delivery id, arrival
+    time), so a delivery with a huge share of all lines is still scanned by many tasks.
+    """
+    lines = landing.dropDuplicates(["delivery_id", "line_number"]).select(
+        "delivery_id", "file_name", "line_number", "arrived_at",
+        F.struct(F.col("delivery_id").alias("d"), F.col("arrived_at").alias("t")).alias("_v"),
+    )
+    order = [F.col("delivery_id").desc(), F.col("line_number").desc()]
+    scanned = prefix_scan(lines, order, "_v", "_later", how="min")
+    nxt = F.when(F.col("_later.d") == F.col("delivery_id"), F.col("_later.t"))
+    late_by = F.timestamp_diff("MICROSECOND", F.col("next_arrival"), F.col("arrived_at"))
+    return (
+        scanned.withColumn("next_arrival", nxt)
+        .where(late_by > F.lit(int(hours * 3_600_000_000)))
+        .select(
+            "delivery_id", "file_name", "line_number", "arrived_at", "next_arrival",
+            (late_by / F.lit(3_600_000_000.0)).alias("hours_late"),
+        )
+    )
+
+
+LATE_ARRIVING_LINES_SQL = """
+WITH d AS (
+    SELECT * FROM landing_lines
+    QUALIFY row_number() OVER (PARTITION BY delivery_id, line_number ORDER BY arrived_at) = 1
+),
+n AS (
+    SELECT *, min(arrived_at) OVER (PARTITION BY delivery_id ORDER BY line_number
+                                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_arrival
+    FROM d
+)
+SELECT delivery_id, file_name, line_number, arrived_at, next_arrival,
+       (epoch_us(arrived_at) - epoch_us(next_arrival)) / 3600000000.0 AS hours_late
+FROM n WHERE epoch_us(arrived_at) - epoch_us(next_arrival) > 3600000000
+"""
+
 DUPLICATE_DELIVERIES_SQL = """
 WITH c AS (
     SELECT DISTINCT delivery_id, line_number, line FROM landing_lines WHERE line_number > 1

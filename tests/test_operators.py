@@ -116,3 +116,18 @@ def test_invalid_dates_can_fail_the_load(spark):
     bad = spark.createDataFrame([(20230230,)], "d int")
     with pytest.raises(Exception, match="not a yyyyMMdd date"):
         bad.select(parse_int_date(F.col("d"), "error")).collect()
+
+
+def test_running_min_of_group_structs_stays_within_the_group(spark):
+    rng = random.Random(13)
+    rows = [(g, i, rng.randint(0, 1000)) for g in range(6) for i in range(rng.choice([1, 2, 50, 400]))]
+    rows += [(99, i, rng.randint(0, 1000)) for i in range(1500)]  # one group holding most rows
+    df = spark.createDataFrame(rows, "g int, i int, t int").select(
+        "g", "i", "t", F.struct(F.col("g").alias("d"), F.col("t").alias("t")).alias("v")
+    )
+    out = prefix_scan(df, [F.col("g").desc(), F.col("i").desc()], "v", "later", how="min", partitions=7)
+    got = {(r.g, r.i): (r.later.t if r.later is not None and r.later.d == r.g else None)
+           for r in out.collect()}
+    for g, i, _ in rows:
+        later = [t for gg, ii, t in rows if gg == g and ii > i]
+        assert got[(g, i)] == (min(later) if later else None)
