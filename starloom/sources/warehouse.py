@@ -71,28 +71,32 @@ class Warehouse:
                 self.spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
-    def define_tables(self, layer: str, schemas: dict[str, T.StructType], run_id: str = "initial") -> list[str]:
-        """Create each table of ``layer`` that has never been published, empty, with its schema.
+    def define_tables(self, layer: str, schemas: dict[str, T.StructType]) -> list[str]:
+        """Make sure each table of ``layer`` exists in the catalog, with its schema.
 
-        Existing tables are left alone, so this is safe to call at the start of every load.
-        Returns the names created.
+        A table already in the catalog is left alone.  Otherwise it is registered over its
+        current published version, or, if it was never published, over an empty folder written
+        with its schema.  Nothing is published, so this is cheap to call at the start of every
+        load.  Returns the names created empty.
         """
-        present = {r.table_name for r in self.published().where(F.col("layer") == layer)
-                   .select("table_name").collect()} if self._has_log() else set()
+        missing = [t for t in schemas if not self.spark.catalog.tableExists(f"{layer}.{t}")]
+        if not missing:
+            return []
+        try:
+            current = {r.table_name: r.path for r in self.published()
+                       .where(F.col("layer") == layer).select("table_name", "path").collect()}
+        except Exception:
+            current = {}
         created = []
-        for table, schema in schemas.items():
-            if table not in present:
-                self.run_step(run_id, layer, table, None, self.spark.createDataFrame([], schema))
+        for table in missing:
+            path = current.get(table)
+            if path is None:
+                path = self.version_path(layer, table, "empty")
+                self.spark.createDataFrame([], schemas[table]).write.mode("overwrite").parquet(path)
                 created.append(table)
+            self._register(layer, table, path, schemas[table])
         return created
 
-    def _has_log(self) -> bool:
-        try:
-            self.audit().limit(1).collect()
-            return True
-        except Exception:
-            return False
-
     # publishing -----------------------------------------------------------------------------
     def version_path(self, layer: str, table: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{table}/run={run_id}"
