@@ -11,10 +11,11 @@ publishes it only on success and leaves a log row either way.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,17 +77,19 @@ def load_bronze(wh: Warehouse, landing: DataFrame, run_id: str,
     wh.create_layers()
     wh.define_tables("bronze", bronze_schemas())
     lines = stage_lines(wh, landing, run_id)
-    loaded = {}
-    for table in BRONZE_TABLES:
-        spec = L.FILES[table]
-        parsed = L.parse_lines(lines, spec)
-        loaded[spec.file_name] = wh.run_step(run_id, "bronze", table, as_of, L.valid_rows(parsed, spec))
-    wh.run_step(run_id, "bronze", REJECTS_TABLE, as_of, L.rejects_of(lines))
-    rejects = wh.read("bronze", REJECTS_TABLE).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_rejected")
-    )
+    outputs = {
+        table: L.valid_rows(L.parse_lines(lines, L.FILES[table]), L.FILES[table])
+        for table in BRONZE_TABLES
+    }
+    outputs[REJECTS_TABLE] = L.rejects_of(lines)
+    rows = wh.run_steps(run_id, "bronze", as_of, outputs)
+    rejects = wh.spark.read.parquet(wh.version_path("bronze", REJECTS_TABLE, run_id)).groupBy(
+        "file_name"
+    ).agg(F.count(F.lit(1)).alias("rows_rejected"))
     present = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
-    counts = wh.spark.createDataFrame(list(loaded.items()), "file_name string, rows_loaded bigint")
+    counts = wh.spark.createDataFrame(
+        [(L.FILES[t].file_name, rows[t]) for t in BRONZE_TABLES], "file_name string, rows_loaded bigint"
+    )
     return (
         present.join(counts, "file_name")
         .join(rejects, "file_name", "left")
@@ -106,23 +109,24 @@ def load_silver(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id: str)
     """Clean and publish the six silver tables; returns the path written for each table."""
     wh.create_layers()
     wh.define_tables("silver", silver_schemas(wh.spark, as_of))
-    paths = {}
-    for name, df in _silver_frames(bronze, as_of).items():
-        if name == "crm_sales_details":
-            df = _observe_invalid_dates(bronze.crm_sales_details, df, run_id)
-        wh.run_step(run_id, "silver", name, as_of, df)
-        paths[name] = wh.version_path("silver", name, run_id)
-    return paths
+    invalid = Observation(f"invalid_dates_{run_id}".replace("-", "_").replace(".", "_"))
+    observed = dataclasses.replace(
+        bronze, crm_sales_details=bronze.crm_sales_details.observe(invalid, invalid_date_count())
+    )
+    frames = _silver_frames(observed, as_of)
+    wh.run_steps(run_id, "silver", as_of, frames)
+    count = invalid.get.get("n") or 0
+    if count:
+        log.warning("run %s: %d sales date values are eight characters but name no real day",
+                    run_id, count)
+    return {name: wh.version_path("silver", name, run_id) for name in frames}
 
 
-def _observe_invalid_dates(bronze_sales: DataFrame, silver_sales: DataFrame, run_id: str) -> DataFrame:
-    """Count eight-character sales dates that name no real day (they clean to NULL)."""
-    bad = [F.sum(F.when(int_date_fault(F.col(c)) == "not_a_date", 1).otherwise(0)) for c in
-           ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
-    invalid = bronze_sales.agg(sum(bad[1:], bad[0]).alias("n")).first()["n"] or 0
-    if invalid:
-        log.warning("run %s: %d sales date values are eight characters but no real date", run_id, invalid)
-    return silver_sales
+def invalid_date_count() -> Column:
+    """Aggregate counting eight-character sales dates that name no real day, over all three."""
+    faults = [F.when(int_date_fault(F.col(c)) == "not_a_date", 1).otherwise(0)
+              for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+    return F.sum(faults[0] + faults[1] + faults[2]).alias("n")
 
 
 def silver_counts(wh: Warehouse, run_id: str) -> DataFrame:
@@ -142,8 +146,7 @@ def refresh_warehouse(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id:
     silver = Silver(**{name: spark.read.parquet(path) for name, path in paths.items()})
     customers = G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
     products = G.dim_products(silver.crm_prod_info, silver.erp_px_cat_g1v2)
-    wh.run_step(run_id, "gold", "dim_customers", as_of, customers)
-    wh.run_step(run_id, "gold", "dim_products", as_of, products)
+    wh.run_steps(run_id, "gold", as_of, {"dim_customers": customers, "dim_products": products})
     saved_c = spark.read.parquet(wh.version_path("gold", "dim_customers", run_id))
     saved_p = spark.read.parquet(wh.version_path("gold", "dim_products", run_id))
     fact = G.fact_sales(silver.crm_sales_details, saved_p, saved_c)

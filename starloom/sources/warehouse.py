@@ -128,6 +128,35 @@ class Warehouse:
         self._register(layer, table, path, df.schema)
         return rows
 
+    def run_steps(self, run_id: str, layer: str, as_of: dt.datetime | None,
+                  tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write several tables of one layer, then publish them with a single log append.
+
+        Each table is written as a complete new version in turn.  If one fails, the tables
+        written before it are published, the failure is recorded, and the error is raised; the
+        failed table and those after it keep their previous versions.  Returns rows per table.
+        """
+        done: list[StepResult] = []
+        failure = None
+        for table, df in tables.items():
+            start = time.monotonic()
+            try:
+                path, rows = self.write_version(df, layer, table, run_id)
+            except Exception as exc:
+                failure = exc
+                done.append(StepResult(layer, table, None, "failed", time.monotonic() - start,
+                                       f"{type(exc).__name__}: {exc}"[:4000]))
+                break
+            done.append(StepResult(layer, table, rows, "succeeded", time.monotonic() - start,
+                                   None, path))
+        self.record_all(run_id, done, as_of)
+        for step in done:
+            if step.status == "succeeded":
+                self._register(layer, step.table_name, step.path, tables[step.table_name].schema)
+        if failure is not None:
+            raise failure
+        return {step.table_name: step.rows_written for step in done}
+
     def save(self, df: DataFrame, layer: str, table: str, run_id: str,
              as_of: dt.datetime | None = None) -> int:
         """Write and publish one table; returns the rows written."""
@@ -163,9 +192,14 @@ class Warehouse:
 
     # audit ------------------------------------------------------------------------------------
     def record(self, run_id: str, step: StepResult, as_of: dt.datetime | None) -> None:
-        row = (run_id, step.layer, step.table_name, step.rows_written, step.status, step.seconds,
-               step.error, as_of, _now(), step.path)
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.record_all(run_id, [step], as_of)
+
+    def record_all(self, run_id: str, steps: list[StepResult], as_of: dt.datetime | None) -> None:
+        """Append log rows for ``steps`` in one small file."""
+        now = _now()
+        rows = [(run_id, s.layer, s.table_name, s.rows_written, s.status, s.seconds, s.error,
+                 as_of, now, s.path) for s in steps]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log"
         )
 
