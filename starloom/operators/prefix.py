@@ -26,8 +26,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 def prefix_scan(
     df: DataFrame,
     order: list[Column],
-    value: str,
-    out: str,
+    value: str | list[str],
+    out: str | list[str],
     how: str = "sum",
     inclusive: bool = False,
     partitions: int | None = None,
@@ -38,8 +38,11 @@ def prefix_scan(
     ``inclusive`` the row itself is included.  An empty prefix gives 0 for a sum and NULL for a
     max or min.  ``value`` may be a struct, compared field by field: a running minimum of
     (group, x) over an order that visits groups one after another yields, when its group field
-    equals the row's, the minimum of x over the row's own group only.
+    equals the row's, the minimum of x over the row's own group only.  Several columns may be
+    scanned at once by passing lists for ``value`` and ``out``; they share one sort.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,21 +52,27 @@ def prefix_scan(
     )
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     upto = Window.currentRow if inclusive else -1
-    within = agg(value).over(
-        Window.partitionBy("_scan_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    frame = Window.partitionBy("_scan_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    earlier = Window.orderBy("_scan_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = staged.groupBy("_scan_part").agg(
+        *[agg(v).alias(f"_scan_total{i}") for i, v in enumerate(values)]
     )
-    totals = staged.groupBy("_scan_part").agg(agg(value).alias("_scan_total"))
     offsets = totals.select(
         "_scan_part",
-        agg("_scan_total")
-        .over(Window.orderBy("_scan_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_scan_before"),
+        *[agg(f"_scan_total{i}").over(earlier).alias(f"_scan_before{i}") for i in range(len(values))],
     )
-    scanned = staged.withColumn("_scan_within", within).join(F.broadcast(offsets), "_scan_part", "left")
-    if how == "sum":
-        combined = F.coalesce(F.col("_scan_before"), F.lit(0)) + F.coalesce(F.col("_scan_within"), F.lit(0))
-    elif how == "max":
-        combined = F.greatest(F.col("_scan_before"), F.col("_scan_within"))
-    else:
-        combined = F.least(F.col("_scan_before"), F.col("_scan_within"))
-    return scanned.withColumn(out, combined).drop("_scan_part", "_scan_within", "_scan_before")
+    scanned = staged.select(
+        "*", *[agg(v).over(frame).alias(f"_scan_within{i}") for i, v in enumerate(values)]
+    ).join(F.broadcast(offsets), "_scan_part", "left")
+    temp = ["_scan_part"]
+    for i, o in enumerate(outs):
+        before, within = F.col(f"_scan_before{i}"), F.col(f"_scan_within{i}")
+        if how == "sum":
+            combined = F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
+        elif how == "max":
+            combined = F.greatest(before, within)
+        else:
+            combined = F.least(before, within)
+        scanned = scanned.withColumn(o, combined)
+        temp += [f"_scan_before{i}", f"_scan_within{i}"]
+    return scanned.drop(*temp)
