@@ -58,3 +58,24 @@ def test_no_single_partition_exchange_over_table_rows(plans, name):
             below = " ".join(lines[i + 1:i + 3])
             assert "HashAggregate(keys=[_part" in below, line
 
+
+
+def read_schemas(plan: str) -> list[str]:
+    return [line.split("ReadSchema: ", 1)[1] for line in plan.splitlines() if "ReadSchema: " in line]
+
+
+def test_narrow_reports_read_only_their_columns(plans):
+    # Weekday sales need the order number, order date and the three amount columns (the amount
+    # repair reads quantity and price); product, customer, ship and due columns stay unread.
+    schemas = read_schemas(plans["sales_by_weekday"])
+    sales = [s for s in schemas if "sls_order_dt" in s]
+    assert sales
+    for s in sales:
+        for unused in ("sls_prd_key", "sls_cust_id", "sls_ship_dt", "sls_due_dt"):
+            assert unused not in s, s
+
+
+def test_customer_id_filter_reaches_the_scan(spark):
+    silver = context.silver(spark, str(data_root() / "sf0.001"))
+    plan = plan_of(silver.crm_cust_info)
+    assert "PushedFilters: [IsNotNull(cst_id)]" in plan
