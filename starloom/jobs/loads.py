@@ -14,7 +14,7 @@ from ..plans import loads as LD
 from ..plans import quality as Q
 from ..session import new_run_id, parse_as_of
 from ..sources import landing as L
-from ..sources.tables import Bronze, read_table
+from ..sources.tables import BRONZE_TABLES, Bronze, read_table
 from ..sources.warehouse import Warehouse
 from . import context
 
@@ -93,15 +93,18 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Run the bronze and silver loads once and return that run's audit rows."""
+    """Run the bronze and silver loads once and return that run's audit rows.
+
+    One row per table step of the six extracts in each layer; the reject table's step is in the
+    log too but is not one of the extracts.
+    """
     wh = warehouse_for(spark, root)
     run_id = new_run_id()
     as_of = parse_as_of(None)
     LD.load_bronze(wh, _landing(spark, root), run_id, as_of)
     LD.load_silver(wh, Bronze.read(spark, root), as_of, run_id)
-    return wh.audit().where(F.col("run_id") == run_id).select(
-        "layer", "table_name", "rows_written", "status", "seconds", "error"
-    )
+    steps = wh.audit().where((F.col("run_id") == run_id) & F.col("table_name").isin(*BRONZE_TABLES))
+    return steps.select("layer", "table_name", "rows_written", "status", "seconds", "error")
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:

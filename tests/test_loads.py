@@ -82,3 +82,15 @@ def test_incremental_load_restarts_without_loss_or_repeats(spark):
     spec = L.FILES["crm_sales_details"]
     want = rows(L.load_file(landing, spec).select("delivery_id", "line_number", *spec.columns))
     assert got == want
+
+
+def test_load_audit_reports_each_table_step_once(spark):
+    from starloom.jobs.catalog import JOBS
+    from starloom.sources.tables import BRONZE_TABLES
+
+    rows = JOBS["load_audit"](spark, str(data_root() / "sf0.001")).collect()
+    assert sorted((r.layer, r.table_name) for r in rows) == sorted(
+        (layer, t) for layer in ("bronze", "silver") for t in BRONZE_TABLES
+    )
+    for r in rows:
+        assert r.status == "succeeded" and r.error is None and r.rows_written >= 0 and r.seconds >= 0
