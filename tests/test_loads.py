@@ -94,3 +94,14 @@ def test_load_audit_reports_each_table_step_once(spark):
     )
     for r in rows:
         assert r.status == "succeeded" and r.error is None and r.rows_written >= 0 and r.seconds >= 0
+
+
+def test_refresh_twice_gives_identical_gold_tables(spark):
+    wh = fresh_warehouse(spark)
+    bronze = Bronze.read(spark, str(data_root() / "odd"))
+    LD.refresh_warehouse(wh, bronze, AS_OF, "run-a")
+    first = {t: rows(wh.read("gold", t)) for t in ("dim_customers", "dim_products", "fact_sales")}
+    LD.refresh_warehouse(wh, bronze, AS_OF, "run-b")
+    second = {t: rows(wh.read("gold", t)) for t in ("dim_customers", "dim_products", "fact_sales")}
+    assert first == second
+    assert wh.current_path("gold", "fact_sales").endswith("run=run-b")
