@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_table
 from .byte_bpe import encoding_round_trip
 from .exact_dedup import exact_duplicates
+from .language_model import text_scores
+from .near_vectors import near_vectors
 from .packing import packed_sequences
 from .sequences import token_sequences
 from .shipping import ship_package
@@ -65,3 +67,13 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity."""
     return toxicity_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by a language model of the corpus."""
+    return text_scores(table(spark, root, "documents"))
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings that are nearly equal."""
+    return near_vectors(table(spark, root, "embeddings"))
