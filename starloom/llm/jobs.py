@@ -14,6 +14,7 @@ from ..sources.tables import read_table
 from .byte_bpe import encoding_round_trip
 from .exact_dedup import exact_duplicates
 from .language_model import text_scores
+from .near_texts import near_texts
 from .near_vectors import near_vectors
 from .packing import packed_sequences
 from .sequences import token_sequences
@@ -77,3 +78,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group embeddings that are nearly equal."""
     return near_vectors(table(spark, root, "embeddings"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share 85 percent of their three-word shingles."""
+    return near_texts(table(spark, root, "documents"), percent=85, words=3)

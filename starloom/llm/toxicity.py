@@ -7,7 +7,7 @@ never seen, misspellings among them, share most n-grams with words that were.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,21 +127,29 @@ def training_sample(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMP
     return texts, np.array(table["toxic"].to_pylist(), float).clip(0, 1)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted``.
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """Train on labelled documents; the result turns a text column into scores from 0 to 1.
 
-    The score depends on the text alone.  The model learns from ``labels`` (``doc_id``, ``toxic``) of
-    documents that are not held out.  A null or empty text scores the toxic share of the sample.
-    Repeated rows are each scored, other columns are ignored, and an empty table gives no rows.
+    ``labels`` has ``doc_id`` and ``toxic``.  The score depends on the text alone.  A null or empty
+    text scores the toxic share of the sample.
     """
     texts, toxic = training_sample(docs, labels)
     model = docs.sparkSession.sparkContext.broadcast(train(texts, toxic))
 
-    @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         parts = [model.value.scores(batch) for batch in byte_batches(column, 1 << 20)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
+    return F.arrow_udf(score, "double")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on).
+
+    See :func:`toxicity_score`.  Repeated rows are each scored, other columns are ignored, and an
+    empty table gives no rows.
+    """
+    score = toxicity_score(docs, labels)
     return docs.select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score("text").alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
