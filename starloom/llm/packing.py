@@ -24,7 +24,7 @@ from .batches import byte_batches
 CAPACITY = 2048
 END_ID = 0
 BLOCK_PIECES = 50_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 SEARCHED_FILLINGS = 3_000
 
 Filling = tuple[int, ...]
@@ -45,7 +45,9 @@ class WordIds:
 
     def packed_ids(self, texts: list[bytes]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
+        # The tokenizer folds case, but finds special tokens before that.  Folding first leaves
+        # fewer words to encode.
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
         new = list(set().union(*words).difference(self.known))
