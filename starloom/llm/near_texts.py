@@ -201,8 +201,10 @@ def near_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
         found = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
         return edges(ids, connected(ids, close_signatures(found, most)))
 
-    entered = distinct.select(F.col("doc_id").alias("id"), "signature", F.explode("entries").alias("entry"))
-    candidates = in_blocks(entered, "entry", "id", BLOCK_SIGNATURES)
+    # Most entries hold one text, so signatures are only sent to those that are shared.
+    entered = distinct.select(F.col("doc_id").alias("id"), F.explode("entries").alias("entry"))
+    own = distinct.select(F.col("doc_id").alias("id"), "signature")
+    candidates = in_blocks(entered, "entry", "id", BLOCK_SIGNATURES).join(own, "id")
     families = components(candidates.groupBy("entry", "low", "high").applyInArrow(compare_signatures, EDGES))
     members = materialize(families.union(families.select("component", "component").distinct()).toDF("doc_id", "family"), "families")
 
