@@ -27,8 +27,8 @@ from .token_counts import safe_parts
 # How texts are cut into words before merging: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PARTS = 300_000
-REMEMBERED_STATES = 100_000
+REMEMBERED_PARTS = 800_000
+REMEMBERED_STATES = 200_000
 REMEMBERED_NEIGHBOURS = 400_000
 DECODED_AT_ONCE = 1 << 16
 

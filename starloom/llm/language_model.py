@@ -207,20 +207,20 @@ class LogBilinear:
         return cls(vectors[0], np.stack([np.eye(DIMENSIONS)] * CONTEXT), vectors[1], np.log(noise))
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in (self.context, self.places, self.target, self.bias)])
+        return np.concatenate([p.ravel() for p in (self.context, self.places, self.target, self.bias)]).astype(np.float32)
 
     @classmethod
     def from_flat(cls, flat: np.ndarray) -> "LogBilinear":
         shapes = [(CLASSES, DIMENSIONS), (CONTEXT, DIMENSIONS, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,)]
         ends = np.cumsum([np.prod(s) for s in shapes])
-        return cls(*(part.reshape(s).copy() for part, s in zip(np.split(flat, ends[:-1]), shapes)))
+        return cls(*(part.reshape(s).copy() for part, s in zip(np.split(np.float32(flat), ends[:-1]), shapes)))
 
     def learn(self, tokens: np.ndarray, before: np.ndarray, noise: np.ndarray, seen: list[np.ndarray], random: np.random.Generator, rate: float = 0.1) -> None:
         """One AdaGrad step that tells tokens from noise drawn by frequency, shared by the batch."""
         drawn = random.choice(CLASSES, NOISE, p=noise)
         vectors = [self.context[before[:, i]] for i in range(CONTEXT)]
         predicted = sum(v @ m for v, m in zip(vectors, self.places))
-        log_noise = np.log(NOISE * noise)
+        log_noise = np.log(NOISE * noise).astype(np.float32)
         right = (predicted * self.target[tokens]).sum(1) + self.bias[tokens] - log_noise[tokens]
         wrong = predicted @ self.target[drawn].T + (self.bias - log_noise)[drawn]
         right = 1 / (1 + np.exp(-np.clip(right, -30, 30))) - 1
@@ -233,7 +233,7 @@ class LogBilinear:
         context = sum(_summed(before[:, i], pull @ self.places[i].T) for i in range(CONTEXT))
         places = np.stack([v.T @ pull for v in vectors])
         for values, change, squares in zip((self.context, self.places, self.target, self.bias), (context, places, target, bias), seen):
-            change /= len(tokens)
+            change = np.float32(change / len(tokens))
             squares += change**2
             values -= rate * change / np.sqrt(squares)
 
@@ -276,7 +276,7 @@ def trained(documents: DataFrame, noise: np.ndarray, rounds: int = ROUNDS) -> Lo
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, random, n = LogBilinear.from_flat(start.value), np.random.default_rng(0), 0
-        seen = [np.full(p.shape, 1e-6) for p in (own.context, own.places, own.target, own.bias)]
+        seen = [np.full(p.shape, 1e-6, np.float32) for p in (own.context, own.places, own.target, own.bias)]
         for batch in batches:
             for texts in byte_batches(batch["classes"]):
                 tokens, before = with_context(texts)
@@ -292,9 +292,9 @@ def trained(documents: DataFrame, noise: np.ndarray, rounds: int = ROUNDS) -> Lo
         n, total = 0, 0.0
         for batch in batches:
             for weight, flat in zip(batch["n"].to_pylist(), batch["model"].to_pylist()):
-                n, total = n + weight, total + weight * np.frombuffer(flat)
+                n, total = n + weight, total + weight * np.frombuffer(flat, np.float32).astype(np.float64)
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([(total / n).tobytes()], pa.binary())], ["n", "model"])
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.float32(total / n).tobytes()], pa.binary())], ["n", "model"])
 
     for _ in range(rounds):
         start = spark.sparkContext.broadcast(model.flat())
@@ -302,7 +302,7 @@ def trained(documents: DataFrame, noise: np.ndarray, rounds: int = ROUNDS) -> Lo
         parts = models.repartition(16).mapInArrow(average, "n bigint, model binary").collect()
         if parts:
             total = sum(p["n"] for p in parts)
-            model = LogBilinear.from_flat(sum(p["n"] / total * np.frombuffer(p["model"]) for p in parts))
+            model = LogBilinear.from_flat(sum(p["n"] / total * np.frombuffer(p["model"], np.float32) for p in parts))
     return model
 
 

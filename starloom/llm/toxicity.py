@@ -58,21 +58,19 @@ def bags(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What training leaves: each n-gram's share of the score, the bias, and the toxic share of the sample."""
+    """What training leaves: each n-gram's weight, and the score of a text without any."""
 
     weights: np.ndarray
     bias: float
-    share: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """The probability that each text is toxic; for a text without words, the sample's share."""
+        """The probability that each text is toxic; for a text without words, the sample's toxic share."""
         total, count = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for ids, lengths in ngrams(texts):
             owner = np.repeat(np.arange(len(texts)), lengths)
             total += np.bincount(owner, self.weights[ids], len(texts))
             count += lengths
-        logits = np.clip(total / np.maximum(count, 1) + self.bias, -60, 60)
-        return np.where(count > 0, 1 / (1 + np.exp(-logits)), self.share)
+        return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -60, 60)))
 
 
 def train(
@@ -83,7 +81,10 @@ def train(
     embeddings = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     # The softmax over two classes depends only on the difference of their weights.
     softmax = random.normal(0, 1, dimensions).astype(np.float32)
-    bias, seen, seen_softmax, seen_bias = 0.0, np.full(BUCKETS, 1e-8, np.float32), 1e-8, 1e-8
+    seen, seen_softmax = np.full(BUCKETS, 1e-8, np.float32), 1e-8
+    # The bias stays at the toxic share, so that words unlike any seen speak neither way.
+    share = (toxic.sum() + 0.1) / (len(toxic) + 1)  # a tenth where nothing is known
+    bias = float(np.log(share / (1 - share)))
     for _ in range(epochs):
         order = random.permutation(len(texts))
         for start in range(0, len(order), batch):
@@ -98,10 +99,7 @@ def train(
             embeddings -= np.outer(rate * pull / np.sqrt(seen), softmax)
             seen_softmax += float(towards @ towards)
             softmax -= rate * towards / np.sqrt(seen_softmax)
-            seen_bias += error.sum() ** 2
-            bias -= rate * error.sum() / np.sqrt(seen_bias)
-    share = (toxic.sum() + 0.1) / (len(toxic) + 1)  # a tenth where nothing is known
-    return ToxicityModel(embeddings @ softmax * SCALE, float(bias), float(share))
+    return ToxicityModel(embeddings @ softmax * SCALE, bias)
 
 
 def held_out(doc_id: Column) -> Column:
