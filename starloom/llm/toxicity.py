@@ -23,7 +23,7 @@ SAMPLE_BYTES = 24 << 20
 THRESHOLD = 0.3
 
 # Toxic words are few among many, so averages are small numbers; scaled up they train sooner.
-SCALE = 20.0
+SCALE = 5.0
 
 # White space becomes a blank, and capital letters small ones.
 FOLDED = bytes(32 if b < 33 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -74,7 +74,7 @@ class ToxicityModel:
 
 
 def train(
-    texts: list[bytes], toxic: np.ndarray, dimensions: int = 8, epochs: int = 6, rate: float = 0.5, batch: int = 64, seed: int = 0
+    texts: list[bytes], toxic: np.ndarray, dimensions: int = 8, epochs: int = 8, rate: float = 0.5, batch: int = 64, seed: int = 0
 ) -> ToxicityModel:
     """Fit embeddings and softmax by AdaGrad; without texts, scores are near one half."""
     random = np.random.default_rng(seed)
