@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "customer_segments": reports.customer_segments,
     "monthly_sales_forecast": reports.monthly_sales_forecast,
     "customer_history": reports.customer_history,
+    "customer_history_changes": reports.customer_history_changes,
     # product reports
     "product_version_counts": reports.product_version_counts,
     "products_with_several_current_versions": reports.products_with_several_current_versions,
@@ -71,6 +72,8 @@ JOBS: dict[str, Job] = {
     "gender_source_conflicts": reports.gender_source_conflicts,
     "inconsistent_sales_after_repair": reports.inconsistent_sales_after_repair,
     "invalid_sales_dates": reports.invalid_sales_dates,
+    "revenue_reconciliation": reports.revenue_reconciliation,
+    "silver_rejected_dates": reports.silver_rejected_dates,
     "unmapped_code_values": reports.unmapped_code_values,
     "raw_column_profile": reports.raw_column_profile,
     "ship_date_anomalies": reports.ship_date_anomalies,

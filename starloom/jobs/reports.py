@@ -7,6 +7,7 @@ with the default as-of time and returns the report as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import customers as CU
 from ..plans import deliveries as DL
@@ -16,6 +17,8 @@ from ..plans import modeling as ML
 from ..plans import products as P
 from ..plans import quality as Q
 from ..plans import sketches as SK
+from ..plans.gold import FACT_COLUMNS, enriched_fact
+from ..plans.silver import silver_sales
 from ..sources.tables import BRONZE_TABLES
 from . import context
 
@@ -271,6 +274,23 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return H.customer_history(context.bronze(spark, root).crm_cust_info)
 
 
+def customer_history_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of each customer that changed between consecutive record dates."""
+    return H.customer_history_changes(context.bronze(spark, root).crm_cust_info)
+
+
+def silver_rejected_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales lines with an eight-character date that names no real day."""
+    return Q.silver_rejected_dates(context.bronze(spark, root).crm_sales_details)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales amounts from the raw extract to the gold fact, with what changed on the way."""
+    raw, star = context.bronze(spark, root).crm_sales_details, _star(spark, root)
+    cleaned = silver_sales(raw.withColumn("delivered", F.col("sls_sales")), keep=("delivered",))
+    return Q.revenue_reconciliation(raw, cleaned, star.fact_sales)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buying customers per order month."""
     return SK.approx_distinct_customers_by_month(context.silver(spark, root).crm_sales_details)
@@ -288,7 +308,11 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """A one-percent Bernoulli sample of the gold sales fact."""
-    return SK.sample_rows(_star(spark, root).fact_sales)
+    star = _star(spark, root)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")  # of a line in the extract
+    raw = context.bronze(spark, root).crm_sales_details.withColumn("_line", place)
+    fact = enriched_fact(silver_sales(raw, keep=("_line",)), star.dim_products, star.dim_customers, keep=("_line",))
+    return SK.sample_rows(fact, ["_line", "product_key", "customer_key"]).select(*FACT_COLUMNS)
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:

@@ -1,26 +1,11 @@
-"""Left lookups on folded text keys, with broadcast only behind a checked size."""
+"""Left lookups on folded text keys.  Adaptive execution decides which side is small enough to broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.text import fold
 
-# The largest lookup table broadcast on the strength of an explicit row count.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the choice to Spark.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large table.  Beyond
-    the bound the join falls back to a shuffle join that adaptive execution may still convert
-    from runtime statistics.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def lookup(
     left: DataFrame,

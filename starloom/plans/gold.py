@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.cleansing import prefer_source
 from ..functions.dates import month_start
 from ..functions.text import fold
-from ..operators.joins import broadcast_if_small, lookup
+from ..operators.joins import lookup
 from ..operators.keys import dense_key
 from .silver import SILVER_CTES, Silver
 
@@ -63,9 +63,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (no end date) with their category attributes."""
     current = products.where(F.col("prd_end_dt").isNull())
-    k = broadcast_if_small(
-        categories.select(F.col("id").alias("k_id"), "cat", "subcat", "maintenance")
-    )
+    k = categories.select(F.col("id").alias("k_id"), "cat", "subcat", "maintenance")
     joined = lookup(current, k, F.col("cat_id"), F.col("k_id"))
     return joined.select(
         F.col("prd_id").alias("product_id"),
@@ -92,9 +90,10 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dense_key(rows, order, "product_key").select(*DIM_PRODUCTS_COLUMNS)
 
 
-def enriched_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def enriched_fact(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines joined to the dimension rows of their natural keys, surrogate keys and
-    attributes together.
+    attributes together.  Columns of ``sales`` named in ``keep`` pass through at the end.
 
     The fact and the flat table are both projections of this one plan, so the flat table does
     not join the fact back to the dimensions on surrogate keys: each sales line crosses the
@@ -122,7 +121,7 @@ def enriched_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
         "customer_id", "customer_number", "country", "gender", "marital_status", "birthdate",
-        "product_number", "product_name", "category", "subcategory", "production_line",
+        "product_number", "product_name", "category", "subcategory", "production_line", *keep,
     )
 
 

@@ -15,11 +15,13 @@ import dataclasses
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import int_date_fault
+from ..operators.prefix import materialize
 from ..sources import landing as L
 from ..sources.tables import BRONZE_TABLES, Bronze
 from ..sources.warehouse import Warehouse
@@ -146,11 +148,15 @@ def refresh_warehouse(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id:
     silver = Silver(**{name: spark.read.parquet(path) for name, path in paths.items()})
     customers = G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
     products = G.dim_products(silver.crm_prod_info, silver.erp_px_cat_g1v2)
-    wh.run_steps(run_id, "gold", as_of, {"dim_customers": customers, "dim_products": products})
-    saved_c = spark.read.parquet(wh.version_path("gold", "dim_customers", run_id))
-    saved_p = spark.read.parquet(wh.version_path("gold", "dim_products", run_id))
-    fact = G.fact_sales(silver.crm_sales_details, saved_p, saved_c)
-    wh.run_step(run_id, "gold", "fact_sales", as_of, fact)
+
+    def fact() -> DataFrame:
+        saved_c = spark.read.parquet(wh.version_path("gold", "dim_customers", run_id))
+        saved_p = spark.read.parquet(wh.version_path("gold", "dim_products", run_id))
+        return G.fact_sales(silver.crm_sales_details, saved_p, saved_c)
+
+    # The fact's keys only fit these dimensions, so the three become current together.
+    gold = {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
+    wh.run_steps(run_id, "gold", as_of, gold, as_one=True)
     for name in ("dim_customers", "dim_products", "fact_sales"):
         spark.read.parquet(wh.version_path("gold", name, run_id)).createOrReplaceTempView(name)
     return wh.audit().where(F.col("run_id") == run_id).select(
@@ -162,13 +168,13 @@ INCREMENTAL_TABLE = "crm_sales_details_incremental"
 
 
 def incremental_sales_load(wh: Warehouse, landing: DataFrame, run_id: str) -> DataFrame:
-    """Append the sales deliveries not loaded before; returns the deliveries appended.
+    """Load the sales deliveries that are new or have grown since; returns those loaded.
 
-    The table is partitioned by ``delivery_id``, so the loaded deliveries are recorded with the
-    data itself: each committed partition is a complete delivery.  A run that stops part-way
-    leaves only whole partitions behind (dynamic partition overwrite commits them at job end),
-    and a restart loads exactly the deliveries still missing.  Deliveries whose lines are all
-    rejected are recorded in a small marker log so they are not parsed again.
+    The table is partitioned by ``delivery_id`` and a delivery is always written whole, replacing
+    what was loaded of it before (dynamic partition overwrite commits at job end).  A small log,
+    appended last, has the number of distinct lines seen of each delivery: lines that arrive late
+    change that number, and the delivery is loaded again.  A run that stops part-way has not
+    logged its deliveries, so a restart loads them once more, with the same result.
     """
     spec = L.FILES["crm_sales_details"]
     table_path = f"{wh.root}/bronze/{INCREMENTAL_TABLE}"
@@ -176,9 +182,11 @@ def incremental_sales_load(wh: Warehouse, landing: DataFrame, run_id: str) -> Da
     marker_path = f"{wh.root}/_loaded_deliveries"
     spark = wh.spark
     sales = landing.where(F.col("file_name") == spec.file_name)
-    seen = _loaded_deliveries(spark, table_path, marker_path)
-    new = sales.join(seen, "delivery_id", "left_anti") if seen is not None else sales
-    parsed = L.parse_lines(L.data_lines(new), spec)
+    counts = sales.groupBy("delivery_id").agg(F.count_distinct("line_number").alias("lines"))
+    done = materialize(counts.join(_loaded_deliveries(spark, marker_path), ["delivery_id", "lines"], "left_anti"), "deliveries")
+    parsed = L.parse_lines(L.data_lines(sales.join(done.select("delivery_id"), "delivery_id", "left_semi")), spec)
+    # A delivery's rows meet in one task, so that each partition gets few files.
+    parsed = parsed.repartition("delivery_id")
     staged = f"{wh.root}/_staging/run={run_id}/incremental"
     parsed.write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)
@@ -190,24 +198,21 @@ def incremental_sales_load(wh: Warehouse, landing: DataFrame, run_id: str) -> Da
         L.valid_rows(parsed, spec).write.mode("overwrite").partitionBy("delivery_id").parquet(table_path)
     finally:
         spark.conf.set(conf, previous)
-    done = new.select("delivery_id").distinct().withColumn("run_id", F.lit(run_id))
+    done = done.withColumn("run_id", F.lit(run_id))
     done.coalesce(1).write.mode("append").parquet(marker_path)
     return done
 
 
-def _loaded_deliveries(spark, table_path: str, marker_path: str) -> DataFrame | None:
-    parts = []
-    for path in (table_path, marker_path):
-        try:
-            parts.append(spark.read.parquet(path).select(F.col("delivery_id").cast("bigint")).distinct())
-        except Exception:
-            continue
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def _loaded_deliveries(spark, marker_path: str) -> DataFrame:
+    """Deliveries loaded so far, with the most distinct lines seen of each."""
+    schema = "delivery_id bigint, lines bigint, run_id string"
+    try:
+        log_rows = spark.read.schema(schema).parquet(marker_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log_rows = spark.createDataFrame([], schema)
+    return log_rows.groupBy("delivery_id").agg(F.max("lines").alias("lines"))
 
 
 def read_incremental(wh: Warehouse) -> DataFrame:

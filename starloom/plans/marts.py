@@ -52,7 +52,7 @@ def sales_by_country(flat: DataFrame) -> DataFrame:
         _sum_long("sales_amount").alias("sales_amount"),
     )
     total = F.sum("sales_amount").over(Window.partitionBy())
-    return per.withColumn("share", F.col("sales_amount").cast("double") / total)
+    return per.withColumn("share", F.try_divide(F.col("sales_amount").cast("double"), total))
 
 
 def sales_by_category(flat: DataFrame) -> DataFrame:

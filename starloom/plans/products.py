@@ -164,7 +164,8 @@ def products_never_sold(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Product numbers of the product dimension that no sales line names (after folding), with their
     smallest category id and latest start date.
     """
-    sold = sales.select(fold(F.col("sls_prd_key")).alias("_sold"))
+    # An anti-join cannot split a hot key of its right side, so each product is kept once.
+    sold = sales.select(fold(F.col("sls_prd_key")).alias("_sold")).distinct()
     unsold = products.join(sold, fold(F.col("product_number")) == F.col("_sold"), "left_anti")
     return unsold.groupBy("product_number").agg(
         F.min("category_id").alias("category_id"), F.max("start_date").alias("start_date")

@@ -33,7 +33,8 @@ def customers_without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame
     """Customer ids of the dimension that no sales line names, with the smallest customer number and
     latest create date among their rows.
     """
-    buyers = sales.select(F.col("sls_cust_id").alias("_cid"))
+    # An anti-join cannot split a hot key of its right side, so each buyer is kept once.
+    buyers = sales.select(F.col("sls_cust_id").alias("_cid")).distinct()
     idle = customers.join(buyers, F.col("customer_id") == F.col("_cid"), "left_anti")
     return idle.groupBy("customer_id").agg(
         F.min("customer_number").alias("customer_number"), F.max("create_date").alias("create_date")
@@ -88,7 +89,7 @@ def erp_match_rates(customers: DataFrame, demographics: DataFrame, locations: Da
         ).select(F.lit(source).alias("source"), "*")
 
     both = rate("erp_cust_az12", demographics).unionByName(rate("erp_loc_a101", locations))
-    return both.withColumn("match_rate", F.col("matched") / F.col("customers"))
+    return both.withColumn("match_rate", F.try_divide(F.col("matched"), F.col("customers")))
 
 
 def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -137,6 +138,45 @@ def invalid_sales_dates(bronze_sales: DataFrame) -> DataFrame:
     )
 
 
+def silver_rejected_dates(bronze_sales: DataFrame) -> DataFrame:
+    """Raw sales lines with a date of eight characters that names no real day, and how many they have.
+
+    These are the values that the silver load counts and warns of.
+    """
+    rejected = [(F.coalesce(int_date_fault(F.col(c)), F.lit("")) == "not_a_date").cast("int") for c in DATE_COLUMNS]
+    counted = bronze_sales.withColumn("rejected_values", rejected[0] + rejected[1] + rejected[2])
+    return counted.where(F.col("rejected_values") > 0)
+
+
+def revenue_reconciliation(bronze_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per order year, what repairs and duplicate keys add to or take from the delivered sales amount.
+
+    ``sales`` are the cleaned lines with the delivered amount as ``delivered``.  In each year,
+    source_amount + repair_amount + fan_out_amount = gold_amount.  Lines without a usable order date
+    have a year of their own, NULL; a NULL amount adds nothing.
+    """
+    def total(amount):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("long")
+
+    cleaned = sales.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("source_lines"),
+        total("delivered").alias("source_amount"),
+        F.count(F.when(~F.col("delivered").eqNullSafe(F.col("sls_sales")), 1)).alias("repaired_lines"),
+        total("sls_sales").alias("_cleaned"),
+    )
+    unlinked = F.col("customer_key").isNull() | F.col("product_key").isNull()
+    gold = fact.groupBy(F.year("order_date").alias("_year")).agg(
+        F.count(F.lit(1)).alias("gold_lines"),
+        total("sales_amount").alias("gold_amount"),
+        total(F.when(unlinked, F.col("sales_amount"))).alias("unlinked_amount"),
+    )
+    return cleaned.join(gold, F.col("order_year").eqNullSafe(F.col("_year"))).select(
+        "order_year", "source_lines", "source_amount", "repaired_lines",
+        (F.col("_cleaned") - F.col("source_amount")).alias("repair_amount"), "gold_lines",
+        (F.col("gold_amount") - F.col("_cleaned")).alias("fan_out_amount"), "gold_amount", "unlinked_amount",
+    )
+
+
 def _unmapped(df: DataFrame, table: str, column: str, cleaned, fallback_cond) -> DataFrame:
     return (
         df.select(F.col(column).alias("raw_value"), cleaned.alias("cleaned_value"), fallback_cond.alias("_fb"))
@@ -193,9 +233,18 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.count_distinct("value").alias("distinct_values"),
             F.min(F.when(text, F.length("value"))).alias("min_length"),
             F.max(F.when(text, F.length("value"))).alias("max_length"),
-            F.when(F.first("is_text"), F.count(F.when(padded, 1))).alias("padded"),
+            F.count(F.when(padded, 1)).alias("padded"),
+        )
+        # Joined to the list of columns, so that those of an empty table are reported too.
+        columns = df.sparkSession.createDataFrame(
+            [(c, c in strings) for c in df.columns], "column_name string, _text boolean"
+        )
+        zero = F.lit(0).cast("long")
+        prof = columns.join(prof, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            *[F.coalesce(c, zero).alias(c) for c in ("rows", "nulls", "distinct_values")],
+            "min_length", "max_length", F.when(F.col("_text"), F.coalesce("padded", zero)).alias("padded"),
         )
-        prof = prof.select(F.lit(name).alias("table_name"), "*")
         out = prof if out is None else out.unionByName(prof)
     return out
 
@@ -358,6 +407,35 @@ SELECT column_name, fault, count(*) AS values_count, count(DISTINCT v) AS distin
 FROM f WHERE fault IS NOT NULL GROUP BY column_name, fault
 """
 
+_REJECTED_DATES = " + ".join(
+    f"CASE WHEN length(CAST({c} AS VARCHAR)) = 8 AND try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') IS NULL THEN 1 ELSE 0 END"
+    for c in DATE_COLUMNS
+)
+SILVER_REJECTED_DATES_SQL = f"""
+SELECT * FROM (SELECT *, CAST({_REJECTED_DATES} AS INTEGER) AS rejected_values FROM crm_sales_details) AS s
+WHERE rejected_values > 0"""
+
+REVENUE_RECONCILIATION_SQL = f"""WITH {GOLD_CTES},
+raw AS (
+    SELECT s.*, d.sls_sales AS delivered FROM silver_sales s POSITIONAL JOIN crm_sales_details d
+),
+c AS (
+    SELECT year(sls_order_dt) AS y, count(*) AS source_lines, coalesce(sum(delivered), 0) AS source_amount,
+           count(*) FILTER (WHERE delivered IS DISTINCT FROM sls_sales) AS repaired_lines,
+           coalesce(sum(sls_sales), 0) AS cleaned
+    FROM raw GROUP BY 1
+),
+g AS (
+    SELECT year(order_date) AS y, count(*) AS gold_lines, coalesce(sum(sales_amount), 0) AS gold_amount,
+           coalesce(sum(sales_amount) FILTER (WHERE customer_key IS NULL OR product_key IS NULL), 0) AS unlinked
+    FROM fact_sales GROUP BY 1
+)
+SELECT CAST(c.y AS INTEGER) AS order_year, source_lines, CAST(source_amount AS BIGINT) AS source_amount,
+       repaired_lines, CAST(cleaned - source_amount AS BIGINT) AS repair_amount, gold_lines,
+       CAST(gold_amount - cleaned AS BIGINT) AS fan_out_amount, CAST(gold_amount AS BIGINT) AS gold_amount,
+       CAST(unlinked AS BIGINT) AS unlinked_amount
+FROM c JOIN g ON c.y IS NOT DISTINCT FROM g.y"""
+
 UNMAPPED_CODE_VALUES_SQL = """
 SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name,
        cst_marital_status AS raw_value, 'N/A' AS cleaned_value, count(*) AS rows

@@ -59,6 +59,11 @@ def approx_top_products(sales: DataFrame, support: float = 0.01) -> DataFrame:
     return counts.where(F.col("estimated_lines") >= F.lit(support * total))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, identity: list[str], fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
+    """Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    A row's draw is a hash of the seed and its ``identity`` columns, so it doesn't depend on how the
+    rows were joined or partitioned.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 40))
+    return df.where(draw < int(fraction * (1 << 40)))

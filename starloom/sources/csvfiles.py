@@ -2,9 +2,8 @@
 
 The files are read as text, one row per line, and parsed by the same rules as the landing area
 (:mod:`starloom.sources.landing`): one trailing carriage return dropped, a split on every comma,
-fields bound by position, empty fields NULL, other text kept exactly.  Files carry no line
-numbers, so the header is recognised by its content: a line equal to the file's header after
-removing a leading byte-order mark and a trailing carriage return is skipped.
+fields bound by position, empty fields NULL, other text kept exactly.  The first line of each file
+is its header and is skipped, whatever it holds.
 
 A folder named ``delivery_id=<n>`` around the files supplies each row's delivery id.
 """
@@ -14,22 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .landing import FILES, drop_trailing_cr, parse_fields, split_fields
+from .landing import FILES, parse_fields, split_fields
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` with the file each came from.
+    """Lines of the text files under ``path`` but for each file's first, with the file they came from.
 
     Only a line feed ends a line, so a carriage return before it stays part of the line, as
-    delivered.  Files are split across tasks like any text input.
+    delivered.  Files are split across tasks like any text input; ids rise along a task's lines, so
+    the smallest id among those of a file's first part is its first line.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     extra = ["delivery_id"] if "delivery_id" in lines.columns else []
-    return lines.select(
+    numbered = lines.select(
         *[F.col(c).cast("bigint").alias(c) for c in extra],
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"),
     )
+    first = numbered.where(F.col("_start") == 0).groupBy("source_file").agg(F.min("_id").alias("_id"))
+    return numbered.join(first, ["source_file", "_id"], "left_anti").select(*extra, "source_file", "line")
 
 
 def load_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
@@ -43,10 +47,8 @@ def load_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, Dat
     lines = read_lines(spark, path)
     if "delivery_id" not in lines.columns:
         lines = lines.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    text = F.regexp_replace(drop_trailing_cr(F.col("line")), "^\ufeff", "")
-    data = lines.where(text != F.lit(spec.header))
     values, reason = parse_fields(split_fields(F.col("line")), spec)
-    parsed = data.select("delivery_id", "source_file", "line", *values, reason.alias("reason"))
+    parsed = lines.select("delivery_id", "source_file", "line", *values, reason.alias("reason"))
     rows = parsed.where(F.col("reason").isNull()).select("delivery_id", *spec.columns)
     rejects = parsed.where(F.col("reason").isNotNull()).select(
         "delivery_id", "source_file", "line", "reason"

@@ -72,19 +72,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a scan's rows over the session's cores when it has fewer input splits.
-
-    A table stored as one large row group is read by one task, and every stage up to the first
-    shuffle (cleaning, broadcast joins, writes) then runs on one core.  A large input splits into
-    many more pieces than there are cores, so this never adds a shuffle where data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``; bronze tables get their declared schema."""
     reader = spark.read
@@ -108,10 +95,8 @@ class Bronze:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Bronze":
-        """The six extracts; sales lines, the table that grows large, use every core."""
-        tables = {name: read_table(spark, root, name) for name in BRONZE_TABLES}
-        tables["crm_sales_details"] = spread_over_cores(tables["crm_sales_details"])
-        return cls(**tables)
+        """The six extracts under ``root``."""
+        return cls(**{name: read_table(spark, root, name) for name in BRONZE_TABLES})
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +66,15 @@ class Warehouse:
     def create_layers(self, reset: bool = False) -> None:
         """Create the bronze, silver and gold namespaces in the session catalog.
 
-        ``reset`` drops them first (their tables are external, so stored versions stay).
+        ``reset`` starts the warehouse anew: the namespaces are dropped first, and a log row per
+        table withdraws its published version, so that nothing loaded before is current.  Stored
+        versions stay on disk until the folder is cleared.
         """
+        if reset:
+            withdrawn = [StepResult(r.layer, r.table_name, None, "reset", 0.0, None)
+                         for r in self.published().select("layer", "table_name").collect()]
+            if withdrawn:
+                self.record_all("reset", withdrawn, None)
         for layer in LAYERS:
             if reset:
                 self.spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
@@ -121,7 +130,7 @@ class Warehouse:
             path, rows = self.write_version(df, layer, table, run_id)
         except Exception as exc:
             self.record(run_id, StepResult(layer, table, None, "failed", time.monotonic() - start,
-                                           f"{type(exc).__name__}: {exc}"[:4000]), as_of)
+                                           f"{type(exc).__name__}: {exc}"), as_of)
             raise
         self.record(run_id, StepResult(layer, table, rows, "succeeded", time.monotonic() - start,
                                        None, path), as_of)
@@ -129,30 +138,40 @@ class Warehouse:
         return rows
 
     def run_steps(self, run_id: str, layer: str, as_of: dt.datetime | None,
-                  tables: dict[str, DataFrame]) -> dict[str, int]:
+                  tables: dict[str, DataFrame | Callable[[], DataFrame]],
+                  as_one: bool = False) -> dict[str, int]:
         """Write several tables of one layer, then publish them with a single log append.
 
-        Each table is written as a complete new version in turn.  If one fails, the tables
-        written before it are published, the failure is recorded, and the error is raised; the
-        failed table and those after it keep their previous versions.  Returns rows per table.
+        Each table is written as a complete new version in turn.  A function in place of a
+        DataFrame is called when its turn comes, and may read the versions before it.  If one
+        fails, the failure is recorded and the error is raised; the failed table and those after
+        it keep their previous versions.  The tables written before it are published, unless the
+        tables belong together (``as_one``): then all keep their previous versions.  Returns rows
+        per table.
         """
         done: list[StepResult] = []
+        schemas: dict[str, T.StructType] = {}
         failure = None
         for table, df in tables.items():
             start = time.monotonic()
             try:
+                df = df if isinstance(df, DataFrame) else df()
+                schemas[table] = df.schema
                 path, rows = self.write_version(df, layer, table, run_id)
             except Exception as exc:
                 failure = exc
                 done.append(StepResult(layer, table, None, "failed", time.monotonic() - start,
-                                       f"{type(exc).__name__}: {exc}"[:4000]))
+                                       f"{type(exc).__name__}: {exc}"))
                 break
             done.append(StepResult(layer, table, rows, "succeeded", time.monotonic() - start,
                                    None, path))
+        if failure is not None and as_one:
+            for step in done:
+                step.path = None  # rows without a path publish nothing
         self.record_all(run_id, done, as_of)
         for step in done:
-            if step.status == "succeeded":
-                self._register(layer, step.table_name, step.path, tables[step.table_name].schema)
+            if step.path is not None:
+                self._register(layer, step.table_name, step.path, schemas[step.table_name])
         if failure is not None:
             raise failure
         return {step.table_name: step.rows_written for step in done}
@@ -163,17 +182,30 @@ class Warehouse:
         return self.run_step(run_id, layer, table, as_of, df)
 
     def _register(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
+        """Point the catalog's table at ``path``.
+
+        An existing table with the same columns is moved in one step, so that readers always find
+        it; it is only created anew when its columns change.
+        """
+        name = f"{layer}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet", schema=schema)
+        if self.spark.catalog.tableExists(name):
+            known = [(f.name, f.dataType) for f in self.spark.table(name).schema.fields]
+            if known == [(f.name, f.dataType) for f in schema.fields]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
     def published(self) -> DataFrame:
-        """The current version of every published table: its newest successful step."""
-        log = self.audit().where((F.col("status") == "succeeded") & F.col("path").isNotNull())
+        """The current version of every published table: its newest successful step since a reset."""
+        log = self.audit().where("(status = 'succeeded' AND path IS NOT NULL) OR status = 'reset'")
         newest = Window.partitionBy("layer", "table_name").orderBy(
             F.col("recorded_at").desc(), F.col("run_id").desc()
         )
-        return log.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+        current = log.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+        return current.where("path IS NOT NULL")
 
     def current_path(self, layer: str, table: str) -> str | None:
         rows = (
@@ -204,7 +236,13 @@ class Warehouse:
         )
 
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+        """The load log; empty where nothing was loaded yet."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     # quality ----------------------------------------------------------------------------------
     def append_quality(self, checks: DataFrame, gate: str, run_id: str, as_of: dt.datetime) -> None:

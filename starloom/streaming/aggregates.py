@@ -128,19 +128,30 @@ def read_complete_table(spark, result_path: str) -> DataFrame:
 WEEKLY_COLUMNS = ["week_start", "week_end", "lines", "quantity", "sales_amount"]
 
 
+def dated_sales(stream: DataFrame) -> DataFrame:
+    """Valid streamed sales lines, copies included, cleaned, with a usable order date."""
+    valid = L.parse_lines(sales_lines(stream), SALES).where(F.col("_reason").isNull())
+    cleaned = silver_sales(valid, keep=("delivery_id", "line_number", "arrived_at"))
+    return cleaned.where(F.col("sls_order_dt").isNotNull())
+
+
+def future_dated_sales(stream: DataFrame) -> DataFrame:
+    """Sales lines ordered after they arrived, which :func:`weekly_sales_watermarked` leaves out."""
+    return dated_sales(stream).where(F.col("sls_order_dt") > F.to_date("arrived_at"))
+
+
 def weekly_sales_watermarked(stream: DataFrame, delay: str = "28 days") -> DataFrame:
     """Sales per ISO week (Monday to Sunday) of the cleaned order date, closed by a watermark.
 
     The event time is the order date.  A week's row is emitted once the watermark (the greatest
     order date seen minus ``delay``) passes the week's end, and never changes afterwards; lines
     whose order date is already behind the watermark when they arrive are dropped, as are lines
-    without a usable order date.  Copies of a line are dropped within the same watermark, so
+    without a usable order date and those ordered after they arrived, which
+    :func:`future_dated_sales` returns.  Copies of a line are dropped within the same watermark, so
     all state, de-duplication included, is bounded by ``delay``.
     """
-    valid = L.parse_lines(sales_lines(stream), SALES).where(F.col("_reason").isNull())
-    cleaned = silver_sales(valid, keep=("delivery_id", "line_number")).where(
-        F.col("sls_order_dt").isNotNull()
-    )
+    # An order dated after its line arrived would push the watermark past weeks still to come.
+    cleaned = dated_sales(stream).where(F.col("sls_order_dt") <= F.to_date("arrived_at"))
     rows = (
         cleaned.withColumn("_event", F.col("sls_order_dt").cast("timestamp"))
         .withWatermark("_event", delay)

@@ -23,29 +23,14 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.parquet(folder)
 
 
-# How long after a line's arrival a copy of it may still turn up.
-COPY_WINDOW = "1 day"
-
-
-def distinct_lines(stream: DataFrame, within: str | None = COPY_WINDOW) -> DataFrame:
+def distinct_lines(stream: DataFrame) -> DataFrame:
     """Each (delivery_id, line_number) once: a line read twice is a copy and is dropped.
 
-    Lines stream in arrival order and a copy repeats its line exactly, arrival time included, so
-    the seen keys only need keeping until the watermark on ``arrived_at`` (the latest arrival
-    seen minus ``within``) passes them; the state store then drops them, and its size follows
-    the lines of the last ``within`` rather than all lines ever seen.  ``within=None`` keeps
-    every key for good, for sources that do not arrive in order.
+    The keys of all lines stay in the query's durable state.  A watermark would bound it, but also
+    drop every line of a backfill or late upload without a trace.  On a cluster, use the RocksDB
+    state store, which keeps state on disk.
     """
-    keys = ["delivery_id", "line_number"]
-    if within is None:
-        return stream.dropDuplicates(keys)
-    # Watermarks need a zoned timestamp; the arrival time has none, so a zoned copy carries it.
-    return (
-        stream.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
-        .withWatermark("_arrival", within)
-        .dropDuplicatesWithinWatermark(keys)
-        .drop("_arrival")
-    )
+    return stream.dropDuplicates(["delivery_id", "line_number"])
 
 
 def sales_lines(stream: DataFrame) -> DataFrame:
@@ -53,6 +38,6 @@ def sales_lines(stream: DataFrame) -> DataFrame:
     return stream.where((F.col("file_name") == F.lit(SALES_FILE)) & (F.col("line_number") > 1))
 
 
-def sales_data_lines(stream: DataFrame, within: str | None = COPY_WINDOW) -> DataFrame:
+def sales_data_lines(stream: DataFrame) -> DataFrame:
     """Distinct data lines (not headers) of the delivered sales files."""
-    return distinct_lines(sales_lines(stream), within)
+    return distinct_lines(sales_lines(stream))

@@ -105,3 +105,35 @@ def test_refresh_twice_gives_identical_gold_tables(spark):
     second = {t: rows(wh.read("gold", t)) for t in ("dim_customers", "dim_products", "fact_sales")}
     assert first == second
     assert wh.current_path("gold", "fact_sales").endswith("run=run-b")
+
+
+def test_lines_that_arrive_late_are_loaded(spark):
+    from starloom.sources import landing as L
+
+    wh = fresh_warehouse(spark)
+    landing = spark.read.parquet(str(data_root() / "sf0.001" / "landing_lines.parquet"))
+    LD.incremental_sales_load(wh, landing.where("line_number % 3 <> 0"), "run-1")
+    LD.incremental_sales_load(wh, landing, "run-2")
+    spec = L.FILES["crm_sales_details"]
+    want = rows(L.load_file(landing, spec).select("delivery_id", "line_number", *spec.columns))
+    assert rows(LD.read_incremental(wh)) == want
+
+
+def test_gold_tables_become_current_together(spark, monkeypatch):
+    wh = fresh_warehouse(spark)
+    bronze = Bronze.read(spark, str(data_root() / "sf0.001"))
+    LD.refresh_warehouse(wh, bronze, AS_OF, "run-a")
+
+    def failing(*tables):
+        raise RuntimeError("x" * 5000)
+
+    monkeypatch.setattr(LD.G, "fact_sales", failing)
+    with pytest.raises(RuntimeError):
+        LD.refresh_warehouse(wh, bronze, AS_OF, "run-b")
+    for table in ("dim_customers", "dim_products", "fact_sales"):
+        assert wh.current_path("gold", table).endswith("run=run-a")
+    failed = wh.audit().where("status = 'failed'").first()
+    assert len(failed.error) > 5000
+    assert spark.table("gold.fact_sales").count() == wh.read("gold", "fact_sales").count()
+    wh.create_layers(reset=True)
+    assert wh.current_path("gold", "fact_sales") is None

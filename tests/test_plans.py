@@ -3,6 +3,8 @@ rows into a single task."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_root
@@ -81,15 +83,8 @@ def test_customer_id_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(cst_id)]" in plan
 
 
-def test_spreading_only_touches_inputs_with_fewer_splits_than_cores(spark, tmp_path):
-    from starloom.sources.tables import spread_over_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(10_000).repartition(cores * 2)
-    many.write.parquet(str(tmp_path / "many"))
-    wide = spark.read.parquet(str(tmp_path / "many"))
-    if wide.rdd.getNumPartitions() >= cores:
-        assert spread_over_cores(wide) is wide
-    spark.range(10).coalesce(1).write.parquet(str(tmp_path / "one"))
-    single = spark.read.parquet(str(tmp_path / "one"))
-    assert spread_over_cores(single).rdd.getNumPartitions() == cores
+def test_hot_keys_are_reduced_before_anti_joins(spark):
+    root = str(data_root() / "sf0.001")
+    for job in ("customers_without_sales", "products_never_sold"):
+        plan = plan_of(JOBS[job](spark, root))
+        assert re.search(r"LeftAnti.*?HashAggregate", plan, re.S), job
