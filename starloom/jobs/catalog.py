@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "customer_concentration": reports.customer_concentration,
     "customer_segments": reports.customer_segments,
     "monthly_sales_forecast": reports.monthly_sales_forecast,
+    "product_recommendations": reports.product_recommendations,
     "customer_history": reports.customer_history,
     "customer_history_changes": reports.customer_history_changes,
     # product reports

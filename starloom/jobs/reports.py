@@ -6,9 +6,12 @@ with the default as-of time and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.prefix import materialize
 from ..plans import customers as CU
 from ..plans import deliveries as DL
 from ..plans import history as H
@@ -16,12 +19,15 @@ from ..plans import marts as M
 from ..plans import modeling as ML
 from ..plans import products as P
 from ..plans import quality as Q
+from ..plans import recommend as RC
 from ..plans import sketches as SK
 from ..plans.gold import FACT_COLUMNS, enriched_fact
 from ..plans.silver import silver_sales
 from ..sources.tables import BRONZE_TABLES
 from . import context
 
+log = logging.getLogger(__name__)
+
 
 def _star(spark, root):
     return context.star(spark, root)
@@ -149,6 +155,21 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return ML.customer_segments(_star(spark, root).fact_sales)
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten current products for each buying customer to consider, none of them bought before.
+
+    Logs how many held-out purchases the model and plain best sellers would have recommended.
+    """
+    silver = context.silver(spark, root)
+    catalogue = materialize(RC.current_product_numbers(silver.crm_prod_info), "catalogue")
+    bought = materialize(RC.purchases(silver.crm_sales_details, catalogue), "purchases")
+    hits = RC.held_out_hits(bought, catalogue).first()
+    if hits.held_out:
+        log.info("of %d held-out purchases, the model recommends %.4f and best sellers %.4f",
+                 hits.held_out, hits.by_model, hits.by_sales)
+    return RC.recommend(bought, catalogue)[0]
+
+
 def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Linear-trend forecast of each category's next months of sales."""
     return ML.monthly_sales_forecast(_star(spark, root).sales_flat)

@@ -3,6 +3,7 @@
 * ``load_bronze``: the delivered CSV lines into six typed bronze tables plus a reject table.
 * ``load_silver``: the six bronze tables into six cleaned silver tables.
 * ``refresh_warehouse``: silver, then the gold dimensions and fact built from that silver set.
+* ``build_from_files``: a folder of delivered CSV files through bronze and silver to gold.
 * ``incremental_sales_load``: append each unseen sales delivery exactly once.
 
 Every step runs through :meth:`Warehouse.run_step`, so each writes a complete new version,
@@ -14,6 +15,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 from ..functions.dates import int_date_fault
 from ..operators.prefix import materialize
 from ..sources import landing as L
+from ..sources.csvfiles import load_csv
 from ..sources.tables import BRONZE_TABLES, Bronze
 from ..sources.warehouse import Warehouse
 from . import gold as G
@@ -164,6 +167,44 @@ def refresh_warehouse(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id:
     )
 
 
+def load_bronze_files(wh: Warehouse, folder: str, as_of: dt.datetime, run_id: str) -> Bronze:
+    """Load the delivered CSV files under ``folder`` into bronze; returns the tables as written.
+
+    The files of a table lie in ``table=<name>``, directly or in folders ``delivery_id=<n>``.  A table
+    without files is loaded empty.  Rejected lines of all files go to one reject table.  Lines of files
+    read in parallel have no number, so ``line_number`` is NULL.  If a file fails, all bronze tables keep
+    their previous versions.
+    """
+    wh.create_layers()
+    wh.define_tables("bronze", bronze_schemas())
+    number = F.lit(None).cast("bigint").alias("line_number")
+    outputs, rejects = {}, []
+    for table in BRONZE_TABLES:
+        spec = L.FILES[table]
+        rows, rejected = load_csv(wh.spark, f"{folder.rstrip('/')}/table={table}", table)
+        outputs[table] = rows.select("delivery_id", number, *spec.columns)
+        rejects.append(rejected.select("delivery_id", F.lit(spec.file_name).alias("file_name"), number, "line", "reason"))
+    outputs[REJECTS_TABLE] = reduce(DataFrame.unionByName, rejects)
+    wh.run_steps(run_id, "bronze", as_of, outputs, as_one=True)
+    written = {t: wh.spark.read.parquet(wh.version_path("bronze", t, run_id)) for t in BRONZE_TABLES}
+    return Bronze(**{t: rows.select(*L.FILES[t].columns) for t, rows in written.items()})
+
+
+def build_from_files(wh: Warehouse, folder: str, run_id: str, as_of: dt.datetime | None = None,
+                     reset: bool = False) -> DataFrame:
+    """Take a folder of delivered CSV files to the saved gold star; returns its flat sales table.
+
+    See :func:`load_bronze_files` for the folder.  ``as_of`` is the load time, by default the current
+    time in UTC.  ``reset`` first withdraws all that was loaded before.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if reset:
+        wh.create_layers(reset=True)
+    refresh_warehouse(wh, load_bronze_files(wh, folder, as_of, run_id), as_of, run_id)
+    star = {t: wh.spark.read.parquet(wh.version_path("gold", t, run_id)) for t in ("fact_sales", "dim_customers", "dim_products")}
+    return G.sales_flat(star["fact_sales"], star["dim_customers"], star["dim_products"])
+
+
 INCREMENTAL_TABLE = "crm_sales_details_incremental"
 
 

@@ -10,6 +10,7 @@ A folder named ``delivery_id=<n>`` around the files supplies each row's delivery
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Only a line feed ends a line, so a carriage return before it stays part of the line, as
     delivered.  Files are split across tasks like any text input; ids rise along a task's lines, so
-    the smallest id among those of a file's first part is its first line.
+    the smallest id among those of a file's first part is its first line.  A missing folder has no lines.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
+    try:
+        lines = spark.read.option("lineSep", "\n").text(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "source_file string, line string")
     extra = ["delivery_id"] if "delivery_id" in lines.columns else []
     numbered = lines.select(
         *[F.col(c).cast("bigint").alias(c) for c in extra],

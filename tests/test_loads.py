@@ -137,3 +137,28 @@ def test_gold_tables_become_current_together(spark, monkeypatch):
     assert spark.table("gold.fact_sales").count() == wh.read("gold", "fact_sales").count()
     wh.create_layers(reset=True)
     assert wh.current_path("gold", "fact_sales") is None
+
+
+def test_files_reach_gold_twice_alike_and_a_bad_file_changes_nothing(spark, tmp_path):
+    # Customers and sales made up for the test; the first line of each file is a header, whatever it holds.
+    files = {
+        "crm_cust_info": "1,AW1,Old,Header,M,F,2024-01-01\n7,AW7, Ann ,Lee,M,F,2024-01-01\nbad line\n",
+        "crm_sales_details": "header\nSO1,BK-1,7,20240105,20240106,20240107,10,2,5\n",
+    }
+    for table, text in files.items():
+        folder = tmp_path / f"table={table}" / "delivery_id=3"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(text)
+    wh = fresh_warehouse(spark)
+    first = rows(LD.build_from_files(wh, str(tmp_path), "run-1", AS_OF))
+    assert [(r[0], r[4], r[7]) for r in first] == [("SO1", 10, 7)]
+    assert rows(LD.build_from_files(wh, str(tmp_path), "run-2")) == first
+    assert [r.line for r in wh.read("bronze", LD.REJECTS_TABLE).collect()] == ["bad line"]
+    stamps = wh.read("silver", "crm_cust_info").select("dwh_create_date").first()
+    assert stamps[0] > AS_OF  # the current time, where none is given
+    (tmp_path / "table=erp_loc_a101").mkdir()
+    (tmp_path / "table=erp_loc_a101" / "broken.csv.gz").write_text("not compressed")
+    with pytest.raises(Exception):
+        LD.build_from_files(wh, str(tmp_path), "run-3")
+    assert wh.current_path("bronze", "crm_cust_info").endswith("run=run-2")
+    assert rows(wh.read("gold", "fact_sales"))
