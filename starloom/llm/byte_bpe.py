@@ -14,7 +14,7 @@ import codecs
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from .token_counts import safe_parts
 # How texts are cut into words before merging: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PARTS = 800_000
-REMEMBERED_STATES = 200_000
+REMEMBERED_PARTS = 400_000
+REMEMBERED_STATES = 100_000
 REMEMBERED_NEIGHBOURS = 400_000
 DECODED_AT_ONCE = 1 << 16
 
@@ -194,11 +194,15 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PARTS):
         self.merges = Merges(ranks)
-        self.transducer = Transducer(self.merges)
         self.words = regex.compile(pattern)
         self.remembered = remembered
         self.after_space: dict[str, bytes] = {}
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        """Built on first use, as workers that only decode need none."""
+        return Transducer(self.merges)
+
     def ids(self, text: str) -> list[int]:
         """The token ids of ``text``, each match of the split pattern on its own."""
         encode = self.transducer.encode
