@@ -2,7 +2,7 @@
 
 * :func:`daily_sales_totals` - per cleaned order date: lines, distinct orders, quantity, amount.
 * :func:`delivery_monitor` - per delivery: file, lines, rejects, arrival window, header check.
-* :func:`weekly_sales_watermarked` - per order week, emitted once the watermark closes the week.
+* :func:`start_weekly_sales` - per order week, closed by a watermark; late lines are set aside.
 
 Distinct counts are not a streaming aggregate, so they are built from a de-duplicated branch:
 the first sighting of each (group, value) pair contributes 1, which the state store remembers,
@@ -11,14 +11,16 @@ and the plain branch contributes the sums; both are summed per group in one aggr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.silver import SILVER_SALES_SQL, silver_sales
 from ..sources import landing as L
-from .ingest import SALES, _trigger, parsed_sales
-from .sources import distinct_lines, sales_lines
+from .ingest import SALES, _trigger, parsed_sales, write_batch_once
+from .sources import distinct_lines
 
 DAILY_COLUMNS = ["order_date", "lines", "orders", "quantity", "sales_amount"]
 
@@ -28,7 +30,8 @@ def cleaned_sales(stream: DataFrame) -> DataFrame:
     valid = parsed_sales(stream).where(F.col("_reason").isNull()).select(
         "delivery_id", "line_number", "arrived_at", *SALES.columns
     )
-    return silver_sales(valid).withColumnRenamed("sls_order_dt", "order_date")
+    cleaned = silver_sales(valid, keep=("delivery_id", "line_number", "arrived_at"))
+    return cleaned.withColumnRenamed("sls_order_dt", "order_date")
 
 
 def daily_sales_totals(stream: DataFrame) -> DataFrame:
@@ -125,75 +128,132 @@ def read_complete_table(spark, result_path: str) -> DataFrame:
     return spark.read.parquet(f"{root}/version={version}")
 
 
-WEEKLY_COLUMNS = ["week_start", "week_end", "lines", "quantity", "sales_amount"]
+WEEKLY_COLUMNS = [
+    "week_start", "week_end", "lines", "quantity", "sales_amount", "late_lines", "future_lines", "closed",
+]
+WEEKLY_DELAY_DAYS = 1826
+OPEN_WEEKS = "week_start date, lines bigint, quantity bigint, sales_amount bigint, latest_order date"
+SET_ASIDE = (
+    "delivery_id bigint, line_number bigint, arrived_at timestamp, week_start date, order_date date, "
+    "quantity bigint, sales_amount bigint, reason string"
+)
 
 
-def dated_sales(stream: DataFrame) -> DataFrame:
-    """Valid streamed sales lines, copies included, cleaned, with a usable order date."""
-    valid = L.parse_lines(sales_lines(stream), SALES).where(F.col("_reason").isNull())
-    cleaned = silver_sales(valid, keep=("delivery_id", "line_number", "arrived_at"))
-    return cleaned.where(F.col("sls_order_dt").isNotNull())
+def start_weekly_sales(
+    stream: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    delay_days: int = WEEKLY_DELAY_DAYS,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Add up sales per ISO week (Monday to Sunday) of the cleaned order date, and close old weeks.
+
+    The watermark is the greatest order date seen minus ``delay_days``.  A week that ends before it
+    is written to ``closed`` once and never changes.  Lines of a closed week that arrive later go
+    to ``set_aside``, as do lines ordered after they arrived, which would push the watermark past
+    weeks still to come.  Every line with a usable order date is thus in exactly one place.
+
+    Orders are delivered up to six years after their date, nineteen in twenty within about five,
+    which is the default delay: a longer one would hardly ever close a week.
+
+    Each micro-batch writes its own folders, the weeks still open last, so a replayed batch
+    replaces its earlier attempt.  Spark's own watermark would drop late lines without a trace.
+    """
+    if delay_days < 0:
+        raise ValueError("delay_days must not be negative")
+    root = result_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id:
+            before = spark.read.schema(OPEN_WEEKS).parquet(f"{root}/open/_batch={batch_id - 1}")
+        else:
+            before = spark.createDataFrame([], OPEN_WEEKS)
+        reason = F.when(F.col("order_date") > F.to_date("arrived_at"), "future").when(
+            _ends_before("week_start", _watermark(before, delay_days)), "late"
+        )
+        lines = batch.withColumn("reason", reason).persist()
+        try:
+            write_batch_once(lines.where(F.col("reason").isNotNull()), f"{root}/set_aside", batch_id)
+            in_time = lines.where(F.col("reason").isNull()).select(
+                "week_start", F.lit(1).alias("lines"), "quantity", "sales_amount",
+                F.col("order_date").alias("latest_order"),
+            )
+            weeks = before.unionByName(in_time).groupBy("week_start").agg(
+                *(F.sum(c).alias(c) for c in ("lines", "quantity", "sales_amount")),
+                F.max("latest_order").alias("latest_order"),
+            ).persist()
+            try:
+                ended = _ends_before("week_start", _watermark(weeks, delay_days))
+                write_batch_once(weeks.where(ended), f"{root}/closed", batch_id)
+                write_batch_once(weeks.where(~ended), f"{root}/open", batch_id)
+            finally:
+                weeks.unpersist()
+        finally:
+            lines.unpersist()
+
+    dated = cleaned_sales(stream).where(F.col("order_date").isNotNull()).select(
+        "delivery_id", "line_number", "arrived_at",
+        F.trunc("order_date", "week").alias("week_start"), "order_date",
+        F.col("sls_quantity").cast("long").alias("quantity"),
+        F.col("sls_sales").cast("long").alias("sales_amount"),
+    )
+    writer = dated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def _watermark(weeks: DataFrame, delay_days: int) -> date | None:
+    """The greatest order date of ``weeks`` minus the delay; its own week is always still open."""
+    return weeks.agg(F.date_sub(F.max("latest_order"), delay_days)).first()[0]
 
 
-def future_dated_sales(stream: DataFrame) -> DataFrame:
-    """Sales lines ordered after they arrived, which :func:`weekly_sales_watermarked` leaves out."""
-    return dated_sales(stream).where(F.col("sls_order_dt") > F.to_date("arrived_at"))
+def _ends_before(week_start: str, watermark: date | None) -> Column:
+    """Whether the week's Sunday lies before the watermark; no week does while there is none."""
+    if watermark is None:
+        return F.lit(False)
+    return F.date_add(week_start, 6) < F.lit(watermark)
 
 
-def weekly_sales_watermarked(stream: DataFrame, delay: str = "28 days") -> DataFrame:
-    """Sales per ISO week (Monday to Sunday) of the cleaned order date, closed by a watermark.
+def read_weekly_sales(spark: SparkSession, result_path: str) -> DataFrame:
+    """All dated sales lines per order week, from what :func:`start_weekly_sales` wrote.
 
-    The event time is the order date.  A week's row is emitted once the watermark (the greatest
-    order date seen minus ``delay``) passes the week's end, and never changes afterwards; lines
-    whose order date is already behind the watermark when they arrive are dropped, as are lines
-    without a usable order date and those ordered after they arrived, which
-    :func:`future_dated_sales` returns.  Copies of a line are dropped within the same watermark, so
-    all state, de-duplication included, is bounded by ``delay``.
+    ``late_lines`` of them came after their week was closed and ``future_lines`` were ordered after
+    they arrived; the others make up the week's own figures.
     """
-    # An order dated after its line arrived would push the watermark past weeks still to come.
-    cleaned = dated_sales(stream).where(F.col("sls_order_dt") <= F.to_date("arrived_at"))
-    rows = (
-        cleaned.withColumn("_event", F.col("sls_order_dt").cast("timestamp"))
-        .withWatermark("_event", delay)
-        .dropDuplicatesWithinWatermark(["delivery_id", "line_number"])
+    root = result_path.rstrip("/")
+    of_batch = ", _batch bigint"
+    weeks_open = spark.read.schema(OPEN_WEEKS + of_batch).parquet(f"{root}/open")
+    newest = weeks_open.agg(F.max("_batch")).first()[0]
+    none = F.lit(0).cast("long")
+    figures = ["week_start", "lines", "quantity", "sales_amount"]
+
+    def weeks(df: DataFrame, closed: bool) -> DataFrame:
+        return df.select(*figures, none.alias("late_lines"), none.alias("future_lines"), F.lit(closed).alias("closed"))
+
+    closed = spark.read.schema(OPEN_WEEKS + of_batch).parquet(f"{root}/closed").where(F.col("_batch") <= newest)
+    late = F.col("reason") == "late"
+    set_aside = read_set_aside(spark, root).where(F.col("_batch") <= newest).select(
+        "week_start", F.lit(1).cast("long").alias("lines"), "quantity", "sales_amount",
+        late.cast("long").alias("late_lines"), (~late).cast("long").alias("future_lines"), late.alias("closed"),
     )
-    # 1970-01-01 was a Thursday, so weeks aligned to Monday start four days later.
-    week = F.window("_event", "7 days", startTime="4 days")
     return (
-        rows.groupBy(week.alias("_week"))
+        weeks(closed, True)
+        .unionByName(weeks(weeks_open.where(F.col("_batch") == newest), False))
+        .unionByName(set_aside)
+        .groupBy("week_start")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("sls_quantity").cast("long").alias("quantity"),
-            F.sum("sls_sales").cast("long").alias("sales_amount"),
-        )
-        .select(
-            F.col("_week.start").cast("date").alias("week_start"),
-            F.date_sub(F.col("_week.end").cast("date"), 1).alias("week_end"),
-            "lines",
-            "quantity",
-            "sales_amount",
+            *(F.sum(c).alias(c) for c in (*figures[1:], "late_lines", "future_lines")),
+            F.max("closed").alias("closed"),
         )
+        .withColumn("week_end", F.date_add("week_start", 6))
+        .select(*WEEKLY_COLUMNS)
     )
 
 
-def start_weekly_sales(
-    stream: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    delay: str = "28 days",
-    available_now: bool = False,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Append each closed week to a Parquet sink (exactly once through the sink's commit log)."""
-    writer = (
-        weekly_sales_watermarked(stream, delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", result_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, processing_time).start()
-
+def read_set_aside(spark: SparkSession, result_path: str) -> DataFrame:
+    """The late and future-dated lines that :func:`start_weekly_sales` set aside, with the reason."""
+    return spark.read.schema(SET_ASIDE + ", _batch bigint").parquet(f"{result_path.rstrip('/')}/set_aside")
 
 
 # DuckDB statements over the landing table stating what the running aggregates hold once every
