@@ -1,10 +1,12 @@
 """Scores texts by how likely a language model finds them.
 
-A log-bilinear model predicts each word's class from the two words before it.  Frequent words are
-classes of their own; the others share classes by their last letters, and within a class a word is
-as likely as it is frequent in the corpus.  Every training document takes part: all words are
-counted, and each partition trains the model on its own documents by noise-contrastive
-estimation, after which the partitions' parameters are averaged.
+A log-bilinear model predicts each word from the two words before it.  The words are the leaves of a
+tree, ordered by their last letters: the root chooses among groups, and each group is a binary tree.  A
+word's probability is the product of the choices on its way from the root, so that probabilities sum to
+one at a cost that grows with the logarithm of the vocabulary.  Every word that tasks hold has vectors of its own.  The rarer ones share leaves by their
+last letters, and within a leaf a word is as likely as it is frequent in the corpus.  Every training
+document takes part: all words are counted, and each partition trains the model on its own documents,
+after which the partitions' parameters are averaged.
 
 Word counts are exact for any vocabulary.  Tasks hold the counts of frequent words only; the rest
 are joined to the documents that use them.
@@ -25,15 +27,15 @@ from pyspark.sql import functions as F
 from ..operators.prefix import materialize
 from .batches import byte_batches
 
-FREQUENT_WORDS = 1 << 18  # at most so many words are held by each task
-SINGLE_CLASSES = 384
-SHARED_CLASSES = 127
-CLASSES = 1 + SINGLE_CLASSES + SHARED_CLASSES
-END = b""  # the token after a text's last word, and class 0
+FREQUENT_WORDS = 1 << 18  # at most so many words are held by each task, and have own vectors
+SHARED_LEAVES = 127
+GROUPS = 64
+END = b""  # the token after a text's last word
 CONTEXT = 2
 DIMENSIONS = 16
-NOISE = 64
-BATCH = 2048
+BATCH = 1024
+BLOCK = 8192  # rows of the model that are averaged together
+SQUARES = 0.01  # what AdaGrad starts from, which keeps the first steps of rare words small
 ROUNDS = 2
 COUNTED_AT_ONCE = 300_000
 
@@ -48,9 +50,9 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def shared_class(word: bytes) -> int:
-    """The class of a word that has none of its own, by its last two bytes."""
-    return 1 + SINGLE_CLASSES + (word[-1] * 31 + word[-2:][0]) % SHARED_CLASSES
+def shared_leaf(word: bytes) -> int:
+    """Which of the shared leaves a word has that is not held, by its last two bytes."""
+    return (word[-1] * 31 + word[-2:][0]) % SHARED_LEAVES
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -84,13 +86,13 @@ class Numbers(dict):
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their counts and classes, and what is known of all words."""
+    """Held words in the order of their leaves, with their counts, and what is known of all words."""
 
     frequent: list[bytes]
     counts: np.ndarray
     tokens: int
     distinct: int
-    shared_mass: np.ndarray  # per class, the sum of n + 0.5 over its words, and 0.5 for unknown ones
+    shared_mass: np.ndarray  # per shared leaf, the sum of n + 0.5 over its words, and 0.5 for unknown ones
 
     def __post_init__(self):
         self.number = None
@@ -98,16 +100,12 @@ class Vocabulary:
     def prepare(self) -> None:
         """Build the lookup on first use in a task, which is smaller to send without it."""
         if self.number is None:
-            self.classes = np.zeros(len(self.frequent), np.uint16)
-            ranked = [i for i in np.argsort(-self.counts, kind="stable").tolist() if self.frequent[i] != END]
-            for rank, i in enumerate(ranked):
-                self.classes[i] = 1 + rank if rank < SINGLE_CLASSES else shared_class(self.frequent[i])
             self.logs = np.log10(self.counts + 0.5)
             self.number = Numbers(zip(self.frequent, range(len(self.frequent))))
 
 
 def vocabulary(counts: DataFrame, most: int = FREQUENT_WORDS) -> Vocabulary:
-    """Choose the frequent words from all words' counts, and add up the others by class."""
+    """Choose the words to hold from all words' counts, and add up the others by shared leaf."""
     size = F.floor(F.log2("n") * 8)
     sizes = sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect(), reverse=True)
     taken, least = 0, None
@@ -116,34 +114,33 @@ def vocabulary(counts: DataFrame, most: int = FREQUENT_WORDS) -> Vocabulary:
         if taken > most:
             break
         least = row["size"]
-    frequent = counts.where(size >= least if least is not None else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    found = Vocabulary(
-        frequent["word"].to_pylist(), frequent["n"].to_numpy(), sum(r["tokens"] for r in sizes), sum(r["words"] for r in sizes), np.zeros(0)
-    )
-    single = set([w for w in found.frequent if w != END][:SINGLE_CLASSES])
+    held = (F.length("word") == 0) | (size >= least if least is not None else F.lit(False))
+    frequent = counts.where(held).toArrow()
+    number = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
+    number.setdefault(END, 0)
+    ordered = sorted(number, key=lambda word: word[::-1])
 
     def mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES)
+        total = np.zeros(SHARED_LEAVES)
         for batch in batches:
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                if word != END and word not in single:
-                    total[shared_class(word)] += n + 0.5
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(total)], ["class", "mass"])
+                total[shared_leaf(word)] += n + 0.5
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SHARED_LEAVES)), pa.array(total)], ["leaf", "mass"])
 
-    found.shared_mass = np.full(CLASSES, 0.5)
-    for row in counts.mapInArrow(mass, "class bigint, mass double").groupBy("class").agg(F.sum("mass").alias("mass")).collect():
-        found.shared_mass[row["class"]] += row["mass"]
-    return found
+    shared_mass = np.full(SHARED_LEAVES, 0.5)
+    for row in counts.where(~held).mapInArrow(mass, "leaf bigint, mass double").groupBy("leaf").agg(F.sum("mass").alias("mass")).collect():
+        shared_mass[row["leaf"]] += row["mass"]
+    return Vocabulary(ordered, np.array([number[w] for w in ordered]), sum(r["tokens"] for r in sizes), sum(r["words"] for r in sizes), shared_mass)
 
 
 ENCODED = (
-    "doc_id bigint, held_out boolean, n_tokens bigint, classes binary, frequent_log double, single_log double, "
+    "doc_id bigint, held_out boolean, n_tokens bigint, leaves binary, frequent_log double, "
     "rare array<struct<word: binary, n: bigint>>"
 )
 
 
 def encoded(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """Per document: its tokens' classes, sums of log10(n + 0.5) over frequent words, and its rare words."""
+    """Per document: its tokens' leaves, the sum of log10(n + 0.5) over held words, and its rare words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -159,151 +156,216 @@ def encoded(docs: DataFrame, shared: Broadcast) -> DataFrame:
                     tokens = words(text)
                     numbers = np.fromiter(map(number_of, tokens), np.int64, len(tokens))
                     frequent = numbers >= 0
-                    classes = np.zeros(len(tokens) + 1, "<u2")
-                    classes[:-1][frequent] = known.classes[numbers[frequent]]
+                    leaves = np.full(len(tokens) + 1, end, "<i4")
+                    leaves[:-1][frequent] = numbers[frequent]
                     rare = [tokens[i] for i in np.flatnonzero(~frequent).tolist()]
-                    classes[:-1][~frequent] = [shared_class(w) for w in rare]
-                    logs = known.logs[numbers[frequent]]
-                    end_log = known.logs[end] if end >= 0 else np.log10(0.5)
-                    alone = logs[classes[:-1][frequent] <= SINGLE_CLASSES].sum() + end_log
+                    leaves[:-1][~frequent] = [len(known.frequent) + shared_leaf(w) for w in rare]
                     uses = [{"word": w, "n": n} for w, n in Counter(rare).items()]
-                    rows.append((len(tokens) + 1, classes.tobytes(), logs.sum() + end_log, alone, uses))
-                types = (pa.int64(), pa.binary(), pa.float64(), pa.float64(), rare_type)
+                    rows.append((len(tokens) + 1, leaves.tobytes(), known.logs[numbers[frequent]].sum() + known.logs[end], uses))
+                types = (pa.int64(), pa.binary(), pa.float64(), rare_type)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 of = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [of["doc_id"], of["held_out"], *columns],
-                    ["doc_id", "held_out", "n_tokens", "classes", "frequent_log", "single_log", "rare"],
+                    ["doc_id", "held_out", "n_tokens", "leaves", "frequent_log", "rare"],
                 )
                 start += len(texts)
 
     return docs.select(F.col("doc_id").cast("bigint"), held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(encode, ENCODED)
 
 
-def with_context(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens' classes, and the classes of the two tokens before each; ends stand before a text."""
-    before = np.zeros(CONTEXT, "<u2").tobytes()
-    joined = np.frombuffer(b"".join(before + t for t in texts), "<u2").astype(np.int64)
-    sizes = np.array([len(t) // 2 for t in texts], np.int64)
+def with_context(texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' leaves, and the leaves of the two tokens before each; ends stand before a text."""
+    before = np.full(CONTEXT, end, "<i4").tobytes()
+    joined = np.frombuffer(b"".join(before + t for t in texts), "<i4")
+    sizes = np.array([len(t) // 4 for t in texts], np.int64)
     starts = np.cumsum(sizes + CONTEXT) - sizes
     at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     return joined[at], np.stack([joined[at - 1], joined[at - 2]], 1)
 
 
 @dataclass
-class LogBilinear:
-    """Context and target vectors of the classes, a matrix for each place in the context, and biases."""
+class Tree:
+    """The groups of the leaves, and the ways to them.  Node k parts the leaves before k from the others."""
 
-    context: np.ndarray
-    places: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    group: np.ndarray  # per leaf
+    group_bias: np.ndarray  # per group, the log of its share by frequency
+    first: np.ndarray  # per leaf, where its way starts in ``nodes``
+    nodes: np.ndarray
+    bias: np.ndarray  # per node, the log-odds of turning right by frequency
+    end: int
 
     @classmethod
-    def start(cls, noise: np.ndarray, seed: int = 0) -> "LogBilinear":
-        """Small random vectors, with which each class is as likely as it is frequent."""
-        random = np.random.default_rng(seed)
-        vectors = random.normal(0, 0.1, (2, CLASSES, DIMENSIONS))
-        return cls(vectors[0], np.stack([np.eye(DIMENSIONS)] * CONTEXT), vectors[1], np.log(noise))
+    def of(cls, mass: np.ndarray, end: int) -> "Tree":
+        """Form groups of like mass and halve it at each node, as nearly as the leaves' order allows."""
+        total = np.concatenate([[0.0], np.cumsum(mass)])
+        leaves = np.arange(len(mass))
+        _, starts, group = np.unique(((total[:-1] + mass / 2) * (GROUPS / total[-1])).astype(np.int64), return_index=True, return_inverse=True)
+        ends = np.append(starts[1:], len(mass))
+        low, high = starts[group], ends[group]
+        bias, of, ways = np.zeros(len(mass), np.float32), [leaves[:0]], [leaves[:0]]
+        while len(leaves):
+            on = high - low > 1
+            leaves, low, high = leaves[on], low[on], high[on]
+            node = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            bias[node] = np.log((total[high] - total[node]) / (total[node] - total[low]))
+            of.append(leaves)
+            ways.append(node)
+            right = leaves >= node
+            low, high = np.where(right, node, low), np.where(right, high, node)
+        of = np.concatenate(of)
+        first = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(mass)))])
+        nodes = np.concatenate(ways)[np.argsort(of, kind="stable")].astype(np.int32)
+        return cls(group, np.log((total[ends] - total[starts]) / total[-1]), first, nodes, bias, end)
+
+    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes on the ways to ``leaves``, one way after another, and the ways' sizes."""
+        start = self.first.take(leaves)
+        sizes = self.first.take(leaves + 1) - start
+        at = np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+        return self.nodes.take(at + np.arange(len(at))), sizes
+
+
+def _summed(number: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each of ``n`` numbers."""
+    return np.stack([np.bincount(number, part, n) for part in values.T], 1).astype(np.float32)
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in (self.context, self.places, self.target, self.bias)]).astype(np.float32)
 
-    @classmethod
-    def from_flat(cls, flat: np.ndarray) -> "LogBilinear":
-        shapes = [(CLASSES, DIMENSIONS), (CONTEXT, DIMENSIONS, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,)]
-        ends = np.cumsum([np.prod(s) for s in shapes])
-        return cls(*(part.reshape(s).copy() for part, s in zip(np.split(np.float32(flat), ends[:-1]), shapes)))
-
-    def learn(self, tokens: np.ndarray, before: np.ndarray, noise: np.ndarray, seen: list[np.ndarray], random: np.random.Generator, rate: float = 0.1) -> None:
-        """One AdaGrad step that tells tokens from noise drawn by frequency, shared by the batch."""
-        drawn = random.choice(CLASSES, NOISE, p=noise)
-        vectors = [self.context[before[:, i]] for i in range(CONTEXT)]
-        predicted = sum(v @ m for v, m in zip(vectors, self.places))
-        log_noise = np.log(NOISE * noise).astype(np.float32)
-        right = (predicted * self.target[tokens]).sum(1) + self.bias[tokens] - log_noise[tokens]
-        wrong = predicted @ self.target[drawn].T + (self.bias - log_noise)[drawn]
-        right = 1 / (1 + np.exp(-np.clip(right, -30, 30))) - 1
-        wrong = 1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
-        pull = right[:, None] * self.target[tokens] + wrong @ self.target[drawn]
-        target = _summed(tokens, right[:, None] * predicted)
-        np.add.at(target, drawn, wrong.T @ predicted)
-        bias = np.bincount(tokens, right, CLASSES)
-        np.add.at(bias, drawn, wrong.sum(0))
-        context = sum(_summed(before[:, i], pull @ self.places[i].T) for i in range(CONTEXT))
-        places = np.stack([v.T @ pull for v in vectors])
-        for values, change, squares in zip((self.context, self.places, self.target, self.bias), (context, places, target, bias), seen):
-            change = np.float32(change / len(tokens))
-            squares += change**2
-            values -= rate * change / np.sqrt(squares)
-
-    def log_probabilities(self) -> "ClassProbabilities":
-        """The normalised model: every pair of words before a token is normalised once."""
-        parts = [self.context @ m @ self.target.T for m in self.places]
-        parts[0] = parts[0] + self.bias
-        totals = np.stack([np.log(np.exp(first + parts[1]).sum(1)) for first in parts[0]])
-        return ClassProbabilities(parts[0].astype(np.float32), parts[1].astype(np.float32), totals.astype(np.float32))
-
-
-def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The sum of ``values`` for each class in ``rows``."""
-    at = (rows[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
-    return np.bincount(at, values.ravel(), CLASSES * DIMENSIONS).reshape(CLASSES, DIMENSIONS)
+class LogBilinear:
+    """A context vector for each leaf, vectors for nodes and groups, and a matrix for each place in the context.
 
+    All are rows of one table, in this order.  The last number of a node's or group's vector is its bias.
+    """
 
-@dataclass
-class ClassProbabilities:
-    """Scores of a class after each of the two words before it, and the log of their total."""
+    def __init__(self, tree: Tree, rows: np.ndarray):
+        self.tree, self.rows, self.leaves = tree, rows, len(tree.bias)
+        self.groups, places = np.split(rows[2 * self.leaves :], [len(tree.group_bias)])
+        self.places = places.reshape(CONTEXT, DIMENSIONS, DIMENSIONS)
 
-    last: np.ndarray
-    second_last: np.ndarray
-    totals: np.ndarray
+    @classmethod
+    def start(cls, tree: Tree, seed: int = 0) -> "LogBilinear":
+        """Small random vectors, with which each leaf is about as likely as it is frequent."""
+        n, groups = len(tree.bias), len(tree.group_bias)
+        rows = np.random.default_rng(seed).normal(0, 0.1, (2 * n + groups + CONTEXT * DIMENSIONS, DIMENSIONS)).astype(np.float32)
+        rows[n : 2 * n + groups, -1] = np.concatenate([tree.bias, tree.group_bias])
+        rows[2 * n + groups :] = np.concatenate([np.eye(DIMENSIONS)] * CONTEXT)
+        return cls(tree, rows)
+
+    def predicted(self, before: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """What the words before a token let expect, and their own vectors."""
+        vectors = [self.rows.take(before[:, i], 0) for i in range(CONTEXT)]
+        predicted = sum(v @ m for v, m in zip(vectors, self.places))
+        predicted[:, -1] = 1
+        return predicted, vectors
+
+    def learn(self, tokens: np.ndarray, before: np.ndarray, squares: np.ndarray, uses: np.ndarray, rate: float = 0.1) -> None:
+        """One AdaGrad step towards the choices that lead to ``tokens``; counts each row's uses."""
+        predicted, vectors = self.predicted(before)
+        chance = predicted @ self.groups.T
+        np.exp(np.minimum(chance, 60, out=chance), out=chance)
+        chance /= chance.sum(1, keepdims=True)
+        chance[np.arange(len(tokens)), self.tree.group.take(tokens)] -= 1
+        nodes, sizes = self.tree.ways(tokens)
+        targets, expected = self.rows.take(self.leaves + nodes, 0), np.repeat(predicted, sizes, 0)
+        odds = np.einsum("ij,ij->i", expected, targets)
+        wrong = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - (np.repeat(tokens, sizes) >= nodes)).astype(np.float32)[:, None]
+        pull = chance @ self.groups + _summed(np.repeat(np.arange(len(tokens)), sizes), wrong * targets, len(tokens))
+        pull[:, -1] = 0
+        dense = np.concatenate([chance.T @ predicted, *(v.T @ pull for v in vectors)])
+        at = np.concatenate([self.leaves + nodes, *before.T])
+        change = np.concatenate([wrong * expected, *(pull @ m.T for m in self.places)])
+        # Each row's last use stands for all of them, which numbers the used rows without sorting.
+        order = np.arange(len(at), dtype=np.int32)
+        self.last[at] = order
+        last = self.last.take(at)
+        chosen = last == order
+        number = (np.cumsum(chosen) - 1).take(last)
+        used = at[chosen]
+        uses[used] += np.bincount(number)
+        change = _summed(number, change, len(used))
+        seen = squares.take(used, 0)
+        seen += change * change
+        squares[used] = seen
+        change *= rate
+        change /= np.sqrt(seen, out=seen)
+        self.rows[used] = self.rows.take(used, 0) - change
+        uses[2 * self.leaves :] += len(tokens)
+        squares[2 * self.leaves :] += dense**2
+        self.rows[2 * self.leaves :] -= rate * dense / np.sqrt(squares[2 * self.leaves :])
+
+    def train(self, texts: list[bytes], squares: np.ndarray, uses: np.ndarray, random: np.random.Generator) -> None:
+        """Learn all tokens of ``texts`` once, in random order."""
+        self.last = np.zeros(len(self.rows), np.int32)
+        tokens, before = with_context(texts, self.tree.end)
+        order = random.permutation(len(tokens))
+        for at in range(0, len(order), BATCH):
+            rows = order[at : at + BATCH]
+            self.learn(tokens[rows], before[rows], squares, uses)
 
     def logs(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each token's class."""
-        a, b = before.T
-        return self.last[a, tokens].astype(np.float64) + self.second_last[b, tokens] - self.totals[a, b]
-
-
-def trained(documents: DataFrame, noise: np.ndarray, rounds: int = ROUNDS) -> LogBilinear:
-    """Train on all documents: partitions learn from the same start, and the results are averaged.
-
-    A document counts by its tokens.  Sixteen tasks average the partitions' models first, so that the
-    driver receives as many however large the corpus is.
+        """The natural log-probability of each token's leaf."""
+        found = [np.zeros(0)]
+        for at in range(0, len(tokens), BATCH):
+            own = tokens[at : at + BATCH]
+            predicted, _ = self.predicted(before[at : at + BATCH])
+            scores = predicted @ self.groups.T
+            chosen = scores[np.arange(len(own)), self.tree.group.take(own)]
+            most = scores.max(1)
+            nodes, sizes = self.tree.ways(own)
+            odds = np.einsum("ij,ij->i", np.repeat(predicted, sizes, 0), self.rows.take(self.leaves + nodes, 0))
+            turns = np.logaddexp(0, np.where(np.repeat(own, sizes) >= nodes, -odds, odds))
+            found.append(chosen - most - np.log(np.exp(scores - most[:, None]).sum(1)) - np.bincount(np.repeat(np.arange(len(own)), sizes), turns, len(own)))
+        return np.concatenate(found)
+
+
+def _changes(block: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """The changes of a block's used rows, in half precision, which is exact enough and saves disk."""
+    used = np.flatnonzero(uses)
+    parts = (used.astype(np.uint16), uses[used], change[used].astype(np.float16))
+    columns = [pa.array([block], pa.int32()), *(pa.array([p.tobytes()], pa.binary()) for p in parts)]
+    return pa.RecordBatch.from_arrays(columns, ["block", "used", "uses", "change"])
+
+
+def trained(documents: DataFrame, tree: Broadcast, rounds: int = ROUNDS) -> np.ndarray:
+    """Train on all documents: partitions learn from the same start, and their changes are averaged.
+
+    A partition's row counts by its uses there, so that rare words are not held back by partitions
+    without them.  Rows are averaged in blocks, and the driver receives each block once.
     """
     spark = documents.sparkSession
-    model = LogBilinear.start(noise)
+    rows = LogBilinear.start(tree.value).rows
+    changes = "block int, used binary, uses binary, change binary"
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, random, n = LogBilinear.from_flat(start.value), np.random.default_rng(0), 0
-        seen = [np.full(p.shape, 1e-6, np.float32) for p in (own.context, own.places, own.target, own.bias)]
+        own, random = LogBilinear(tree.value, start.value.copy()), np.random.default_rng(0)
+        squares, uses = np.full(own.rows.shape, SQUARES, np.float32), np.zeros(len(own.rows), np.int64)
         for batch in batches:
-            for texts in byte_batches(batch["classes"]):
-                tokens, before = with_context(texts)
-                order = random.permutation(len(tokens))
-                for at in range(0, len(order), BATCH):
-                    rows = order[at : at + BATCH]
-                    own.learn(tokens[rows], before[rows], noise, seen, random)
-                n += len(tokens)
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.flat().tobytes()], pa.binary())], ["n", "model"])
+            for texts in byte_batches(batch["leaves"]):
+                own.train(texts, squares, uses, random)
+        for at in range(0, len(uses), BLOCK):
+            if uses[at : at + BLOCK].any():
+                yield _changes(at, uses[at : at + BLOCK], own.rows[at : at + BLOCK] - start.value[at : at + BLOCK])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, total = 0, 0.0
+        totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for weight, flat in zip(batch["n"].to_pylist(), batch["model"].to_pylist()):
-                n, total = n + weight, total + weight * np.frombuffer(flat, np.float32).astype(np.float64)
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.float32(total / n).tobytes()], pa.binary())], ["n", "model"])
+            for part in batch.to_pylist():
+                total, weight = totals.setdefault(part["block"], (np.zeros((BLOCK, DIMENSIONS)), np.zeros(BLOCK, np.int64)))
+                used, uses = np.frombuffer(part["used"], np.uint16), np.frombuffer(part["uses"], np.int64)
+                total[used] += uses[:, None] * np.frombuffer(part["change"], np.float16).reshape(-1, DIMENSIONS).astype(np.float64)
+                weight[used] += uses
+        for block, (total, weight) in totals.items():
+            yield _changes(block, weight, total / np.maximum(weight, 1)[:, None])
 
     for _ in range(rounds):
-        start = spark.sparkContext.broadcast(model.flat())
-        models = documents.select("classes").mapInArrow(learn, "n bigint, model binary")
-        parts = models.repartition(16).mapInArrow(average, "n bigint, model binary").collect()
-        if parts:
-            total = sum(p["n"] for p in parts)
-            model = LogBilinear.from_flat(sum(p["n"] / total * np.frombuffer(p["model"], np.float32) for p in parts))
-    return model
+        start = spark.sparkContext.broadcast(rows)
+        models = documents.select("leaves").mapInArrow(learn, changes)
+        rows = rows.copy()
+        for part in models.repartition(16, "block").mapInArrow(average, changes).collect():
+            used = part["block"] + np.frombuffer(part["used"], np.uint16).astype(np.int64)
+            rows[used] += np.frombuffer(part["change"], np.float16).reshape(-1, DIMENSIONS)
+        start.destroy()
+    return rows
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
@@ -318,29 +380,24 @@ def text_scores(docs: DataFrame) -> DataFrame:
     counts = materialize(word_counts(docs.where(~held_out(F.col("doc_id")))), "word-counts")
     known = vocabulary(counts)
     shared = spark.sparkContext.broadcast(known)
-    documents = materialize(encoded(docs, shared).withColumn("row", F.monotonically_increasing_id()), "word-classes")
+    documents = materialize(encoded(docs, shared).withColumn("row", F.monotonically_increasing_id()), "word-leaves")
+    shared.destroy()
     learned = documents.where(~F.col("held_out"))
 
-    def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            for classes in batch["classes"].to_pylist():
-                total += np.bincount(np.frombuffer(classes, "<u2"), minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(total)], ["class", "n"])
-
-    noise = np.full(CLASSES, 0.5)
-    for row in learned.select("classes").mapInArrow(frequency, "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n")).collect():
-        noise[row["class"]] += row["n"]
-    model = spark.sparkContext.broadcast(trained(learned, noise / noise.sum()).log_probabilities())
-    log_mass = np.where(np.arange(CLASSES) > SINGLE_CLASSES, np.log10(known.shared_mass), 0)
+    mass = np.concatenate([known.counts + 0.5, known.shared_mass])
+    tree = spark.sparkContext.broadcast(Tree.of(mass, known.frequent.index(END)))
+    rows = spark.sparkContext.broadcast(trained(learned, tree))
+    log_mass = np.log10(known.shared_mass)
 
     @F.arrow_udf("double")
-    def class_score(column: pa.Array) -> pa.Array:
-        found = []
+    def leaf_score(column: pa.Array) -> pa.Array:
+        model, found = LogBilinear(tree.value, rows.value), []
+        held = model.leaves - SHARED_LEAVES
         for texts in byte_batches(column):
-            tokens, before = with_context(texts)
-            logs = model.value.logs(tokens, before) / np.log(10) - log_mass[tokens]
-            found.append(np.add.reduceat(logs, np.cumsum([0, *(len(t) // 2 for t in texts[:-1])])))
+            tokens, before = with_context(texts, tree.value.end)
+            logs = model.logs(tokens, before) / np.log(10)
+            logs[tokens >= held] -= log_mass[tokens[tokens >= held] - held]
+            found.append(np.add.reduceat(logs, np.cumsum([0, *(len(t) // 4 for t in texts[:-1])])))
         return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     rare = (
@@ -355,7 +412,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     )
     rare_log, total = F.coalesce("rare_log", F.lit(0.0)), known.tokens + 0.5 * (known.distinct + 1)
     return (
-        documents.select("row", "doc_id", "held_out", "n_tokens", "frequent_log", "single_log", class_score("classes").alias("class_log"))
+        documents.select("row", "doc_id", "held_out", "n_tokens", "frequent_log", leaf_score("leaves").alias("leaf_log"))
         .join(rare, "row", "left")
         .select(
             "doc_id",
@@ -364,6 +421,6 @@ def text_scores(docs: DataFrame) -> DataFrame:
             (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
             F.lit(known.tokens).cast("bigint").alias("train_tokens"),
             (F.col("frequent_log") + rare_log - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-            (F.col("class_log") + F.col("frequent_log") - F.col("single_log") + rare_log).alias("score"),
+            (F.col("leaf_log") + rare_log).alias("score"),
         )
     )

@@ -8,8 +8,9 @@ import random
 import zlib
 
 import corpus_pipeline
+import numpy as np
 
-from starloom.llm.language_model import text_scores
+from starloom.llm.language_model import LogBilinear, Tree, text_scores
 from starloom.llm.toxicity import toxicity_scores
 
 
@@ -37,6 +38,22 @@ def test_scores_by_frequency_are_exact_and_the_model_is_better(documents, odd_te
     assert text_scores(documents([])).count() == 0
 
 
+def test_context_tells_all_words_apart(documents):
+    pick = random.Random(7)
+    # Two vocabularies of 600 equally frequent words that all end alike; a text keeps to one of them.
+    texts = [" ".join(pick.choices([f"{i}{kind}ing" for i in range(600)], k=500)) for kind in "ab" * 150]
+    rows = [r for r in text_scores(documents(texts)).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    assert gain > 0.6 * math.log10(2)
+
+
+def test_word_probabilities_sum_to_one():
+    tree = Tree.of(np.random.default_rng(1).pareto(1, 500) + 0.5, 3)
+    model = LogBilinear.start(tree)
+    logs = model.logs(np.arange(500), np.full((500, 2), 7))
+    assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-4)
+
+
 def labelled(spark, documents, extra=()):
     """Texts of made-up words, a fifth of them with an insult, misspelt in those that are held out."""
     pick = random.Random(6)
