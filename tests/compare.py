@@ -1,9 +1,10 @@
-"""Compare a Spark DataFrame with a DuckDB statement as multisets of rows."""
+"""The test-data folder, and a comparison of DataFrames with DuckDB statements as multisets of rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -11,10 +12,15 @@ import duckdb
 
 TABLES = (
     "crm_cust_info", "crm_prod_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-    "erp_px_cat_g1v2", "landing_lines",
+    "erp_px_cat_g1v2", "landing_lines", "delivery_manifests",
 )
 
 
+def data_root() -> Path:
+    """The folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from starloom.plans import loads as LD
 from starloom.session import new_run_id
 from starloom.sources.tables import BRONZE_SCHEMAS, Bronze

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same, duckdb_for
+from compare import assert_same, data_root, duckdb_for
 from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 from starloom.oracle import statements
@@ -15,8 +15,6 @@ STATEMENTS = {name: sql for name, sql in statements().items() if name in JOBS}
 @pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_statement(spark, name, root_name):
-    from conftest import data_root
-
     root = str(data_root() / root_name)
     con = duckdb_for(root)
     df = JOBS[name](spark, root)

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 

@@ -8,8 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duckdb_for
-from conftest import data_root
+from compare import data_root, duckdb_for
 from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 from starloom.plans.silver import SILVER_CTES
