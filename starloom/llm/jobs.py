@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .byte_bpe import encoding_round_trip
+from .decontamination import benchmark_matches
 from .exact_dedup import exact_duplicates
 from .language_model import text_scores
 from .near_texts import near_texts
@@ -83,3 +85,17 @@ def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share 85 percent of their three-word shingles."""
     return near_texts(table(spark, root, "documents"), percent=85, words=3)
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find documents that repeat ten words or more of a benchmark item."""
+    found = benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
