@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 
+from starloom.llm import near_vectors as near_vectors_module
 from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.grouping import components
 from starloom.llm.near_texts import near_texts
@@ -75,18 +76,41 @@ def test_near_vectors(spark):
     random_ = np.random.default_rng(4)
     points = random_.normal(size=(300, 16))
     near = [points[i % 5] + random_.normal(size=16) * 0.12 for i in range(200)]
-    vectors = [*points.tolist(), *[p.tolist() for p in near]]
-    vectors += [None, [], [0.0] * 16, [float("nan")] + [1.0] * 15, [None] + [1.0] * 15, [1.0, 2.0], (points[7] * 1e200).tolist()]
+    vectors = [*points.tolist(), *[p.tolist() for p in near], *[near[0].tolist()] * 20]
+    vectors += [None, [], [0.0] * 16, [0.0] * 16, [float("nan")] + [1.0] * 15, [None] + [1.0] * 15, [1.0, 2.0], (points[7] * 1e200).tolist()]
     rows = [(i, v, 0) for i, v in enumerate(vectors)]
-    found = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, id int")).collect()
     valid = [i for i, v in enumerate(vectors) if v and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
     units = np.array([np.array(vectors[i]) / np.abs(vectors[i]).max() for i in valid])
     units /= np.linalg.norm(units, axis=1)[:, None]
     linked = units @ units.T >= 0.95
-    links = dict(zip(valid, (linked.sum(1) - 1).tolist()))
-    assert len(found) == len(vectors)
-    total = sum(links.values())
-    assert 0.99 * total <= sum(r.n_links for r in found) <= total
-    assert all(r.n_links <= links.get(r.vec_id, 0) for r in found)
-    assert next(r for r in found if r.vec_id == len(vectors) - 1).component_id == 7
-    assert all(r.kept == (r.vec_id == r.component_id) for r in found)
+    links = {i: 0 for i in range(len(vectors))} | dict(zip(valid, (linked.sum(1) - 1).tolist()))
+    place = {i: at for at, i in enumerate(valid)}
+    groups = groups_of(valid, lambda a, b: linked[place[a], place[b]])
+    table = spark.createDataFrame([*rows, rows[3]], "vec_id bigint, embedding array<double>, id int")
+    found = near_vectors(table, recall=1.0).collect()
+    assert len(found) == len(vectors) + 1
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
+        i: (links[i], groups.get(i, i), groups.get(i, i) == i) for i in links
+    }
+    assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_most_near_vectors_are_found_and_counted_for_both(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "CELL_VECTORS", 4)
+    monkeypatch.setattr(near_vectors_module, "BLOCK_VECTORS", 50)
+    random_ = np.random.default_rng(5)
+    points = random_.normal(size=(1500, 24))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    away = random_.normal(size=points.shape)
+    away -= (away * points).sum(1)[:, None] * points
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    vectors = np.concatenate([points, 0.951 * points + np.sqrt(1 - 0.951**2) * away, points[0] + random_.normal(size=(150, 24)) * 0.02])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (units @ units.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r for r in near_vectors(table).collect()}
+    pairs = [(i, i + 1500) for i in range(1, 1500)]
+    assert np.mean([found[a].component_id == found[b].component_id for a, b in pairs]) > 0.99
+    assert all(found[a].n_links == found[b].n_links for a, b in pairs if expected[a] == expected[b] == 1)
+    assert all(found[i].n_links == expected[i] for i in range(3000, 3150))
+    assert all(found[i].n_links <= expected[i] for i in found)
