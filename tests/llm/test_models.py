@@ -10,7 +10,7 @@ import zlib
 import corpus_pipeline
 import numpy as np
 
-from starloom.llm.language_model import LogBilinear, Tree, text_scores
+from starloom.llm.language_model import Groups, LogBilinear, text_scores
 from starloom.llm.toxicity import toxicity_scores
 
 
@@ -48,9 +48,12 @@ def test_context_tells_all_words_apart(documents):
 
 
 def test_word_probabilities_sum_to_one():
-    tree = Tree.of(np.random.default_rng(1).pareto(1, 500) + 0.5, 3)
-    model = LogBilinear.start(tree)
-    logs = model.logs(np.arange(500), np.full((500, 2), 7))
+    random = np.random.default_rng(1)
+    groups = Groups.of(random.pareto(1, 5000) + 0.5, 3)
+    model = LogBilinear.start(groups)
+    assert len(groups.sizes) < 600 and groups.sizes.max() > 1
+    model.rows += random.normal(0, 0.3, model.rows.shape).astype(np.float32)
+    logs = model.logs(np.arange(5000), np.full((5000, 2), 7))
     assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-4)
 
 
