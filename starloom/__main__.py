@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 
@@ -15,6 +16,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("folder", help="folder holding <table>.parquet inputs")
     run.add_argument("--output", help="write the result here as Parquet (default: show it)")
+    run.add_argument("--as-of", help="load time, such as 2025-01-01T00:00:00 (default: now, in UTC)")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -28,8 +30,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in JOBS:
         parser.error(f"unknown job {args.name!r}; see 'list'")
-    from .session import build_session
+    from .session import build_session, set_default_as_of
 
+    set_default_as_of(args.as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     spark = build_session(args.master)
     result = JOBS[args.name](spark, args.folder)
     if args.output:

@@ -98,6 +98,10 @@ JOBS: dict[str, Job] = {
     "bronze_reject_lines": loads.bronze_reject_lines,
     "load_bronze": loads.load_bronze,
     "incremental_sales_load": loads.incremental_sales_load,
+    "incremental_gold_refresh": loads.incremental_gold_refresh,
+    # relations between tables
+    "column_references": reports.column_references,
+    "match_missed_customers": reports.match_missed_customers,
     "load_audit": loads.load_audit,
     "load_silver": loads.load_silver,
     "refresh_warehouse": loads.refresh_warehouse,

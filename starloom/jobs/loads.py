@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..plans import loads as LD
 from ..plans import quality as Q
+from ..plans import refresh as RF
 from ..session import new_run_id, parse_as_of
 from ..sources import landing as L
 from ..sources.tables import BRONZE_TABLES, Bronze, read_table
@@ -121,6 +122,13 @@ def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
     return LD.read_incremental(wh)
 
 
+def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all delivered files to the saved gold star and return its flat table."""
+    return RF.incremental_gold_refresh(
+        warehouse_for(spark, root), Bronze.read(spark, root), _landing(spark, root), parse_as_of(None), new_run_id()
+    )
+
+
 def gold_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     """Run the gold checks and append them to the warehouse's quality table."""
     star = context.star(spark, root)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..operators.prefix import materialize
 from ..plans import customers as CU
 from ..plans import deliveries as DL
+from ..plans import discovery as DC
 from ..plans import history as H
+from ..plans import linkage as LK
 from ..plans import marts as M
 from ..plans import modeling as ML
 from ..plans import products as P
@@ -356,3 +358,15 @@ def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import read_table
 
     return DL.late_arriving_lines(read_table(spark, root, "landing_lines"))
+
+
+def column_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the cleaned tables refer to which: the share of values found in the other."""
+    silver = context.silver(spark, root)
+    return DC.column_references({t: silver.table(t).drop("dwh_create_date") for t in BRONZE_TABLES})
+
+
+def match_missed_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ERP ids that most likely belong to customers whom the exact key match misses."""
+    bronze = context.bronze(spark, root)
+    return LK.match_missed_customers(context.silver(spark, root), bronze.erp_cust_az12, bronze.erp_loc_a101)

@@ -52,3 +52,34 @@ def dense_key(
     return numbered.withColumn(
         key, (F.col("_offset") + F.col("_seq") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_part", "_seq", "_first", "_offset")
+
+
+def carried_keys(rows: DataFrame, old: DataFrame, key: str, identity: Column) -> DataFrame:
+    """Add ``key`` to ``rows``, taking over the keys that an earlier table gave.
+
+    ``old`` has the columns of ``rows`` and ``key``.  A row that is the same in all columns keeps its key.
+    The others take over the keys left free by rows of the same ``identity``, so that a changed row
+    usually keeps its key as well, and what is left gets new keys beyond the greatest.
+    """
+    columns = rows.columns
+    same = Window.partitionBy(*columns)
+    numbered = rows.withColumn("_copy", F.row_number().over(same.orderBy(F.lit(0))))
+    known = old.select(*[F.col(c).alias(f"_old_{c}") for c in columns], key).withColumn(
+        "_old__copy", F.row_number().over(Window.partitionBy(*[f"_old_{c}" for c in columns]).orderBy(key))
+    )
+    equal = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in [*columns, "_copy"]]
+    matched = materialize(numbered.join(known, equal, "left").select(*columns, key), "kept-keys")
+
+    kept = matched.where(F.col(key).isNotNull())
+    ordinal = F.row_number().over(Window.partitionBy("_identity").orderBy(*[F.col(c).asc_nulls_first() for c in columns]))
+    changed = matched.where(F.col(key).isNull()).drop(key).withColumn("_identity", identity).withColumn("_ordinal", ordinal)
+    free = old.join(kept.select(key), key, "left_anti").select(identity.alias("_free"), key)
+    free = free.withColumn("_free_ordinal", F.row_number().over(Window.partitionBy("_free").orderBy(key)))
+    taken = materialize(
+        changed.join(free, F.col("_identity").eqNullSafe(F.col("_free")) & (F.col("_ordinal") == F.col("_free_ordinal")), "left").select(*columns, key),
+        "taken-keys",
+    )
+    greatest = old.agg(F.max(key)).first()[0] or 0
+    added = dense_key(taken.where(F.col(key).isNull()).drop(key), [F.col(columns[0]).asc_nulls_first()], key)
+    added = added.withColumn(key, F.col(key) + F.lit(greatest))
+    return kept.unionByName(taken.where(F.col(key).isNotNull())).unionByName(added)

@@ -130,6 +130,16 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return enriched_fact(sales, products, customers).select(*FACT_COLUMNS)
 
 
+def fact_with_sources(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales fact as it is saved: each row also has the delivery and the natural keys of its line.
+
+    ``sales`` has ``delivery_id``, NULL for lines of the full extract.
+    """
+    lines = sales.select("*", F.col("sls_prd_key").alias("sold_product"), F.col("sls_cust_id").alias("sold_customer"))
+    sources = ("delivery_id", "sold_product", "sold_customer")
+    return enriched_fact(lines, products, customers, keep=sources).select(*FACT_COLUMNS, *sources)
+
+
 SALES_FLAT_COLUMNS = [
     "order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price",
     "customer_id", "customer_number", "country", "gender", "marital_status", "birthdate",

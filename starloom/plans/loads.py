@@ -35,6 +35,7 @@ from .silver import SILVER_CTES, Silver
 log = logging.getLogger(__name__)
 
 REJECTS_TABLE = "load_rejects"
+APPLIED_TABLE = "applied_deliveries"
 
 
 def stage_lines(wh: Warehouse, landing: DataFrame, run_id: str) -> DataFrame:
@@ -155,14 +156,18 @@ def refresh_warehouse(wh: Warehouse, bronze: Bronze, as_of: dt.datetime, run_id:
     def fact() -> DataFrame:
         saved_c = spark.read.parquet(wh.version_path("gold", "dim_customers", run_id))
         saved_p = spark.read.parquet(wh.version_path("gold", "dim_products", run_id))
-        return G.fact_sales(silver.crm_sales_details, saved_p, saved_c)
+        lines = silver.crm_sales_details.withColumn("delivery_id", F.lit(None).cast("bigint"))
+        return G.fact_with_sources(lines, saved_p, saved_c)
 
-    # The fact's keys only fit these dimensions, so the three become current together.
-    gold = {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
+    # The fact's keys only fit these dimensions, so all become current together.  No delivery has been
+    # applied to a new star.
+    applied = spark.createDataFrame([], LOADED_SCHEMA)
+    gold = {"dim_customers": customers, "dim_products": products, APPLIED_TABLE: applied, "fact_sales": fact}
     wh.run_steps(run_id, "gold", as_of, gold, as_one=True)
     for name in ("dim_customers", "dim_products", "fact_sales"):
         spark.read.parquet(wh.version_path("gold", name, run_id)).createOrReplaceTempView(name)
-    return wh.audit().where(F.col("run_id") == run_id).select(
+    steps = wh.audit().where((F.col("run_id") == run_id) & F.col("layer").isin("silver", "gold"))
+    return steps.where(F.col("table_name") != APPLIED_TABLE).select(
         "layer", "table_name", F.col("rows_written").alias("rows")
     )
 
@@ -205,62 +210,75 @@ def build_from_files(wh: Warehouse, folder: str, run_id: str, as_of: dt.datetime
     return G.sales_flat(star["fact_sales"], star["dim_customers"], star["dim_products"])
 
 
-INCREMENTAL_TABLE = "crm_sales_details_incremental"
+LOADED_TABLE = "loaded_deliveries"
+LOADED_SCHEMA = "file_name string, delivery_id bigint, lines bigint"
+PART_LINES = 1_000_000
 
 
-def incremental_sales_load(wh: Warehouse, landing: DataFrame, run_id: str) -> DataFrame:
-    """Load the sales deliveries that are new or have grown since; returns those loaded.
+def loaded_deliveries(wh: Warehouse) -> DataFrame:
+    """Deliveries in bronze, with the number of distinct lines that were loaded of each."""
+    path = wh.current_path("bronze", LOADED_TABLE)
+    return wh.spark.read.parquet(path) if path else wh.spark.createDataFrame([], LOADED_SCHEMA)
+
+
+def _delivered_path(wh: Warehouse, table: str) -> str:
+    return f"{wh.root}/bronze/deliveries/{table}"
 
-    The table is partitioned by ``delivery_id`` and a delivery is always written whole, replacing
-    what was loaded of it before (dynamic partition overwrite commits at job end).  A small log,
-    appended last, has the number of distinct lines seen of each delivery: lines that arrive late
-    change that number, and the delivery is loaded again.  A run that stops part-way has not
-    logged its deliveries, so a restart loads them once more, with the same result.
+
+def load_deliveries(wh: Warehouse, landing: DataFrame, run_id: str, tables: tuple[str, ...] = BRONZE_TABLES,
+                    as_of: dt.datetime | None = None) -> DataFrame:
+    """Load the deliveries of ``tables`` that are new or have grown since; returns those loaded.
+
+    Bronze is partitioned by delivery, and a delivery is always written whole, replacing what was
+    loaded of it before.  A delivery spreads over tasks in proportion to its size.  Last, the list of
+    loaded deliveries is published: lines that arrive late change a delivery's number of lines, and it
+    is loaded again.  A run that stops part-way publishes no list, so a restart loads its deliveries
+    once more, with the same result.
     """
-    spec = L.FILES["crm_sales_details"]
-    table_path = f"{wh.root}/bronze/{INCREMENTAL_TABLE}"
-    rejects_path = f"{wh.root}/bronze/{INCREMENTAL_TABLE}_rejects"
-    marker_path = f"{wh.root}/_loaded_deliveries"
-    spark = wh.spark
-    sales = landing.where(F.col("file_name") == spec.file_name)
-    counts = sales.groupBy("delivery_id").agg(F.count_distinct("line_number").alias("lines"))
-    done = materialize(counts.join(_loaded_deliveries(spark, marker_path), ["delivery_id", "lines"], "left_anti"), "deliveries")
-    parsed = L.parse_lines(L.data_lines(sales.join(done.select("delivery_id"), "delivery_id", "left_semi")), spec)
-    # A delivery's rows meet in one task, so that each partition gets few files.
-    parsed = parsed.repartition("delivery_id")
-    staged = f"{wh.root}/_staging/run={run_id}/incremental"
-    parsed.write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        L.reject_rows(parsed).write.mode("overwrite").partitionBy("delivery_id").parquet(rejects_path)
-        L.valid_rows(parsed, spec).write.mode("overwrite").partitionBy("delivery_id").parquet(table_path)
-    finally:
-        spark.conf.set(conf, previous)
-    done = done.withColumn("run_id", F.lit(run_id))
-    done.coalesce(1).write.mode("append").parquet(marker_path)
+    names = [L.FILES[t].file_name for t in tables]
+    lines = landing.where(F.col("file_name").isin(names))
+    counts = lines.groupBy("file_name", "delivery_id").agg(F.count_distinct("line_number").alias("lines"))
+    loaded = loaded_deliveries(wh)
+    done = materialize(counts.join(loaded, ["file_name", "delivery_id", "lines"], "left_anti"), "deliveries")
+    if done.isEmpty():
+        return done
+    parts = (F.lit(1) + F.col("lines") / PART_LINES).cast("int")
+    new = L.data_lines(lines.join(done.select("file_name", "delivery_id", parts.alias("_parts")), ["file_name", "delivery_id"]))
+    staged = f"{wh.root}/_staging/run={run_id}/deliveries"
+    spread = new.repartition("file_name", "delivery_id", F.col("line_number") % F.col("_parts")).drop("_parts")
+    spread.write.mode("overwrite").partitionBy("file_name").parquet(staged)
+    staged_lines = wh.spark.read.schema(new.drop("_parts").schema).parquet(staged)
+    outputs = {t: L.valid_rows(L.parse_lines(staged_lines, L.FILES[t]), L.FILES[t]) for t in tables}
+    outputs["rejects"] = L.rejects_of(staged_lines)
+    for table, rows in outputs.items():
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("delivery_id").parquet(_delivered_path(wh, table))
+    kept = loaded.join(done, ["file_name", "delivery_id"], "left_anti")
+    wh.run_step(run_id, "bronze", LOADED_TABLE, as_of, kept.unionByName(done).coalesce(1))
     return done
 
 
-def _loaded_deliveries(spark, marker_path: str) -> DataFrame:
-    """Deliveries loaded so far, with the most distinct lines seen of each."""
-    schema = "delivery_id bigint, lines bigint, run_id string"
+def delivered_rows(wh: Warehouse, table: str, loaded: DataFrame) -> DataFrame:
+    """A bronze table's rows from the ``loaded`` deliveries: delivery id, line number and the file's columns."""
+    spec = L.FILES[table]
+    own = loaded.where(F.col("file_name") == spec.file_name).select("delivery_id")
     try:
-        log_rows = spark.read.schema(schema).parquet(marker_path)
+        rows = wh.spark.read.schema(spec.schema()).parquet(_delivered_path(wh, table))
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        log_rows = spark.createDataFrame([], schema)
-    return log_rows.groupBy("delivery_id").agg(F.max("lines").alias("lines"))
+        rows = wh.spark.createDataFrame([], spec.schema())
+    return rows.join(own, "delivery_id", "left_semi").select("delivery_id", "line_number", *spec.columns)
+
+
+def incremental_sales_load(wh: Warehouse, landing: DataFrame, run_id: str) -> DataFrame:
+    """Load the sales deliveries that are new or have grown since, and return those loaded."""
+    return load_deliveries(wh, landing, run_id, ("crm_sales_details",))
 
 
 def read_incremental(wh: Warehouse) -> DataFrame:
-    """The bronze sales rows appended by :func:`incremental_sales_load`, in table column order."""
-    spec = L.FILES["crm_sales_details"]
-    df = wh.spark.read.parquet(f"{wh.root}/bronze/{INCREMENTAL_TABLE}")
-    return df.select(F.col("delivery_id").cast(T.LongType()), "line_number", *spec.columns)
+    """The bronze sales rows of all loaded deliveries, in table column order."""
+    return delivered_rows(wh, "crm_sales_details", loaded_deliveries(wh))
 
 
 _SILVER_TABLES_SQL = [

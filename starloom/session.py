@@ -65,12 +65,21 @@ def new_run_id() -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + f"-{os.getpid()}"
 
 
+_default_as_of: list[str | dt.datetime] = []
+
+
+def set_default_as_of(as_of: str | dt.datetime) -> None:
+    """Choose the load time of all jobs of this process that are given none."""
+    _default_as_of[:] = [parse_as_of(as_of)]
+
+
 def parse_as_of(as_of: str | dt.datetime | None) -> dt.datetime:
-    """The run's 'now': the given time, or the warehouse default when None."""
+    """The run's 'now': the given time, or else the process's (see :func:`set_default_as_of`), or else
+    the warehouse default."""
     if as_of is None:
         from . import AS_OF_DEFAULT
 
-        as_of = AS_OF_DEFAULT
+        as_of = _default_as_of[0] if _default_as_of else AS_OF_DEFAULT
     if isinstance(as_of, dt.datetime):
         return as_of
     return dt.datetime.fromisoformat(as_of)

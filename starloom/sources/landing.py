@@ -253,19 +253,19 @@ FROM ({_DATA_LINES_SQL}) AS d WHERE file_name = '{spec.file_name}'
 """
 
 
-def _load_sql(spec: FileSpec) -> str:
+def load_sql(spec: FileSpec) -> str:
     cols = ", ".join(f"v.{name} AS {name}" for name in spec.columns)
     return (f"SELECT delivery_id, line_number, {cols} FROM ({parsed_lines_sql(spec)}) AS p "
             f"WHERE reason IS NULL")
 
 
 # DuckDB statements over the landing table stating what each bronze load returns.
-LOAD_BRONZE_SALES_CSV_SQL = _load_sql(FILES["crm_sales_details"])
-LOAD_BRONZE_CUSTOMERS_CSV_SQL = _load_sql(FILES["crm_cust_info"])
-LOAD_BRONZE_PRODUCTS_CSV_SQL = _load_sql(FILES["crm_prod_info"])
-LOAD_BRONZE_DEMOGRAPHICS_CSV_SQL = _load_sql(FILES["erp_cust_az12"])
-LOAD_BRONZE_LOCATIONS_CSV_SQL = _load_sql(FILES["erp_loc_a101"])
-LOAD_BRONZE_CATEGORIES_CSV_SQL = _load_sql(FILES["erp_px_cat_g1v2"])
+LOAD_BRONZE_SALES_CSV_SQL = load_sql(FILES["crm_sales_details"])
+LOAD_BRONZE_CUSTOMERS_CSV_SQL = load_sql(FILES["crm_cust_info"])
+LOAD_BRONZE_PRODUCTS_CSV_SQL = load_sql(FILES["crm_prod_info"])
+LOAD_BRONZE_DEMOGRAPHICS_CSV_SQL = load_sql(FILES["erp_cust_az12"])
+LOAD_BRONZE_LOCATIONS_CSV_SQL = load_sql(FILES["erp_loc_a101"])
+LOAD_BRONZE_CATEGORIES_CSV_SQL = load_sql(FILES["erp_px_cat_g1v2"])
 INCREMENTAL_SALES_LOAD_SQL = LOAD_BRONZE_SALES_CSV_SQL
 
 BRONZE_REJECT_LINES_SQL = "\nUNION ALL\n".join(

@@ -10,6 +10,9 @@ A table is replaced by writing a complete new version and then appending one log
 records the step's outcome and, on success, the version's path.  Readers resolve the newest
 successful row, so they see the old or the new table, never a partial one, and a failed write
 leaves the previous version current.  The same log is the load audit.
+
+Tables that belong together are published by one log append.  In the catalog they are views over all
+their versions, and each view finds its run in the log, so that they change at the same moment.
 """
 
 from __future__ import annotations
@@ -91,11 +94,8 @@ class Warehouse:
         missing = [t for t in schemas if not self.spark.catalog.tableExists(f"{layer}.{t}")]
         if not missing:
             return []
-        try:
-            current = {r.table_name: r.path for r in self.published()
-                       .where(F.col("layer") == layer).select("table_name", "path").collect()}
-        except Exception:
-            current = {}
+        current = {r.table_name: r.path for r in self.published()
+                   .where(F.col("layer") == layer).select("table_name", "path").collect()}
         created = []
         for table in missing:
             path = current.get(table)
@@ -146,8 +146,8 @@ class Warehouse:
         DataFrame is called when its turn comes, and may read the versions before it.  If one
         fails, the failure is recorded and the error is raised; the failed table and those after
         it keep their previous versions.  The tables written before it are published, unless the
-        tables belong together (``as_one``): then all keep their previous versions.  Returns rows
-        per table.
+        tables belong together (``as_one``): then all keep their previous versions, and the catalog
+        has views that change together.  Returns rows per table.
         """
         done: list[StepResult] = []
         schemas: dict[str, T.StructType] = {}
@@ -168,10 +168,15 @@ class Warehouse:
         if failure is not None and as_one:
             for step in done:
                 step.path = None  # rows without a path publish nothing
+        elif as_one:
+            self._add_versions(run_id, done, schemas)
         self.record_all(run_id, done, as_of)
-        for step in done:
-            if step.path is not None:
-                self._register(layer, step.table_name, step.path, schemas[step.table_name])
+        if as_one and failure is None:
+            self._show_together(layer, schemas)
+        elif not as_one:
+            for step in done:
+                if step.path is not None:
+                    self._register(layer, step.table_name, step.path, schemas[step.table_name])
         if failure is not None:
             raise failure
         return {step.table_name: step.rows_written for step in done}
@@ -189,6 +194,7 @@ class Warehouse:
         """
         name = f"{layer}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self._drop_other_kind(name, view=True)
         if self.spark.catalog.tableExists(name):
             known = [(f.name, f.dataType) for f in self.spark.table(name).schema.fields]
             if known == [(f.name, f.dataType) for f in schema.fields]:
@@ -198,6 +204,42 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
+    def _drop_other_kind(self, name: str, view: bool) -> None:
+        """Drop the view, or else the table, of this name, so that the other can take its place."""
+        if self.spark.catalog.tableExists(name) and (self.spark.catalog.getTable(name).tableType == "VIEW") == view:
+            self.spark.sql(f"DROP {'VIEW' if view else 'TABLE'} {name}")
+
+    def _add_versions(self, run_id: str, steps: list[StepResult], schemas: dict[str, T.StructType]) -> None:
+        """Make a run's tables known to the catalog, where no view shows them before the log names the run."""
+        for step in steps:
+            name = f"{step.layer}.{step.table_name}_versions"
+            columns = [(f.name, f.dataType) for f in schemas[step.table_name].fields]
+            if self.spark.catalog.tableExists(name):
+                known = [(f.name, f.dataType) for f in self.spark.table(name).schema.fields if f.name != "run"]
+                if known != columns:
+                    self.spark.sql(f"DROP TABLE {name}")
+            if not self.spark.catalog.tableExists(name):
+                fields = ", ".join(f"`{c}` {kind.simpleString()}" for c, kind in columns)
+                path = f"{self.root}/{step.layer}/{step.table_name}"
+                self.spark.sql(f"CREATE TABLE {name} ({fields}, run string) USING parquet PARTITIONED BY (run) LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (run = '{run_id}') LOCATION '{step.path}'")
+
+    def _show_together(self, layer: str, schemas: dict[str, T.StructType]) -> None:
+        """Views of tables that belong together; all take the newest run that the log has of the last one."""
+        log = f"{layer}.load_log"
+        if self.spark.catalog.tableExists(log):
+            self.spark.catalog.refreshTable(log)
+        else:
+            self.spark.catalog.createTable(log, path=f"{self.root}/_log", source="parquet", schema=LOG_SCHEMA)
+        last = list(schemas)[-1]
+        newest = (f"SELECT max_by(run_id, struct(recorded_at, run_id)) FROM {log} WHERE layer = '{layer}' AND table_name = '{last}'"
+                  " AND (status = 'reset' OR status = 'succeeded' AND path IS NOT NULL)")
+        for table, schema in schemas.items():
+            name = f"{layer}.{table}"
+            self._drop_other_kind(name, view=False)
+            columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {name}_versions WHERE run = ({newest})")
+
     def published(self) -> DataFrame:
         """The current version of every published table: its newest successful step since a reset."""
         log = self.audit().where("(status = 'succeeded' AND path IS NOT NULL) OR status = 'reset'")
@@ -222,6 +264,15 @@ class Warehouse:
             raise LookupError(f"{layer}.{table} has not been published under {self.root}")
         return self.spark.read.parquet(path)
 
+    def read_together(self, layer: str, tables: list[str]) -> dict[str, DataFrame]:
+        """Several tables of a layer as one read of the log has them, so that they fit each other."""
+        rows = self.published().where((F.col("layer") == layer) & F.col("table_name").isin(tables))
+        paths = {r.table_name: r.path for r in rows.select("table_name", "path").collect()}
+        missing = [t for t in tables if t not in paths]
+        if missing:
+            raise LookupError(f"{layer} tables {missing} have not been published under {self.root}")
+        return {t: self.spark.read.parquet(paths[t]) for t in tables}
+
     # audit ------------------------------------------------------------------------------------
     def record(self, run_id: str, step: StepResult, as_of: dt.datetime | None) -> None:
         self.record_all(run_id, [step], as_of)

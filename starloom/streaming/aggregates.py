@@ -134,7 +134,7 @@ WEEKLY_COLUMNS = [
 WEEKLY_DELAY_DAYS = 1826
 OPEN_WEEKS = "week_start date, lines bigint, quantity bigint, sales_amount bigint, latest_order date"
 SET_ASIDE = (
-    "delivery_id bigint, line_number bigint, arrived_at timestamp, week_start date, order_date date, "
+    "delivery_id bigint, line_number bigint, arrived_at timestamp_ntz, week_start date, order_date date, "
     "quantity bigint, sales_amount bigint, reason string"
 )
 
