@@ -117,10 +117,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMP
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    share = min(1.0, sample_bytes / max(total, 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    # The hash is compared in full, so that even a tiny share of a huge table is met.
+    most = int(min(1.0, sample_bytes / max(total, 1)) * 2**53)
+    chosen = sizes.where(F.abs(F.xxhash64("doc_id") % 2**53) <= most).select("doc_id", "toxic").distinct()
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
     table = rows.toArrow().sort_by("doc_id")
+    if total and not table.num_rows:
+        raise ValueError(f"none of the labelled texts fits in {sample_bytes} bytes of training texts")
     texts = [(t or "").encode() for t in table["text"].to_pylist()]
     return texts, np.array(table["toxic"].to_pylist(), float).clip(0, 1)
 

@@ -9,9 +9,10 @@ import zlib
 
 import corpus_pipeline
 import numpy as np
+import pytest
 
 from starloom.llm.language_model import Groups, LogBilinear, text_scores
-from starloom.llm.toxicity import toxicity_scores
+from starloom.llm.toxicity import toxicity_scores, training_sample
 
 
 def test_scores_by_frequency_are_exact_and_the_model_is_better(documents, odd_texts):
@@ -98,3 +99,22 @@ def test_stages_keep_clean_documents(spark, documents, tmp_path):
     assert copies - near == {604}
     name, pack = corpus_pipeline.STAGES[3]
     assert {r.doc_id for r in pack(spark, docs, str(tmp_path)).collect()} == near
+
+
+def test_a_small_sample_is_never_silently_empty(spark, documents):
+    docs, labels = labelled(spark, documents)
+    texts, toxic = training_sample(docs, labels, sample_bytes=20_000)
+    assert 0 < sum(map(len, texts)) < 60_000 and len(texts) == len(toxic)
+    with pytest.raises(ValueError):
+        training_sample(docs, labels, sample_bytes=0)
+
+
+def test_repeated_ids_lose_no_text(spark, documents):
+    words = [" ".join(f"{kind}{i}" for i in range(60)) for kind in "abc"]
+    docs = documents([words[0], words[1]]).union(documents([words[0], words[2], words[1] + " more"], first=1))
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(0, words[0]), (1, words[1]), (2, words[2]), (3, words[1] + " more")}
+    near = documents([words[0], words[1], words[1] + " more"]).union(documents([words[2]], first=2))
+    assert {r.text for r in corpus_pipeline.drop_near_copies(spark, near, "").collect()} >= {*words}
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, documents([]), "").count() == 0, name
