@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.llm.exact_dedup import exact_duplicates
+from starloom.llm.exact_dedup import exact_duplicates, normalised
 from starloom.llm.near_texts import near_texts
 from starloom.llm.packing import packed_sequences
 from starloom.llm.shipping import ship_package
@@ -19,12 +20,6 @@ from starloom.operators.prefix import materialize
 from starloom.sources.tables import read_table
 
 
-def without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` without those that ``verdicts`` (``doc_id``, ``kept``) drops.  Rows without an id stay."""
-    dropped = verdicts.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic; the table ``labels`` teaches the model.
 
@@ -38,19 +33,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are equal but for white space, keep the one with the smallest id.
 
-    Null and empty texts are copies of each other.  Of rows that repeat in full, one stays.
+    Null and empty texts are copies of each other.  Verdicts hold for an id with its text, so where an id
+    stands for several texts, only those that are copies go.  Of rows that repeat in full, one stays.
     """
     ship_package(spark)
-    return without(docs, exact_duplicates(docs)).dropDuplicates()
+    copies = exact_duplicates(docs).where("not kept").select("doc_id", F.col("text_sha256").alias("_text")).distinct()
+    marked = docs.withColumn("_text", F.sha2(normalised("text"), 256))
+    return marked.join(copies, ["doc_id", "_text"], "left_anti").select(*docs.columns).dropDuplicates()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles.
 
-    Texts without words are in no group and stay.
+    Texts without words are in no group and stay, as do rows without an id and all rows of an id that
+    stands for several texts.
     """
     ship_package(spark)
-    return without(docs, near_texts(docs))
+    copies = near_texts(docs).groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    return docs.join(copies.where("rows = 1 and not kept"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
