@@ -110,10 +110,7 @@ class Vocabulary:
 
     def __post_init__(self):
         self.number = None
-
-    @property
-    def n_own(self) -> int:
-        return int(self.own.sum())
+        self.n_own = int(self.own.sum())
 
     def prepare(self) -> None:
         """Build the lookup on first use in a task, which is smaller to send without it."""
