@@ -228,6 +228,7 @@ class Warehouse:
         """Views of tables that belong together; all take the newest run that the log has of the last one."""
         log = f"{layer}.load_log"
         if self.spark.catalog.tableExists(log):
+            self.spark.sql(f"ALTER TABLE {log} SET LOCATION '{self.root}/_log'")
             self.spark.catalog.refreshTable(log)
         else:
             self.spark.catalog.createTable(log, path=f"{self.root}/_log", source="parquet", schema=LOG_SCHEMA)
