@@ -42,7 +42,7 @@ CONTEXT = 2
 DIMENSIONS = 16
 BATCH = 4096
 STEPS = 200  # fewer tokens than this many batches hold are learned in smaller ones
-SCORED = 4_000_000  # scores held at once
+SCORED = 250_000  # scores held at once, which fit in a core's cache
 BLOCK = 8192  # rows of the model that are averaged together
 SQUARES = 0.01  # what AdaGrad starts from, which keeps the first steps of rare words small
 ROUNDS = 2
