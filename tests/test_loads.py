@@ -127,7 +127,7 @@ def test_gold_tables_become_current_together(spark, monkeypatch):
     def failing(*tables):
         raise RuntimeError("x" * 5000)
 
-    monkeypatch.setattr(LD.G, "fact_sales", failing)
+    monkeypatch.setattr(LD.G, "fact_with_sources", failing)
     with pytest.raises(RuntimeError):
         LD.refresh_warehouse(wh, bronze, AS_OF, "run-b")
     for table in ("dim_customers", "dim_products", "fact_sales"):
