@@ -99,9 +99,15 @@ JOBS: dict[str, Job] = {
     "load_bronze": loads.load_bronze,
     "incremental_sales_load": loads.incremental_sales_load,
     "incremental_gold_refresh": loads.incremental_gold_refresh,
+    "load_verified_deliveries": loads.load_verified_deliveries,
     # relations between tables
     "column_references": reports.column_references,
     "match_missed_customers": reports.match_missed_customers,
+    "discover_keys_and_dependencies": reports.keys_and_dependencies,
+    # changes
+    "delivery_value_shifts": reports.delivery_value_shifts,
+    "sales_change_drivers": reports.sales_change_drivers,
+    "gross_margin_by_category": reports.gross_margin_by_category,
     "load_audit": loads.load_audit,
     "load_silver": loads.load_silver,
     "refresh_warehouse": loads.refresh_warehouse,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..plans import loads as LD
 from ..plans import quality as Q
 from ..plans import refresh as RF
+from ..plans import verified as VF
 from ..session import new_run_id, parse_as_of
 from ..sources import landing as L
 from ..sources.tables import BRONZE_TABLES, Bronze, read_table
@@ -129,6 +130,13 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_verified_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Load the files that arrived as their manifests say; per delivery, its status and rows loaded."""
+    wh = Warehouse(spark, f"{warehouse_for(spark, root).root}/verified")
+    manifests = read_table(spark, root, "delivery_manifests")
+    return VF.load_verified_deliveries(wh, _landing(spark, root), manifests, new_run_id(), parse_as_of(None))
+
+
 def gold_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     """Run the gold checks and append them to the warehouse's quality table."""
     star = context.star(spark, root)

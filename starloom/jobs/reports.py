@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..operators.prefix import materialize
 from ..plans import customers as CU
 from ..plans import deliveries as DL
+from ..plans import dependencies as DP
 from ..plans import discovery as DC
+from ..plans import drivers as DR
 from ..plans import history as H
 from ..plans import linkage as LK
 from ..plans import marts as M
@@ -22,6 +24,7 @@ from ..plans import modeling as ML
 from ..plans import products as P
 from ..plans import quality as Q
 from ..plans import recommend as RC
+from ..plans import shifts as SH
 from ..plans import sketches as SK
 from ..plans.gold import FACT_COLUMNS, enriched_fact
 from ..plans.silver import silver_sales
@@ -370,3 +373,28 @@ def match_missed_customers(spark: SparkSession, root: str) -> DataFrame:
     """The ERP ids that most likely belong to customers whom the exact key match misses."""
     bronze = context.bronze(spark, root)
     return LK.match_missed_customers(context.silver(spark, root), bronze.erp_cust_az12, bronze.erp_loc_a101)
+
+
+def keys_and_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of each extract that identify its rows or determine other columns, but for a few dirty rows."""
+    bronze = context.bronze(spark, root)
+    return DP.keys_and_dependencies({t: bronze.table(t) for t in BRONZE_TABLES})
+
+
+def delivery_value_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """How far the values of each cleansed column moved from one delivery of a file to the next."""
+    from ..sources.tables import read_table
+
+    bronze = context.bronze(spark, root)
+    return SH.delivery_value_shifts({t: bronze.table(t) for t in SH.COMPARED}, read_table(spark, root, "landing_lines"))
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Countries, categories and customer groups, alone or combined, that carry the yearly change in sales."""
+    return DR.sales_change_drivers(_star(spark, root).sales_flat)
+
+
+def gross_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Margin after production cost per year, category and subcategory."""
+    star = _star(spark, root)
+    return M.gross_margin_by_category(star.fact_sales, star.dim_products)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named like the bronze tables and the landing area."""
-    from .plans import customers, deliveries, discovery, gold, history, linkage, loads, marts, products, quality, refresh, silver
+    from .plans import customers, deliveries, discovery, drivers, gold, history, linkage, loads, marts, products, quality, refresh, shifts, silver
     from .sources import landing
     from .streaming import aggregates, ingest
 
     found = {}
     modules = (silver, gold, marts, customers, products, quality, history, deliveries, landing,
-               loads, refresh, discovery, linkage, ingest, aggregates)
+               loads, refresh, discovery, drivers, shifts, linkage, ingest, aggregates)
     for module in modules:
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):

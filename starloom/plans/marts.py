@@ -258,6 +258,28 @@ def sales_by_weekday(sales: DataFrame) -> DataFrame:
     )
 
 
+def gross_margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order year, category and subcategory: what sales earn after production cost.
+
+    The cleansing writes 0 for an unknown cost, so sums cover only lines whose product has a cost above 0
+    and which have an amount and a quantity (``costed_lines``).  Lines without a product are of category
+    NULL.  ``margin_rate`` is NULL where the amount is 0.
+    """
+    known = products.select("product_key", "category", "subcategory", "production_cost")
+    costed = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & (F.col("production_cost") > 0)
+    cost = F.col("quantity").cast("long") * F.col("production_cost")
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(costed, value)), F.lit(0)).cast("long")
+
+    sums = fact.join(known, "product_key", "left").groupBy(F.year("order_date").alias("order_year"), "category", "subcategory").agg(
+        F.count("*").alias("lines"), F.count_if(costed).alias("costed_lines"),
+        total(F.col("sales_amount")).alias("sales_amount"), total(cost).alias("cost_amount"),
+    )
+    margin = F.col("sales_amount") - F.col("cost_amount")
+    return sums.withColumn("margin", margin).withColumn("margin_rate", F.try_divide(margin.cast("double"), F.col("sales_amount")))
+
+
 # DuckDB statements over the bronze tables stating what each mart returns.
 
 SALES_BY_MONTH_SQL = f"""WITH {GOLD_CTES}
@@ -388,3 +410,17 @@ SELECT CAST(isodow(sls_order_dt) AS INTEGER) AS weekday, count(*) AS lines,
        count(DISTINCT sls_ord_num) AS orders,
        coalesce(CAST(sum(sls_sales) AS BIGINT), 0) AS sales_amount
 FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"""
+
+GROSS_MARGIN_BY_CATEGORY_SQL = f"""WITH {GOLD_CTES},
+f AS (
+    SELECT year(f.order_date) AS order_year, p.category, p.subcategory, f.sales_amount AS amount, f.quantity * p.production_cost AS cost,
+           coalesce(f.sales_amount IS NOT NULL AND f.quantity IS NOT NULL AND p.production_cost > 0, false) AS costed
+    FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+),
+s AS (
+    SELECT order_year, category, subcategory, count(*) AS lines, count(*) FILTER (WHERE costed) AS costed_lines,
+           CAST(coalesce(sum(amount) FILTER (WHERE costed), 0) AS BIGINT) AS sales_amount,
+           CAST(coalesce(sum(cost) FILTER (WHERE costed), 0) AS BIGINT) AS cost_amount
+    FROM f GROUP BY ALL
+)
+SELECT *, sales_amount - cost_amount AS margin, (sales_amount - cost_amount) / nullif(sales_amount, 0) AS margin_rate FROM s"""
