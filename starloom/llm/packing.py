@@ -85,41 +85,66 @@ def best_fit(lengths: dict[int, int], capacity: int) -> list[Filling]:
     return [tuple(b) for b in bins]
 
 
-def completions(lengths: dict[int, int], capacity: int, most: int = 3) -> list[Filling]:
-    """Undominated fillings around the largest piece, those that waste least first.
+def completions(lengths: dict[int, int], capacity: int) -> Iterator[Filling]:
+    """Undominated fillings around the largest piece, with any number of pieces, fullest first.
 
-    A filling is dominated if one piece could take the place of two or more others, or if another
-    piece still fits.  Up to three pieces are added to the largest.
+    A filling is dominated if another piece still fits, or if one piece could take the place of two or
+    more.  An empty filling stands for each dominated one that was met, so that the search can count it.
+
+    Sums that pieces can reach are bits of a number, kept for every size from the largest down.  They
+    lead to all fillings of a sum, and those of the largest pieces are found before smaller sizes are read.
     """
     largest = max(lengths)
-    left = dict(lengths)
-    left[largest] -= 1
+    left = lengths | {largest: lengths[largest] - 1}
     room = capacity - largest
-    sizes = np.array(sorted(s for s, n in left.items() if n and s <= room), np.int64)
-    if not len(sizes):
-        return [(largest,)]
-    floor = np.zeros(room + 1, np.int64)  # the largest size up to each room
-    floor[sizes] = sizes
-    floor = np.maximum.accumulate(floor)
-    found = {(int(floor[room]),)}
-    single = floor[room]
-    if single < room:
-        second = floor[room - sizes]
-        totals = np.where((second > 0) & (second <= sizes), sizes + second, 0)
-        for i in np.argsort(-totals, kind="stable")[:most]:
-            if totals[i] > single:
-                found.add((int(sizes[i]), int(second[i])))
-        if totals.max() < room:
-            some = sizes[-64:]
-            after = room - some[:, None] - sizes[None, :]
-            third = np.where(after > 0, floor[np.maximum(after, 0)], 0)
-            totals3 = np.where((third > 0) & (sizes[None, :] <= some[:, None]) & (third <= sizes[None, :]), room - after + third, 0)
-            for at in np.argsort(-totals3, axis=None, kind="stable")[:most]:
-                i, j = divmod(int(at), len(sizes))
-                if totals3[i, j] > max(totals.max(), single):
-                    found.add((int(some[i]), int(sizes[j]), int(third[i, j])))
-    usable = [f for f in found if all(f.count(s) <= left[s] for s in f)] or [(int(single),)]
-    return [(largest, *f) for f in sorted(usable, key=lambda f: (-sum(f), len(f)))[:most]]
+    sizes = sorted((s for s, n in left.items() if n and s <= room), reverse=True)
+    unused = sum(1 << s for s in sizes)
+    reached = [1]
+
+    def summing(total: int, upto: int) -> Iterator[Filling]:
+        """Fillings of exactly ``total`` from the first ``upto`` sizes."""
+        if not total:
+            yield ()
+        for i in range(upto, 0, -1) if total else ():
+            if not reached[i] >> total & 1:
+                return
+            size = sizes[i - 1]
+            for copies in range(1, min(left[size], total // size) + 1):
+                if reached[i - 1] >> total - copies * size & 1:
+                    yield from (f + (size,) * copies for f in summing(total - copies * size, i - 1))
+
+    def undominated(filling: Filling) -> bool:
+        one, several, spare = 0, 0, room - sum(filling)
+        free = unused
+        for size in set(filling):
+            free ^= (filling.count(size) == left[size]) << size
+        for size in filling:
+            several |= (one | several) << size
+            one |= 1 << size
+        spread = 0
+        while spread < spare:
+            step = min(spread + 1, spare - spread)
+            several |= several << step
+            spread += step
+        return not free & (several | (2 << spare) - 1)
+
+    for i, size in enumerate(sizes, 1):
+        sums, copies, step = reached[-1], min(left[size], room // size), 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << step * size
+            copies -= step
+            step *= 2
+        reached.append(sums & (2 << room) - 1)
+        for copies in range(1, min(left[size], room // size) + 1):
+            if not reached[i - 1] >> room - copies * size & 1:
+                continue
+            for filling in summing(room - copies * size, i - 1):
+                filling += (size,) * copies
+                yield (largest, *filling) if undominated(filling) else ()
+    for total in (t for t in range(room - 1 if sizes else 0, -1, -1) if reached[-1] >> t & 1):
+        for filling in summing(total, len(sizes)):
+            yield (largest, *filling) if undominated(filling) else ()
 
 
 def pack(lengths: dict[int, int], capacity: int = CAPACITY, searched: int = SEARCHED_FILLINGS) -> list[Filling]:
@@ -138,7 +163,7 @@ def pack(lengths: dict[int, int], capacity: int = CAPACITY, searched: int = SEAR
     branches: list[Iterator[Filling]] = []
     wasted = bins = 0
     if len(best) > fewest and lengths:
-        branches.append(iter(completions(lengths, capacity)))
+        branches.append(completions(dict(lengths), capacity))
     while branches and searched > 0 and len(best) > fewest:
         filling = next(branches[-1], None)
         if filling is None:
@@ -151,6 +176,8 @@ def pack(lengths: dict[int, int], capacity: int = CAPACITY, searched: int = SEAR
                 bins -= times
             continue
         searched -= 1
+        if not filling:
+            continue
         times = min(lengths[size] // filling.count(size) for size in filling)
         waste = times * (capacity - sum(filling))
         if wasted + waste > (len(best) - 1) * capacity - total:
@@ -163,7 +190,7 @@ def pack(lengths: dict[int, int], capacity: int = CAPACITY, searched: int = SEAR
         wasted += waste
         bins += times
         if lengths:
-            branches.append(iter(completions(lengths, capacity)))
+            branches.append(completions(dict(lengths), capacity))
         else:
             best = [f for f, n in chosen for _ in range(n)]
             branches.append(iter(()))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import collections
 import hashlib
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from starloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encoding_round_trip, read_ranks
-from starloom.llm.packing import best_fit, pack, packed_sequences
+from starloom.llm.packing import best_fit, completions, pack, packed_sequences
 from starloom.llm.sequences import best_fit_decreasing, token_sequences
 from starloom.llm.token_counts import token_counts
 
@@ -55,14 +56,14 @@ def test_round_trip(documents, odd_texts, ranks_file):
 
 
 def fillings_are_right(fillings, lengths, capacity):
-    assert collections.Counter(s for f in fillings for s in f) == lengths
+    assert Counter(s for f in fillings for s in f) == lengths
     assert all(sum(f) <= capacity for f in fillings)
 
 
 @pytest.mark.parametrize("sizes", [(300, 1100), (500, 900), (1, 2048)])
 def test_bin_completion_is_never_worse_than_best_fit(sizes):
     pick = random.Random(2)
-    lengths = collections.Counter(pick.randint(*sizes) for _ in range(800))
+    lengths = Counter(pick.randint(*sizes) for _ in range(800))
     found = pack(lengths, 2048)
     fillings_are_right(found, lengths, 2048)
     assert len(found) <= len(best_fit(lengths, 2048))
@@ -70,7 +71,7 @@ def test_bin_completion_is_never_worse_than_best_fit(sizes):
 
 def test_bin_completion_beats_best_fit():
     # Best fit puts 6 with 4 and then needs a third bin.
-    lengths = collections.Counter([6, 5, 5, 4, 4, 3, 3])
+    lengths = Counter([6, 5, 5, 4, 4, 3, 3])
     assert len(pack(lengths, 15)) == 2
     assert pack({}, 15) == []
 
@@ -117,3 +118,30 @@ def test_best_fit_takes_the_least_room():
     sequence, offset = best_fit_decreasing(np.array([7, 6, 3, 4, 1]), 10)
     assert sequence[2] == sequence[0] and sequence[3] == sequence[1]
     assert offset.tolist()[:4] == [0, 0, 7, 6]
+
+
+def test_completions_are_all_undominated_fillings():
+    pick = random.Random(1)
+    for _ in range(200):
+        capacity = pick.randint(5, 24)
+        lengths = Counter(pick.randint(1, capacity) for _ in range(pick.randint(1, 7)))
+        others = lengths - Counter([max(lengths)])
+        room = capacity - max(lengths)
+
+        def dominated(filling):
+            free, spare = others - Counter(filling), room - sum(filling)
+            parts = [sum(c) for n in range(2, len(filling) + 1) for c in combinations(filling, n)]
+            return any(x <= spare or any(part <= x <= part + spare for part in parts) for x in free)
+
+        every = {tuple(sorted(c)) for n in range(others.total() + 1) for c in combinations(others.elements(), n)}
+        found = [tuple(sorted(f[1:])) for f in completions(dict(lengths), capacity) if f]
+        assert sorted(found) == sorted(f for f in every if sum(f) <= room and not dominated(f))
+
+
+def test_search_beats_best_fit_where_sequences_hold_many_pieces():
+    pick = random.Random(2)
+    lengths = Counter(pick.randint(300, 420) for _ in range(300))
+    packed = pack(dict(lengths))
+    assert Counter(size for filling in packed for size in filling) == lengths
+    assert all(sum(filling) <= 2048 for filling in packed)
+    assert len(packed) < len(best_fit(lengths, 2048))
