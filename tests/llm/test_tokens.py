@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -80,8 +80,8 @@ def test_packing_places_every_piece(documents, odd_texts, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
     rows = packed_sequences(documents(odd_texts), path, capacity=512).collect()
-    pieces = collections.defaultdict(list)
-    sequences = collections.defaultdict(list)
+    pieces = defaultdict(list)
+    sequences = defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -104,7 +104,7 @@ def test_sequences_hold_every_id(documents, odd_texts, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.tiktoken"
     ranks = read_ranks(path)
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    found = collections.defaultdict(dict)
+    found = defaultdict(dict)
     for row in token_sequences(documents(odd_texts), path, capacity=256).collect():
         ids, bounds = np.frombuffer(row.ids, "<u2"), row.cumulative_lengths
         assert len(ids) == 256 and bounds[0] == 0 and row.position_resets == bounds[:-1]
