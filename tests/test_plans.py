@@ -88,3 +88,17 @@ def test_hot_keys_are_reduced_before_anti_joins(spark):
     for job in ("customers_without_sales", "products_never_sold"):
         plan = plan_of(JOBS[job](spark, root))
         assert re.search(r"LeftAnti.*?HashAggregate", plan, re.S), job
+
+
+@pytest.mark.parametrize("name", ["fact_sales"])
+def test_sales_lines_are_not_sorted_to_find_their_customer(spark, name):
+    """One customer places a tenth of all sales: sorted, those lines would fill one task's memory."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for dimensions too large to broadcast
+    try:
+        plan = plan_of(JOBS[name](spark, str(data_root() / "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        context.forget(spark)
+    assert re.search(r"ShuffledHashJoin \[(sls_cust_id|cast\(sls_cust_id)", plan)
+    assert not re.search(r"SortMergeJoin(\(skew=true\))? \[[^]]*sls_", plan)
