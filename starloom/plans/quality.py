@@ -25,7 +25,8 @@ def orphan_sales_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def orphan_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines whose customer id has no cleaned customer record."""
-    known = customers.select(F.col("cst_id").alias("_cid"))
+    # Customers are hashed and lines streamed past them, so a customer's many lines are never sorted.
+    known = customers.select(F.col("cst_id").alias("_cid")).hint("shuffle_hash")
     return sales.join(known, F.col("sls_cust_id") == F.col("_cid"), "left_anti").select(*ORPHAN_COLUMNS)
 
 

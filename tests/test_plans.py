@@ -90,7 +90,7 @@ def test_hot_keys_are_reduced_before_anti_joins(spark):
         assert re.search(r"LeftAnti.*?HashAggregate", plan, re.S), job
 
 
-@pytest.mark.parametrize("name", ["fact_sales"])
+@pytest.mark.parametrize("name", ["fact_sales", "orphan_sales_customers"])
 def test_sales_lines_are_not_sorted_to_find_their_customer(spark, name):
     """One customer places a tenth of all sales: sorted, those lines would fill one task's memory."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
