@@ -6,10 +6,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_root
 from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
+from starloom.plans import gold as G
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -102,3 +104,18 @@ def test_sales_lines_are_not_sorted_to_find_their_customer(spark, name):
         context.forget(spark)
     assert re.search(r"ShuffledHashJoin \[(sls_cust_id|cast\(sls_cust_id)", plan)
     assert not re.search(r"SortMergeJoin(\(skew=true\))? \[[^]]*sls_", plan)
+
+
+def test_saved_fact_is_not_sorted_to_find_its_dimension_rows(spark):
+    """As above, for the flat table over a saved star."""
+    def rows(columns):
+        return spark.range(9).select(*[F.col("id").alias(c) for c in columns])
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flat = G.sales_flat(rows(G.FACT_COLUMNS), rows(G.DIM_CUSTOMERS_COLUMNS), rows(G.DIM_PRODUCTS_COLUMNS))
+        plan = plan_of(flat)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("ShuffledHashJoin") >= 2 and "SortMergeJoin" not in plan
