@@ -12,6 +12,7 @@ from compare import data_root
 from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 from starloom.plans import gold as G
+from starloom.sources.tables import BRONZE_SCHEMAS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -119,3 +120,19 @@ def test_saved_fact_is_not_sorted_to_find_its_dimension_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("ShuffledHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_lines_of_a_large_customer_are_spread_before_reports_group_them(spark):
+    """The join by customer gathers them in one task, so the join by product comes after it."""
+    def rows(columns):
+        return spark.range(9).select(*[F.col("id").alias(c) for c in columns])
+
+    sales = rows(BRONZE_SCHEMAS["crm_sales_details"].names)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(G.enriched_fact(sales, rows(G.DIM_PRODUCTS_COLUMNS), rows(G.DIM_CUSTOMERS_COLUMNS)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    last, first = re.findall(r"ShuffledHashJoin \[([^]]*)\]", plan)
+    assert "sls_cust_id" in first and "sls_prd_key" in last
