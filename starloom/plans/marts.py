@@ -264,17 +264,24 @@ def gross_margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     The cleansing writes 0 for an unknown cost, so sums cover only lines whose product has a cost above 0
     and which have an amount and a quantity (``costed_lines``).  Lines without a product are of category
     NULL.  ``margin_rate`` is NULL where the amount is 0.
+
+    Lines are added up per year and product before they meet the products, so none is sorted or sent
+    to find its cost.
     """
     known = products.select("product_key", "category", "subcategory", "production_cost")
-    costed = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & (F.col("production_cost") > 0)
-    cost = F.col("quantity").cast("long") * F.col("production_cost")
+    usable = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    sold = fact.groupBy(F.year("order_date").alias("order_year"), "product_key").agg(
+        F.count("*").alias("lines"), F.count_if(usable).alias("usable_lines"),
+        F.sum(F.when(usable, F.col("sales_amount"))).alias("amount"),
+        F.sum(F.when(usable, F.col("quantity"))).alias("quantity"),
+    )
 
     def total(value: F.Column) -> F.Column:
-        return F.coalesce(F.sum(F.when(costed, value)), F.lit(0)).cast("long")
+        return F.coalesce(F.sum(F.when(F.col("production_cost") > 0, value)), F.lit(0)).cast("long")
 
-    sums = fact.join(known, "product_key", "left").groupBy(F.year("order_date").alias("order_year"), "category", "subcategory").agg(
-        F.count("*").alias("lines"), F.count_if(costed).alias("costed_lines"),
-        total(F.col("sales_amount")).alias("sales_amount"), total(cost).alias("cost_amount"),
+    sums = sold.join(known, "product_key", "left").groupBy("order_year", "category", "subcategory").agg(
+        F.sum("lines").alias("lines"), total(F.col("usable_lines")).alias("costed_lines"),
+        total(F.col("amount")).alias("sales_amount"), total(F.col("quantity") * F.col("production_cost")).alias("cost_amount"),
     )
     margin = F.col("sales_amount") - F.col("cost_amount")
     return sums.withColumn("margin", margin).withColumn("margin_rate", F.try_divide(margin.cast("double"), F.col("sales_amount")))

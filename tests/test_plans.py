@@ -12,6 +12,7 @@ from compare import data_root
 from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 from starloom.plans import gold as G
+from starloom.plans import marts as M
 from starloom.sources.tables import BRONZE_SCHEMAS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -136,3 +137,12 @@ def test_lines_of_a_large_customer_are_spread_before_reports_group_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     last, first = re.findall(r"ShuffledHashJoin \[([^]]*)\]", plan)
     assert "sls_cust_id" in first and "sls_prd_key" in last
+
+
+def test_margins_add_up_lines_before_they_look_up_costs(spark):
+    def rows(columns):
+        return spark.range(9).select(*[F.col("id").alias(c) for c in columns])
+
+    fact = rows(G.FACT_COLUMNS).withColumn("order_date", F.lit("2024-01-01").cast("date"))
+    plan = plan_of(M.gross_margin_by_category(fact, rows(G.DIM_PRODUCTS_COLUMNS)))
+    assert re.search(r"Join.*?HashAggregate\(keys=\[[^]]*product_key", plan, re.S)
