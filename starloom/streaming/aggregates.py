@@ -20,14 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.silver import SILVER_SALES_SQL, silver_sales
 from ..sources import landing as L
 from .ingest import SALES, _trigger, parsed_sales, write_batch_once
-from .sources import distinct_lines
+from .sources import distinct_lines, sales_lines
 
 DAILY_COLUMNS = ["order_date", "lines", "orders", "quantity", "sales_amount"]
 
 
 def cleaned_sales(stream: DataFrame) -> DataFrame:
     """Valid streamed sales lines, once each, cleaned by the silver sales rules."""
-    valid = parsed_sales(stream).where(F.col("_reason").isNull()).select(
+    return _cleaned(parsed_sales(stream))
+
+
+def _cleaned(parsed: DataFrame) -> DataFrame:
+    valid = parsed.where(F.col("_reason").isNull()).select(
         "delivery_id", "line_number", "arrived_at", *SALES.columns
     )
     cleaned = silver_sales(valid, keep=("delivery_id", "line_number", "arrived_at"))
@@ -35,7 +39,10 @@ def cleaned_sales(stream: DataFrame) -> DataFrame:
 
 
 def daily_sales_totals(stream: DataFrame) -> DataFrame:
-    """Running totals per cleaned order date (NULL a date of its own)."""
+    """Running totals per cleaned order date (NULL a date of its own).
+
+    Copies of a line name the same order, so orders are told apart without remembering all lines again.
+    """
     rows = cleaned_sales(stream)
     plain = rows.select(
         "order_date",
@@ -45,7 +52,8 @@ def daily_sales_totals(stream: DataFrame) -> DataFrame:
         F.col("sls_sales").cast("long").alias("_sales"),
     )
     first_of_order = (
-        rows.where(F.col("sls_ord_num").isNotNull())
+        _cleaned(L.parse_lines(sales_lines(stream), SALES))
+        .where(F.col("sls_ord_num").isNotNull())
         .dropDuplicates(["order_date", "sls_ord_num"])
         .select(
             "order_date",

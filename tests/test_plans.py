@@ -13,7 +13,8 @@ from starloom.jobs import context
 from starloom.jobs.catalog import JOBS
 from starloom.plans import gold as G
 from starloom.plans import marts as M
-from starloom.sources.tables import BRONZE_SCHEMAS
+from starloom.sources.tables import BRONZE_SCHEMAS, LANDING_SCHEMA
+from starloom.streaming import aggregates as A
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -146,3 +147,10 @@ def test_margins_add_up_lines_before_they_look_up_costs(spark):
     fact = rows(G.FACT_COLUMNS).withColumn("order_date", F.lit("2024-01-01").cast("date"))
     plan = plan_of(M.gross_margin_by_category(fact, rows(G.DIM_PRODUCTS_COLUMNS)))
     assert re.search(r"Join.*?HashAggregate\(keys=\[[^]]*product_key", plan, re.S)
+
+
+def test_daily_totals_remember_the_keys_of_all_lines_once(spark, tmp_path):
+    stream = spark.readStream.schema(LANDING_SCHEMA).parquet(str(tmp_path))
+    plan = A.daily_sales_totals(stream)._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"Deduplicate \[delivery_id", plan)) == 1
+    assert plan.count("Deduplicate [") == 2
