@@ -140,6 +140,18 @@ def test_lines_of_a_large_customer_are_spread_before_reports_group_them(spark):
     assert "sls_cust_id" in first and "sls_prd_key" in last
 
 
+def test_saved_fact_sends_natural_keys_once(spark):
+    """The saved fact keeps each line's natural keys; the joins already carry them, so no copies join in."""
+    def rows(columns):
+        return spark.range(9).select(*[F.col("id").alias(c) for c in columns])
+
+    sales = rows([*BRONZE_SCHEMAS["crm_sales_details"].names, "delivery_id"])
+    plan = plan_of(G.fact_with_sources(sales, rows(G.DIM_PRODUCTS_COLUMNS), rows(G.DIM_CUSTOMERS_COLUMNS)))
+    result, joined = plan.split("Join", 1)
+    for copy in ("sold_product", "sold_customer"):
+        assert copy in result and copy not in joined
+
+
 def test_margins_add_up_lines_before_they_look_up_costs(spark):
     def rows(columns):
         return spark.range(9).select(*[F.col("id").alias(c) for c in columns])
