@@ -39,6 +39,13 @@ def test_silver_load_is_repeatable(spark):
             assert sum(first[t].values()) == bronze.table(t).count()
 
 
+def test_saved_tables_are_compressed_with_zstd(spark):
+    wh = fresh_warehouse(spark)
+    wh.save(spark.range(9), "gold", "numbers", "run")
+    files = wh.read("gold", "numbers").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_failed_step_keeps_previous_table_and_is_audited(spark):
     wh = fresh_warehouse(spark)
     good = Bronze.read(spark, str(data_root() / "sf0.001"))
